@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
@@ -27,22 +27,29 @@ SETTLING_KIND = 2
 UNDATED_KIND = 5
 
 
-def hearing_dates(tickets: DataFrame) -> DataFrame:
-    """``ticket_id, hearing_date, hearing_time, clean_up_cost`` per ticket.
+def hearing_date() -> Column:
+    """The latest reschedule (null entries ignored), else the court date."""
+    return F.coalesce(F.array_max("reschedule_dates"), F.col("court_date"))
+
 
-    The hearing is the latest reschedule (null entries ignored), else the court date.
-    """
-    time_label = F.lit(None).cast("string")
+def hearing_time() -> Column:
+    label = F.lit(None).cast("string")
     for code in sorted(HEARING_TIMES, reverse=True):
-        time_label = F.when(F.col("court_time") == float(code), F.lit(HEARING_TIMES[code])).otherwise(time_label)
-    cleanup = F.expr(
+        label = F.when(F.col("court_time") == float(code), F.lit(HEARING_TIMES[code])).otherwise(label)
+    return label
+
+
+def clean_up_cost() -> Column:
+    """Sum of clean-up service costs of the ticket; null when there is none."""
+    return F.expr(
         f"aggregate(filter(service_costs, s -> s.service_type = {CLEANUP_SERVICE_TYPE} AND s.cost IS NOT NULL), "
         f"cast(null as {MONEY}), (acc, s) -> cast(coalesce(acc, 0) + s.cost as {MONEY}))")
-    return tickets.select(
-        "ticket_id",
-        F.coalesce(F.array_max("reschedule_dates"), F.col("court_date")).alias("hearing_date"),
-        time_label.alias("hearing_time"),
-        cleanup.alias("clean_up_cost"))
+
+
+def hearing_dates(tickets: DataFrame) -> DataFrame:
+    """``ticket_id, hearing_date, hearing_time, clean_up_cost`` per ticket."""
+    return tickets.select("ticket_id", hearing_date().alias("hearing_date"), hearing_time().alias("hearing_time"),
+                          clean_up_cost().alias("clean_up_cost"))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -54,7 +61,8 @@ def payment_totals(payments: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("kind") == SETTLING_KIND), F.lit(False)).alias("settled"),
         F.max(F.when(F.col("kind") != UNDATED_KIND, F.col("paid_at"))).alias("payment_date"),
         F.count(F.lit(1)).alias("payment_count"),
-        F.min(F.struct("payment_id", "admin_fee", "state_fee")).alias("_fees"))
+        F.min_by("admin_fee", "payment_id").alias("_admin_fee"),
+        F.min_by("state_fee", "payment_id").alias("_state_fee"))
 
 
 def payment_rollup(tickets: DataFrame, payments: DataFrame) -> DataFrame:
@@ -98,11 +106,10 @@ def violation_ledger(tickets: DataFrame, payments: DataFrame, rulings: DataFrame
     base = live.select("ticket_id", "ticket_number", "street_number", "street_name", "reschedule_dates", "court_date",
                        "court_time", "service_costs", "fine_amount", "new_fine_amount", "late_fee", "admin_fee",
                        "state_fee", "discount_amount")
-    hearings = hearing_dates(base).select("ticket_id", "hearing_date", "clean_up_cost")
+    base = base.withColumns({"hearing_date": hearing_date(), "clean_up_cost": clean_up_cost()})
     totals = payment_totals(payments)
     rulings_by_ticket = ruling_outcomes(rulings)
-    df = (base.join(hearings, "ticket_id", "left")
-              .join(totals, "ticket_id", "left")
+    df = (base.join(totals, "ticket_id", "left")
               .join(rulings_by_ticket, "ticket_id", "left"))
 
     zero = F.lit(0).cast(MONEY)
@@ -110,8 +117,8 @@ def violation_ledger(tickets: DataFrame, payments: DataFrame, rulings: DataFrame
     has_payments = F.coalesce(F.col("payment_count"), F.lit(0)) > 0
     df = df.withColumns({
         "fine": F.when(F.col("new_fine_amount") > 0, F.col("new_fine_amount")).otherwise(F.col("fine_amount")),
-        "admin": F.when(has_payments, F.col("_fees.admin_fee")).otherwise(F.col("admin_fee")),
-        "state": F.when(has_payments, F.col("_fees.state_fee")).otherwise(F.col("state_fee")),
+        "admin": F.when(has_payments, F.col("_admin_fee")).otherwise(F.col("admin_fee")),
+        "state": F.when(has_payments, F.col("_state_fee")).otherwise(F.col("state_fee")),
         "settled": F.coalesce(F.col("settled"), F.lit(False)),
         "disposition": (F.when(n.isNull(), F.lit(None))
                         .when(is_number(n["set_aside"]), F.lit("PENDING"))
