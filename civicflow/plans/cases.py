@@ -7,11 +7,14 @@ shuffle instead of being gathered into one window partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions.text import clean_parcel_number, rstrip_ws, strip_ws
+from civicflow.operators import spatial
 
 # Dangerous-building stages: (output prefix, action description, has an outcome column).
 MILESTONES = [
@@ -93,3 +96,63 @@ def annual_inspection_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def case_parcel_orphans(spark: SparkSession, root: str) -> DataFrame:
     return parcel_orphans(read_table(spark, root, "case_actions"), read_table(spark, root, "parcels"))
+
+
+RENTAL_TYPES = ["RENTAL REGISTRATION", "RENTAL CERTIFICATE"]
+RENTAL_AS_OF = dt.datetime(2026, 7, 1)
+RENTAL_WINDOW_DAYS = 365
+REGION_CELL_FT = 2000.0
+
+
+def rental_compliance_rows(actions: DataFrame, parcels: DataFrame, regions: DataFrame,
+                           as_of: dt.datetime = RENTAL_AS_OF) -> DataFrame:
+    """One located, zoned row per active rental case with its latest action.
+
+    The location is the centroid of the case's parcel; only cases without one are geocoded, by their
+    address against the parcel roll.
+    """
+    start = F.lit(as_of - dt.timedelta(days=RENTAL_WINDOW_DAYS)).cast("timestamp_ntz")
+    end = F.lit(as_of).cast("timestamp_ntz")
+    rental = actions.where(F.col("case_type").isin(RENTAL_TYPES))
+    recent = (F.col("created_at") >= start) & (F.col("created_at") < end)
+    latest = F.struct(rstrip_ws("description").alias("latest_action"), F.col("created_at").alias("latest_action_date"))
+    cases = (rental.groupBy("case_no")
+             .agg(F.max(F.when(recent, True)).alias("_active"),
+                  F.min(F.struct("case_type", "parcel_dirty", "case_address")).alias("_case"),
+                  newest_where(F.col("action_id").isNotNull(), latest, "created_at").alias("_latest"))
+             .where(F.col("_active"))
+             .select("case_no", "_case.case_type", clean_parcel_number("_case.parcel_dirty").alias("_pclean"),
+                     "_case.case_address", "_latest.latest_action", "_latest.latest_action_date"))
+    shaped = with_centroid(parcels.select("parcel_no", "address", "shape"))
+    known = (parcels.select(clean_parcel_number("parcel_no").alias("_k")).where(F.col("_k").isNotNull()).distinct())
+    by_number = (shaped.where(F.col("x").isNotNull())
+                 .groupBy(clean_parcel_number("parcel_no").alias("_k"))
+                 .agg(F.min(F.struct("x", "y")).alias("_pt")))
+    by_address = (shaped.where(F.col("x").isNotNull() & F.col("address").isNotNull())
+                  .groupBy(F.upper(strip_ws("address")).alias("_a"))
+                  .agg(F.min(F.struct("x", "y")).alias("_apt")))
+    located = (cases.join(known, F.col("_pclean") == F.col("_k"), "left")
+               .withColumn("parcel_no", F.when(F.col("_k").isNotNull(), F.col("_pclean"))).drop("_k")
+               .join(by_number, F.col("parcel_no") == F.col("_k"), "left").drop("_k"))
+    missing = located.where(F.col("_pt").isNull())
+    found = located.where(F.col("_pt").isNotNull()).withColumn("_apt", F.lit(None).cast("struct<x:double,y:double>"))
+    geocoded = missing.join(by_address, F.upper(strip_ws("case_address")) == F.col("_a"), "left").drop("_a")
+    both = found.unionByName(geocoded)
+    both = both.withColumn("_loc", F.coalesce("_pt", "_apt")).withColumns({"x": F.col("_loc.x"), "y": F.col("_loc.y")})
+    index = spatial.region_layer_index(regions.where(F.col("layer").isin("neighborhood", "council_district")),
+                                       REGION_CELL_FT)
+    stamped = spatial.stamp_regions(both, "x", "y", index, {"neighborhood": ("neighborhood", "name"),
+                                                           "_district": ("council_district", "region_id")},
+                                    REGION_CELL_FT)
+    return stamped.select("case_no", "case_type", "parcel_no", "case_address", "latest_action", "latest_action_date",
+                          "x", "y", "neighborhood", F.col("_district").cast("int").alias("council_district"))
+
+
+def rental_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return rental_compliance_rows(read_table(spark, root, "case_actions"), read_table(spark, root, "parcels"),
+                                  read_table(spark, root, "map_regions"))
+
+
+def with_centroid(parcels: DataFrame) -> DataFrame:
+    return parcels.withColumn("_c", spatial.polygon_centroid("shape")).withColumns(
+        {"x": F.col("_c.x"), "y": F.col("_c.y")}).drop("_c")

@@ -18,6 +18,7 @@ from civicflow.functions import geo
 from civicflow.functions.values import parse_amount, round_whole
 from civicflow.operators import privacy, spatial
 from civicflow.session import setting, work_path
+from civicflow.sinks import files
 from civicflow.sources import incremental, schema
 
 AS_OF = dt.datetime(2026, 7, 1)
@@ -273,3 +274,38 @@ def header_normalization(spark: SparkSession, root: str) -> DataFrame:
     counts = named.groupBy(F.col("strict").alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     return (named.join(counts, F.col("strict") == F.col("_s"))
             .select("header", "strict", "light", (F.col("_n") > 1).alias("collides")))
+
+
+PARTNER_SINCE = dt.date(2025, 3, 1)
+PARTNER_CALL_COLUMNS = ["incident_id", "agency", "incident_address", "zip", "priority", "callcode", "calldescription",
+                        "category", "call_date", "call_time", "responding_unit", "geox", "geoy"]
+
+
+def partner_calls(calls: DataFrame, regions: DataFrame, since: dt.date = PARTNER_SINCE, mark=None) -> DataFrame:
+    """Unmasked distinct calls since ``since`` (above ``mark`` when given) with neighborhood and district."""
+    rows = incremental.above_mark(calls.dropDuplicates(), "incident_id", mark)
+    rows = rows.where(F.to_date("call_date") >= F.lit(since))
+    index = spatial.region_layer_index(regions.where(F.col("layer").isin("neighborhood", "council_district")),
+                                       REGION_CELL_FT)
+    stamped = spatial.stamp_regions(with_true_point(rows), "_px", "_py", index, {
+        "neighborhood": ("neighborhood", "name"), "_district": ("council_district", "region_id")}, REGION_CELL_FT)
+    return stamped.select(*PARTNER_CALL_COLUMNS, "neighborhood",
+                          F.col("_district").cast("int").alias("council_district"))
+
+
+def export_partner_calls(spark: SparkSession, calls: DataFrame, regions: DataFrame, folder: str) -> DataFrame:
+    """Append the calls above the previous extract's high-water mark as a CSV with a header; the mark is kept
+    in a small Parquet table beside the CSV files."""
+    marks = f"{folder}/_marks"
+    previous = _read_if_exists(spark, marks)
+    mark = incremental.high_water_mark(previous, "incident_id")
+    rows = partner_calls(calls, regions, mark=mark).cache()
+    files.csv_export(rows, f"{folder}/csv", mode="append")
+    rows.agg(F.max("incident_id").alias("incident_id")).where(F.col("incident_id").isNotNull()) \
+        .write.mode("append").parquet(marks)
+    return rows
+
+
+def partner_call_extract(spark: SparkSession, root: str) -> DataFrame:
+    return export_partner_calls(spark, read_table(spark, root, "cad_calls"), read_table(spark, root, "map_regions"),
+                                work_path(spark, "partner_calls", uuid.uuid4().hex))

@@ -11,6 +11,7 @@ from civicflow.functions.text import clean_parcel_number, join_text, rstrip_ws,
 from civicflow.functions.values import iso_text_seconds
 from civicflow.operators import quality, relational, spatial
 from civicflow.session import dataset_tag, work_path
+from civicflow.sinks import files
 
 REGION_CELL_FT = 2000.0
 
@@ -221,3 +222,14 @@ REQUIRED_TICKET_FIELDS = ["ticket_id", "ticket_number", "issued_at", "violation_
 def ticket_required_nulls(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_counts(read_table(spark, root, "tickets"), REQUIRED_TICKET_FIELDS)
 
+
+
+TILE_ZOOMS = (13, 19)
+
+
+def parcel_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Tile assignment of parcel shapes at zooms 13 to 19, written grouped by tile; returns features per tile."""
+    shapes = read_table(spark, root, "parcels", ["parcel_no", "shape"])
+    assigned = files.tile_assignment(shapes, "shape", *TILE_ZOOMS, keep=["parcel_no"])
+    files.write_tiles(assigned, work_path(spark, "parcel_tiles", dataset_tag(root)))
+    return files.tile_features(shapes, "shape", *TILE_ZOOMS)

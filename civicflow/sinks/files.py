@@ -42,24 +42,38 @@ def _tile_y(lat: Column, z: int) -> Column:
     return F.floor((1.0 - F.log(F.tan(rad) + 1.0 / F.cos(rad)) / math.pi) / 2.0 * n).cast("int")
 
 
-def tile_features(df: DataFrame, geom: str, min_zoom: int, max_zoom: int) -> DataFrame:
+def tile_assignment(df: DataFrame, geom: str, min_zoom: int, max_zoom: int, keep: list[str] | None = None
+                    ) -> DataFrame:
     """Assign each polygon (state-plane feet) to every web-Mercator tile ``(z, x, y)`` its bounding box
-    overlaps at each zoom, and count features per tile.
+    overlaps at each zoom: one row per (tile, feature) with the ``keep`` columns.
 
     The vertex bounding box is converted to WGS84 by its south-west and north-east corners; tile ranges
     are exploded per zoom with ``sequence``, so the work is proportional to the tiles touched.
     """
-    box = df.where(F.col(geom).isNotNull()).select(F.expr(G.bbox_sql(G.polygon_vertices_sql(f"`{geom}`"))).alias("b"))
+    keep = keep or []
+    box = df.where(F.col(geom).isNotNull()).select(
+        *keep, F.expr(G.bbox_sql(G.polygon_vertices_sql(f"`{geom}`"))).alias("b"))
     sw = geo.wgs84_sql("b.minx", "b.miny")
     ne = geo.wgs84_sql("b.maxx", "b.maxy")
-    box = box.select(F.expr(sw[0]).alias("west"), F.expr(sw[1]).alias("south"),
+    box = box.select(*keep, F.expr(sw[0]).alias("west"), F.expr(sw[1]).alias("south"),
                      F.expr(ne[0]).alias("east"), F.expr(ne[1]).alias("north"))
     per_zoom = []
     for z in range(min_zoom, max_zoom + 1):
         per_zoom.append(F.struct(F.lit(z).alias("z"),
                                  _tile_x(F.col("west"), z).alias("x0"), _tile_x(F.col("east"), z).alias("x1"),
                                  _tile_y(F.col("north"), z).alias("y0"), _tile_y(F.col("south"), z).alias("y1")))
-    zooms = box.select(F.explode(F.array(*per_zoom)).alias("t")).select("t.*")
-    tiles = zooms.select("z", F.explode(F.sequence("x0", "x1")).alias("x"), "y0", "y1").select(
-        "z", "x", F.explode(F.sequence("y0", "y1")).alias("y"))
+    zooms = box.select(*keep, F.explode(F.array(*per_zoom)).alias("t")).select(*keep, "t.*")
+    return zooms.select(*keep, "z", F.explode(F.sequence("x0", "x1")).alias("x"), "y0", "y1").select(
+        "z", "x", F.explode(F.sequence("y0", "y1")).alias("y"), *keep)
+
+
+def tile_features(df: DataFrame, geom: str, min_zoom: int, max_zoom: int) -> DataFrame:
+    """Features per web-Mercator tile (partial counts are combined before the shuffle)."""
+    tiles = tile_assignment(df, geom, min_zoom, max_zoom)
     return tiles.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("features"))
+
+
+def write_tiles(assigned: DataFrame, path: str) -> None:
+    """Write tile assignments grouped by tile: one folder per zoom, rows of a tile stored together."""
+    (assigned.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y")
+     .write.mode("overwrite").partitionBy("z").parquet(path))
