@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,14 +68,30 @@ def resolve_rule_chains(rules: DataFrame, order: str = "rule_order", match: str
     """For each distinct ``match`` value m: start at v = m and apply every rule once in ascending ``order``
     (v equal to the rule's match becomes its replacement). Returns ``match_value, resolved``.
 
-    Runs as repeated joins of a per-value state against the rule table, each step taking the next matching
-    rule with a higher order, until no value advances. Rules with a null replacement do not apply.
+    Rules with a null replacement do not apply. A configuration-sized rule table (at most
+    ``MAX_INLINE_RULES``, checked) is resolved in one pass on the driver; a larger one by repeated joins
+    of a per-value state against the rules, each step taking the next matching rule with a higher order.
     """
     r = rules.where(F.col(replacement).isNotNull()).select(
         F.col(order).cast("long").alias("_o"), F.col(match).alias("_m"), F.col(replacement).alias("_r")).distinct()
+    small = r.orderBy("_o").limit(MAX_INLINE_RULES + 1).collect()
+    if len(small) <= MAX_INLINE_RULES:
+        ordered = [(row["_m"], row["_r"]) for row in small]
+        resolved = []
+        for m in dict.fromkeys(m for m, _ in ordered):
+            v = m
+            for mv, rv in ordered:
+                if v == mv:
+                    v = rv
+            resolved.append((m, v))
+        return rules.sparkSession.createDataFrame(resolved, "match_value string, resolved string")
+    return _resolve_by_joins(r, max_steps)
+
+
+def _resolve_by_joins(r: DataFrame, max_steps: int) -> DataFrame:
     state = r.select(F.col("_m").alias("match_value")).distinct().select(
         "match_value", F.col("match_value").alias("v"), F.lit(-(2**62)).cast("long").alias("o"))
-    for step in range(max_steps):
+    for _ in range(max_steps):
         nxt = (state.join(r, (F.col("v") == F.col("_m")) & (F.col("_o") > F.col("o")), "left")
                .groupBy("match_value", "v", "o")
                .agg(F.min(F.struct("_o", "_r")).alias("_next")))
@@ -99,28 +117,53 @@ def apply_place_rules(df: DataFrame, value: str, resolved: DataFrame, out: str,
     return joined.withColumns(cols).drop("_pm", "_pr")
 
 
-def keyword_rules_array(rules: DataFrame, order: str = "rule_order", keyword: str = "match_value",
-                        replacement: str = "replacement") -> Column:
-    """Ordered contains-rules as a literal ``array<struct<p, r>>`` with ``p = '%keyword%'``.
+@dataclass(frozen=True)
+class KeywordRules:
+    """Ordered contains-rules, inlined into the plan: ``patterns[k]`` is ``'%keyword%'`` and ``finals[k]`` the
+    value that results when rule k is the first to match (its replacement after the later rules ran on it)."""
+    patterns: list[str]
+    finals: list[str]
+
+
+def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "match_value",
+                  replacement: str = "replacement") -> KeywordRules:
+    """Read a configuration-sized rule table (size checked) and settle each rule's final value.
 
-    Rule tables are configuration-sized; the size is checked before they are read into the plan.
+    Once a rule fires the value is a literal, so what the later rules do to it is fixed; that is worked
+    out once here, with Spark's own LIKE, on the tiny table of replacements.
     """
     rows = (rules.where(F.col(replacement).isNotNull()).select(order, keyword, replacement)
             .distinct().orderBy(order).limit(MAX_INLINE_RULES + 1).collect())
     if len(rows) > MAX_INLINE_RULES:
         raise ValueError(f"more than {MAX_INLINE_RULES} keyword rules")
-    items = [F.struct(F.lit(f"%{row[keyword]}%").alias("p"), F.lit(row[replacement]).alias("r")) for row in rows]
-    return F.array(*items) if items else F.array().cast("array<struct<p:string,r:string>>")
-
-
-def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: Column) -> DataFrame:
+    if not rows:
+        return KeywordRules([], [])
+    patterns = [f"%{row[keyword]}%" for row in rows]
+    spark = rules.sparkSession
+    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.lit(row[replacement]).alias("r"))
+                    for i, (p, row) in enumerate(zip(patterns, rows))])
+    starts = spark.createDataFrame([(i, row[replacement]) for i, row in enumerate(rows)], "k int, v string")
+    fold = ("aggregate(filter(_rules, x -> x.i > k), v, "
+            "(acc, x) -> CASE WHEN acc LIKE x.p THEN x.r ELSE acc END)")
+    finals = dict(starts.withColumn("_rules", arr).select("k", F.expr(fold).alias("f")).collect())
+    return KeywordRules(patterns, [finals[i] for i in range(len(rows))])
+
+
+def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: KeywordRules) -> DataFrame:
     """Apply ordered contains-rules: a value matching ``'%keyword%'`` (LIKE wildcards active, case-sensitive)
-    becomes the rule's replacement and ``flag`` turns true; later rules see the new value. Nulls stay null."""
-    acc, rule = G._v("acc"), G._v("rule")
-    fold = (f"aggregate(`_kw_rules`, named_struct('v', `{value}`, 'f', `{flag}`), ({acc}, {rule}) -> "
-            f"CASE WHEN {acc}.v LIKE {rule}.p THEN named_struct('v', {rule}.r, 'f', true) ELSE {acc} END)")
-    out = df.withColumn("_kw_rules", rules).withColumn("_kw", F.expr(fold))
-    return out.withColumns({value: F.col("_kw.v"), flag: F.col("_kw.f")}).drop("_kw_rules", "_kw")
+    becomes the rule's replacement and ``flag`` turns true; later rules see the new value. Nulls stay null.
+
+    Compiles to one ``CASE`` over literal patterns, so it stays inside generated code."""
+    if not rules.patterns:
+        return df
+    v = F.col(value)
+    out = None
+    hit = F.lit(False)
+    for p, final in zip(rules.patterns, rules.finals):
+        term = v.like(p)
+        out = F.when(term, F.lit(final)) if out is None else out.when(term, F.lit(final))
+        hit = hit | F.coalesce(term, F.lit(False))
+    return df.withColumns({value: out.otherwise(v), flag: hit | F.col(flag)})
 
 
 # Masking: a point within MASK_LINE_FT of its street's line and MASK_SPREAD_FT of the closest point on it.

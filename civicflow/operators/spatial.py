@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.operators import geometry_sql as G
+from civicflow.operators.parallel import spread
 
 # Reference layers above these sizes are joined by shuffle instead of broadcast.
 BROADCAST_MAX_CELLS = 2_000_000
@@ -72,7 +73,7 @@ def containing_polygons(points: DataFrame, x: str, y: str, index: DataFrame, cel
     Row count is unchanged (a left join against one index row per cell); points with a null coordinate
     get an empty array.
     """
-    joined = _point_cell(points, x, y, cell).join(index, on=["_cx", "_cy"], how="left")
+    joined = _point_cell(spread(points), x, y, cell).join(index, on=["_cx", "_cy"], how="left")
     return (joined.withColumn(out, F.expr(f"coalesce({_contains_filter('_cands', x, y)}, array())"))
             .drop("_cx", "_cy", "_cands"))
 
@@ -131,14 +132,15 @@ def nearest_line(points: DataFrame, x: str, y: str, index: DataFrame, radius: fl
                  out: str = "_near") -> DataFrame:
     """Adds ``out = struct(d, gid, cx, cy, geom)``: the nearest line within ``radius`` (inclusive), ties to the
     smallest gid, with the closest point on it; null when none is that close or the point is null."""
-    joined = _point_cell(points, x, y, cell).join(index, on=["_cx", "_cy"], how="left")
+    joined = _point_cell(spread(points), x, y, cell).join(index, on=["_cx", "_cy"], how="left")
     px, py = f"`{x}`", f"`{y}`"
     c, m = G._v("c"), G._v("m")
     per_line = (f"transform({'_cands'}, {c} -> named_struct('near', {G.line_closest_sql(f'{c}.geom', px, py)}, "
                 f"'gid', {c}.gid, 'geom', {c}.geom))")
     flat = (f"transform({per_line}, {m} -> named_struct('d', {m}.near.d, 'gid', {m}.gid, 'cx', {m}.near.cx, "
             f"'cy', {m}.near.cy, 'geom', {m}.geom))")
-    best = f"array_min(filter({flat}, {m}2 -> {m}2.d <= {radius}))"
+    k = G._v("k")
+    best = f"array_min(filter({flat}, {k} -> {k}.d <= {radius}))"
     return joined.withColumn(out, F.expr(best)).drop("_cx", "_cy", "_cands")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,18 +62,28 @@ def resolved_place_rules(rules: DataFrame, replacement: str) -> DataFrame:
     return privacy.resolve_rule_chains(place_rules(rules), replacement=replacement)
 
 
-def lookup_addresses(df: DataFrame, value: str, rules: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class AddressRules:
+    """The rule table prepared once: resolved street-address and public-name chains, and keyword rules."""
+    street: DataFrame
+    public: DataFrame
+    keywords: privacy.KeywordRules
+
+
+def prepare_rules(rules: DataFrame) -> AddressRules:
+    return AddressRules(resolved_place_rules(rules, "street_address"), resolved_place_rules(rules, "public_name"),
+                        privacy.keyword_rules(rules.where(F.col("rule_set") == "redact")))
+
+
+def lookup_addresses(df: DataFrame, value: str, rules: AddressRules) -> DataFrame:
     """Adds ``address`` and ``is_anon``: place names replaced by street addresses (to be masked), then by
     approved public names (kept, flagged), then crime keywords redacted (flagged)."""
-    street = resolved_place_rules(rules, "street_address")
-    public = resolved_place_rules(rules, "public_name")
-    out = privacy.apply_place_rules(df.withColumn("is_anon", F.lit(False)), value, street, "address")
-    out = privacy.apply_place_rules(out, "address", public, "address", flag="is_anon")
-    keywords = privacy.keyword_rules_array(rules.where(F.col("rule_set") == "redact"))
-    return privacy.apply_keyword_rules(out, "address", "is_anon", keywords)
+    out = privacy.apply_place_rules(df.withColumn("is_anon", F.lit(False)), value, rules.street, "address")
+    out = privacy.apply_place_rules(out, "address", rules.public, "address", flag="is_anon")
+    return privacy.apply_keyword_rules(out, "address", "is_anon", rules.keywords)
 
 
-def publish_address(df: DataFrame, raw: str, rules: DataFrame) -> DataFrame:
+def publish_address(df: DataFrame, raw: str, rules: AddressRules) -> DataFrame:
     """Adds ``incident_address`` as published: cleaned and looked up; flagged values stay, the rest are
     generalized to a block or corner, and anything left unmasked is redacted."""
     cleaned = df.withColumn("_clean", privacy.clean_call_address(raw))
@@ -124,7 +135,8 @@ def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
     return first_row_per_id(fresh, latest=True)
 
 
-def publication(calls: DataFrame, rules: DataFrame, regions: DataFrame, streets: DataFrame, salt: str) -> DataFrame:
+def publication(calls: DataFrame, rules: AddressRules, regions: DataFrame, streets: DataFrame, salt: str
+                ) -> DataFrame:
     """The open-data rows of the given (already deduplicated) calls."""
     df = publish_address(calls, "incident_address", rules)
     df = stamp_calls(df, regions)
@@ -152,7 +164,7 @@ def publish_new_calls(spark: SparkSession, calls: DataFrame, rules: DataFrame, r
     """
     master = _read_if_exists(spark, master_path)
     mark = incremental.high_water_mark(master, "incident_id")
-    rows = publication(new_calls(calls, mark, as_of), rules, regions, streets, mask_salt(spark))
+    rows = publication(new_calls(calls, mark, as_of), prepare_rules(rules), regions, streets, mask_salt(spark))
     rows.write.mode("append").parquet(master_path)
     published = spark.read.parquet(master_path)
     published.createOrReplaceTempView(view)
@@ -192,7 +204,7 @@ def place_rule_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
 def redaction_keyword_lookup(spark: SparkSession, root: str) -> DataFrame:
     rules = read_table(spark, root, "address_rules")
     looked = place_rule_lookup(spark, root)
-    keywords = privacy.keyword_rules_array(rules.where(F.col("rule_set") == "redact"))
+    keywords = privacy.keyword_rules(rules.where(F.col("rule_set") == "redact"))
     return privacy.apply_keyword_rules(looked, "address", "is_anon", keywords)
 
 
