@@ -9,7 +9,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one table. Selecting ``columns`` here lets the Parquet reader prune everything else."""
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               heavy: bool = False) -> DataFrame:
+    """Scan one table. Selecting ``columns`` here lets the Parquet reader prune everything else.
+
+    ``heavy`` marks a scan that feeds CPU-heavy row work, which is then spread over the default parallelism
+    when the files give fewer partitions (see ``operators.parallel``)."""
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    if heavy:
+        from civicflow.operators.parallel import spread
+        df = spread(df)
+    return df

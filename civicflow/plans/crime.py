@@ -46,29 +46,28 @@ def with_feet(df: DataFrame) -> DataFrame:
     return df.withColumns({"geox": F.col("x100") / 100.0, "geoy": F.col("y100") / 100.0})
 
 
-def mask_rows(rows: DataFrame, regions: DataFrame, streets: DataFrame, salt: str) -> DataFrame:
+def mask_rows(rows: DataFrame, layers: dispatch.Layers, salt: str) -> DataFrame:
     """Stamps and masks each row from its own true point: adds ``x, y`` (masked feet) and the stamps."""
-    stamped = dispatch.stamp_calls(with_feet(rows), regions)
-    masked = dispatch.masked_points(stamped, streets, "crime_id", salt)
+    stamped = dispatch.stamp_calls(with_feet(rows), layers)
+    masked = dispatch.masked_points(stamped, layers, "crime_id", salt)
     return masked.withColumns({"x": F.col("_mask.x"), "y": F.col("_mask.y")}).drop("_mask", "_near", "_px", "_py")
 
 
-def previous_masks(previous: DataFrame, regions: DataFrame, streets: DataFrame, salt: str) -> DataFrame:
+def previous_masks(previous: DataFrame, layers: dispatch.Layers, salt: str) -> DataFrame:
     """One masked, stamped row per crime id of the previous generation (any one row of a repeated id)."""
     one = previous.groupBy("crime_id").agg(F.min(F.struct("x100", "y100")).alias("_p")).select(
         "crime_id", "_p.x100", "_p.y100")
-    return mask_rows(one, regions, streets, salt).select("crime_id", "x", "y", *STAMP_COLUMNS)
+    return mask_rows(one, layers, salt).select("crime_id", "x", "y", *STAMP_COLUMNS)
 
 
-def carry_forward(current: DataFrame, known: DataFrame, regions: DataFrame, streets: DataFrame, salt: str
-                  ) -> DataFrame:
+def carry_forward(current: DataFrame, known: DataFrame, layers: dispatch.Layers, salt: str) -> DataFrame:
     """Every current row with ``x, y`` and stamps: reused from ``known`` (one row per id) when the id is known,
     else stamped and masked from its own point. Adds ``reused``."""
     k = known.select("crime_id", *[F.col(c).alias(f"_k_{c}") for c in ["x", "y", *STAMP_COLUMNS]])
     old = current.join(k, "crime_id", "inner")
     old = old.withColumns({c: F.col(f"_k_{c}") for c in ["x", "y", *STAMP_COLUMNS]}).drop(
         *[f"_k_{c}" for c in ["x", "y", *STAMP_COLUMNS]]).withColumn("reused", F.lit(True))
-    fresh = mask_rows(current.join(known.select("crime_id"), "crime_id", "left_anti"), regions, streets, salt)
+    fresh = mask_rows(current.join(known.select("crime_id"), "crime_id", "left_anti"), layers, salt)
     fresh = fresh.drop("geox", "geoy").withColumn("reused", F.lit(False))
     return old.unionByName(fresh)
 
@@ -119,28 +118,28 @@ def recent_view(masked: DataFrame, as_of: dt.date = AS_OF, days: int = RECENT_DA
         "neighborhood", "council_district", "longitude", "latitude")
 
 
-def publish_generation(spark: SparkSession, reports: DataFrame, regions: DataFrame, streets: DataFrame,
-                       salt: str, name: str) -> DataFrame:
+def publish_generation(spark: SparkSession, reports: DataFrame, layers: dispatch.Layers, salt: str, name: str
+                       ) -> DataFrame:
     """Mask one generation against the current masked table ``name`` (if any), write it as the new
     generation, and rotate: current becomes old, new becomes current. Returns the new masked rows."""
     known = tables.read_current(spark, name)
     if known is None:
-        masked = mask_rows(reports, regions, streets, salt).drop("geox", "geoy").withColumn("reused", F.lit(False))
+        masked = mask_rows(reports, layers, salt).drop("geox", "geoy").withColumn("reused", F.lit(False))
     else:
         one = known.groupBy("crime_id").agg(F.min(F.struct("x", "y", *STAMP_COLUMNS)).alias("_k")).select(
             "crime_id", "_k.*")
-        masked = carry_forward(reports, one, regions, streets, salt)
+        masked = carry_forward(reports, one, layers, salt)
     return tables.rotate_snapshot(spark, name, masked)
 
 
 def run_generations(spark: SparkSession, root: str) -> DataFrame:
     """Publish snapshot 1, then snapshot 2, into a fresh table; returns the current (second) generation."""
-    reports = read_table(spark, root, "crime_reports")
-    regions, streets = read_table(spark, root, "map_regions"), read_table(spark, root, "street_segments")
+    reports = read_table(spark, root, "crime_reports", heavy=True)
+    layers = dispatch.prepare_layers(read_table(spark, root, "map_regions"), read_table(spark, root, "street_segments"))
     salt = dispatch.mask_salt(spark)
     name = work_path(spark, "crime_incidents", uuid.uuid4().hex)
-    publish_generation(spark, snapshot(reports, 1), regions, streets, salt, name)
-    return publish_generation(spark, snapshot(reports, 2), regions, streets, salt, name)
+    publish_generation(spark, snapshot(reports, 1), layers, salt, name)
+    return publish_generation(spark, snapshot(reports, 2), layers, salt, name)
 
 
 def relationship_class(col: str = "relation_codes") -> F.Column:
@@ -173,11 +172,11 @@ def crime_new_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_mask_carry_forward(spark: SparkSession, root: str) -> DataFrame:
-    reports = read_table(spark, root, "crime_reports")
-    regions, streets = read_table(spark, root, "map_regions"), read_table(spark, root, "street_segments")
+    reports = read_table(spark, root, "crime_reports", heavy=True)
+    layers = dispatch.prepare_layers(read_table(spark, root, "map_regions"), read_table(spark, root, "street_segments"))
     salt = dispatch.mask_salt(spark)
-    known = previous_masks(snapshot(reports, 1), regions, streets, salt)
-    out = carry_forward(snapshot(reports, 2), known, regions, streets, salt)
+    known = previous_masks(snapshot(reports, 1), layers, salt)
+    out = carry_forward(snapshot(reports, 2), known, layers, salt)
     return out.select("crime_id", "x", "y", *STAMP_COLUMNS, "reused")
 
 

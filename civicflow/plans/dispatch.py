@@ -96,20 +96,35 @@ def publish_address(df: DataFrame, raw: str, rules: AddressRules) -> DataFrame:
 
 # ---- spatial --------------------------------------------------------------------------------------------
 
-def stamp_calls(df: DataFrame, regions: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Layers:
+    """Reference layers prepared once per run: the region cell index and the street cell index."""
+    regions: DataFrame
+    streets: DataFrame
+
+
+def prepare_layers(regions: DataFrame, streets: DataFrame | None = None,
+                   radius: float = privacy.MASK_SEARCH_FT) -> Layers:
+    region_index = spatial.region_layer_index(regions, REGION_CELL_FT)
+    street_index = spatial.line_cell_index(streets, radius, STREET_CELL_FT) if streets is not None else None
+    return Layers(region_index, street_index)
+
+
+def stamp_calls(df: DataFrame, regions: DataFrame | Layers) -> DataFrame:
     """Adds block_id, neighborhood, council_district and zip_code from the true point."""
-    index = spatial.region_layer_index(regions, REGION_CELL_FT)
+    index = regions.regions if isinstance(regions, Layers) else spatial.region_layer_index(regions, REGION_CELL_FT)
     stamped = spatial.stamp_regions(with_true_point(df), "_px", "_py", index, CALL_STAMPS, REGION_CELL_FT)
     return stamped.withColumn("council_district", F.col("_district").cast("int")).drop("_district", "_px", "_py")
 
 
-def nearest_streets(df: DataFrame, streets: DataFrame, radius: float = privacy.MASK_SEARCH_FT) -> DataFrame:
+def nearest_streets(df: DataFrame, streets: DataFrame | Layers, radius: float = privacy.MASK_SEARCH_FT) -> DataFrame:
     """Adds ``_near`` (nearest street line within the radius of the true point) and the true point."""
-    index = spatial.line_cell_index(streets, radius, STREET_CELL_FT)
+    index = streets.streets if isinstance(streets, Layers) else spatial.line_cell_index(streets, radius,
+                                                                                         STREET_CELL_FT)
     return spatial.nearest_line(with_true_point(df), "_px", "_py", index, radius, STREET_CELL_FT, "_near")
 
 
-def masked_points(df: DataFrame, streets: DataFrame, key: str, salt: str) -> DataFrame:
+def masked_points(df: DataFrame, streets: DataFrame | Layers, key: str, salt: str) -> DataFrame:
     """Adds ``_near`` and ``_mask`` (masked point in feet) for rows keyed by ``key``."""
     near = nearest_streets(df, streets)
     return privacy.mask_points(near, key, "_near", salt, "_mask")
@@ -135,12 +150,11 @@ def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
     return first_row_per_id(fresh, latest=True)
 
 
-def publication(calls: DataFrame, rules: AddressRules, regions: DataFrame, streets: DataFrame, salt: str
-                ) -> DataFrame:
+def publication(calls: DataFrame, rules: AddressRules, layers: Layers, salt: str) -> DataFrame:
     """The open-data rows of the given (already deduplicated) calls."""
     df = publish_address(calls, "incident_address", rules)
-    df = stamp_calls(df, regions)
-    df = masked_points(df, streets, "incident_id", salt)
+    df = stamp_calls(df, layers)
+    df = masked_points(df, layers, "incident_id", salt)
     ll = geo.wgs84_sql("_mask.x", "_mask.y")
     df = df.withColumns({"longitude": F.expr(ll[0]), "latitude": F.expr(ll[1])})
     return df.select(
@@ -164,7 +178,8 @@ def publish_new_calls(spark: SparkSession, calls: DataFrame, rules: DataFrame, r
     """
     master = _read_if_exists(spark, master_path)
     mark = incremental.high_water_mark(master, "incident_id")
-    rows = publication(new_calls(calls, mark, as_of), prepare_rules(rules), regions, streets, mask_salt(spark))
+    rows = publication(new_calls(calls, mark, as_of), prepare_rules(rules), prepare_layers(regions, streets),
+                       mask_salt(spark))
     rows.write.mode("append").parquet(master_path)
     published = spark.read.parquet(master_path)
     published.createOrReplaceTempView(view)
@@ -183,7 +198,7 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def call_address_cleanup(spark: SparkSession, root: str) -> DataFrame:
-    calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"])
+    calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"], heavy=True)
     return calls.withColumn("cleaned_address", privacy.clean_call_address("incident_address"))
 
 
@@ -209,12 +224,12 @@ def redaction_keyword_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_generalization(spark: SparkSession, root: str) -> DataFrame:
-    calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"])
+    calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"], heavy=True)
     return calls.withColumn("generalized", privacy.generalize_address("incident_address"))
 
 
 def text_nul_scrub(spark: SparkSession, root: str) -> DataFrame:
-    return schema.scrub_nul(read_table(spark, root, "cad_calls"))
+    return schema.scrub_nul(read_table(spark, root, "cad_calls", heavy=True))
 
 
 def call_duration_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -237,13 +252,13 @@ def call_high_water_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_region_stamp(spark: SparkSession, root: str) -> DataFrame:
-    calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"])
+    calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True)
     stamped = stamp_calls(calls, read_table(spark, root, "map_regions"))
     return stamped.select("incident_id", "block_id", "neighborhood", "council_district", "zip_code")
 
 
 def call_points_wgs84(spark: SparkSession, root: str) -> DataFrame:
-    calls = with_true_point(read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"]))
+    calls = with_true_point(read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True))
     lon, lat = geo.wgs84_sql("_px", "_py")
     out = calls.withColumns({"longitude": F.expr(lon), "latitude": F.expr(lat)})
     return out.select("incident_id", "longitude", "latitude",
@@ -251,7 +266,7 @@ def call_points_wgs84(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_street_segment(spark: SparkSession, root: str) -> DataFrame:
-    calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"])
+    calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True)
     calls = calls.where((F.col("geox") > 0) & (F.col("geoy") > 0))
     near = nearest_streets(calls, read_table(spark, root, "street_segments"))
     return near.select("incident_id", F.col("_near.gid").alias("gid"), F.col("_near.cx").alias("cx"),
@@ -319,5 +334,5 @@ def export_partner_calls(spark: SparkSession, calls: DataFrame, regions: DataFra
 
 
 def partner_call_extract(spark: SparkSession, root: str) -> DataFrame:
-    return export_partner_calls(spark, read_table(spark, root, "cad_calls"), read_table(spark, root, "map_regions"),
+    return export_partner_calls(spark, read_table(spark, root, "cad_calls", heavy=True), read_table(spark, root, "map_regions"),
                                 work_path(spark, "partner_calls", uuid.uuid4().hex))

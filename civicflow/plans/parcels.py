@@ -167,23 +167,23 @@ def parcel_number_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parcel_points(spark: SparkSession, root: str) -> DataFrame:
-    return points(read_table(spark, root, "parcels"))
+    return points(read_table(spark, root, "parcels", heavy=True))
 
 
 def parcel_roll(spark: SparkSession, root: str) -> DataFrame:
-    return roll(read_table(spark, root, "parcels"), read_table(spark, root, "map_regions"))
+    return roll(read_table(spark, root, "parcels", heavy=True), read_table(spark, root, "map_regions"))
 
 
 def parcel_zip_join(spark: SparkSession, root: str) -> DataFrame:
-    return zip_join(read_table(spark, root, "parcels"), read_table(spark, root, "map_regions"))
+    return zip_join(read_table(spark, root, "parcels", heavy=True), read_table(spark, root, "map_regions"))
 
 
 def parcel_radius_search(spark: SparkSession, root: str) -> DataFrame:
-    return radius_search(read_table(spark, root, "parcels"), PROBE_FT, RADIUS_FT)
+    return radius_search(read_table(spark, root, "parcels", heavy=True), PROBE_FT, RADIUS_FT)
 
 
 def parcel_shape_reprojection(spark: SparkSession, root: str) -> DataFrame:
-    return shape_wgs84(read_table(spark, root, "parcels"))
+    return shape_wgs84(read_table(spark, root, "parcels", heavy=True))
 
 
 def parcel_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ TILE_ZOOMS = (13, 19)
 
 def parcel_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Tile assignment of parcel shapes at zooms 13 to 19, written grouped by tile; returns features per tile."""
-    shapes = read_table(spark, root, "parcels", ["parcel_no", "shape"])
+    shapes = read_table(spark, root, "parcels", ["parcel_no", "shape"], heavy=True)
     assigned = files.tile_assignment(shapes, "shape", *TILE_ZOOMS, keep=["parcel_no"])
     files.write_tiles(assigned, work_path(spark, "parcel_tiles", dataset_tag(root)))
     return files.tile_features(shapes, "shape", *TILE_ZOOMS)

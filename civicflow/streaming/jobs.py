@@ -71,6 +71,7 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
     salt = dispatch.mask_salt(spark)
     cutoff = (dispatch.AS_OF - dt.timedelta(days=1)).date()
     prepared = dispatch.prepare_rules(rules)
+    layers = dispatch.prepare_layers(regions, streets)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         calls = dispatch.first_row_per_id(
@@ -78,7 +79,7 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
         known = _read_or_none(spark, master)
         if known is not None:
             calls = calls.join(known.select("incident_id"), "incident_id", "left_anti")
-        dispatch.publication(calls, prepared, regions, streets, salt).write.mode("append").parquet(master)
+        dispatch.publication(calls, prepared, layers, salt).write.mode("append").parquet(master)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint))
