@@ -84,7 +84,8 @@ def resolve_rule_chains(rules: DataFrame, order: str = "rule_order", match: str
                 if v == mv:
                     v = rv
             resolved.append((m, v))
-        return rules.sparkSession.createDataFrame(resolved, "match_value string, resolved string")
+        # Bounded by MAX_INLINE_RULES, so safe to broadcast.
+        return F.broadcast(rules.sparkSession.createDataFrame(resolved, "match_value string, resolved string"))
     return _resolve_by_joins(r, max_steps)
 
 
@@ -108,8 +109,9 @@ def _resolve_by_joins(r: DataFrame, max_steps: int) -> DataFrame:
 
 def apply_place_rules(df: DataFrame, value: str, resolved: DataFrame, out: str, flag: str | None = None) -> DataFrame:
     """Replace ``value`` by its resolved replacement where one exists (exact match); optionally set ``flag``
-    true for replaced rows. ``resolved`` has one row per match value (a rule table, broadcast)."""
-    res = F.broadcast(resolved.select(F.col("match_value").alias("_pm"), F.col("resolved").alias("_pr")))
+    true for replaced rows. ``resolved`` has one row per match value; it arrives broadcast-marked when its
+    size is bounded, and is otherwise joined by shuffle."""
+    res = resolved.select(F.col("match_value").alias("_pm"), F.col("resolved").alias("_pr"))
     joined = df.join(res, F.col(value) == F.col("_pm"), "left")
     cols = {out: F.when(F.col("_pm").isNotNull(), F.col("_pr")).otherwise(F.col(value))}
     if flag:
