@@ -118,3 +118,16 @@ def initcap_words(col: ColumnOrName) -> Column:
     """Capitalize the first letter after any non-alphanumeric character and lower the rest."""
     marked = F.regexp_replace(_c(col), r"([^A-Za-z0-9\s])", "$1\u0001 ")
     return F.regexp_replace(F.initcap(marked), "\u0001 ", "")
+
+
+def trim_chars(col: ColumnOrName, chars: str, side: str = "both") -> Column:
+    """Trim any of ``chars`` from ``both`` ends, the ``leading`` end or the ``trailing`` end."""
+    fn = {"both": F.btrim, "leading": F.ltrim, "trailing": F.rtrim}[side]
+    return fn(_c(col), F.lit(chars))
+
+
+def decode_values(col: ColumnOrName, mapping: dict, default: Column | None = None) -> Column:
+    """Code-to-label decoding; codes not in ``mapping`` give ``default`` (null unless given)."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    label = F.try_element_at(F.create_map(*pairs), _c(col))
+    return F.coalesce(label, default) if default is not None else label

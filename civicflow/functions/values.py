@@ -70,3 +70,26 @@ def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 def at_fixed_offset(col: ColumnOrName, offset: str = "-04:00") -> Column:
     """Read a naive timestamp as local time at a fixed UTC offset and return the UTC instant."""
     return F.convert_timezone(F.lit(offset), F.lit("UTC"), _c(col))
+
+
+def closed_months(col: ColumnOrName, start, as_of) -> Column:
+    """From ``start`` through 00:00 on the last day of the month before ``as_of`` (whole months only)."""
+    end = F.date_sub(F.trunc(F.lit(as_of).cast("date"), "month"), 1).cast("timestamp_ntz")
+    return _c(col).between(F.lit(start).cast("timestamp_ntz"), end)
+
+
+def rolling_window(col: ColumnOrName, as_of, days: int | None = None, months: int | None = None) -> Column:
+    """True for values in the ``days`` (or ``months``) before ``as_of``, up to but excluding ``as_of``."""
+    end = F.lit(as_of).cast("timestamp_ntz")
+    start = (F.add_months(end.cast("date"), -months) if months is not None
+             else F.date_sub(end.cast("date"), days)).cast("timestamp_ntz")
+    return (_c(col) >= start) & (_c(col) < end)
+
+
+def assemble_timestamp(date_text: ColumnOrName, time_text: ColumnOrName, date_format: str = "MM/dd/yyyy",
+                       time_format: str = "HHmm") -> Column:
+    """A local timestamp from date text and clock text (midnight when the clock is missing); unreadable
+    text gives null."""
+    clock = F.coalesce(_c(time_text), F.lit("0" * len(time_format.replace("'", ""))))
+    return F.try_to_timestamp(F.concat_ws(" ", _c(date_text), clock),
+                              F.lit(f"{date_format} {time_format}")).cast("timestamp_ntz")
