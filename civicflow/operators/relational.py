@@ -49,13 +49,18 @@ def keep_first_per_key(df: DataFrame, key: str, id_col: str) -> DataFrame:
 def surrogate_key(df: DataFrame, order: list[Column], name: str = "uniq") -> DataFrame:
     """Number rows 1..n without gaps in a total ``order``, without a single-partition window.
 
-    Rows are range-partitioned on the order and sorted within partitions, then materialized with a reliable
-    checkpoint so that partition contents are fixed; each row's number is the count of rows in earlier
-    partitions (a tiny per-partition table, broadcast) plus its position in its own partition.
+    The input is first materialized with a reliable checkpoint, so a per-row id is a fixed, deterministic
+    final tiebreak: rows equal in ``order`` (exact repeats, even a third of all rows) can then be split across
+    range partitions. Rows are range-partitioned and sorted within partitions, checkpointed again so partition
+    contents are fixed, and each row's number is the count of rows in earlier partitions (a tiny
+    per-partition table, broadcast) plus its position in its own partition.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    base = df.checkpoint()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), base.rdd.getNumPartitions())
+    base = base.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [*order, F.col("_tie")]
+    ranged = base.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     fixed = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
     fixed = fixed.withColumn("_mid", F.monotonically_increasing_id())
     sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
@@ -64,7 +69,7 @@ def surrogate_key(df: DataFrame, order: list[Column], name: str = "uniq") -> Dat
     offsets = offsets.select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_first")
     numbered = fixed.join(F.broadcast(offsets), "_pid")
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
-            .drop("_pid", "_mid", "_offset", "_first"))
+            .drop("_pid", "_mid", "_offset", "_first", "_tie"))
 
 
 def seeded_order_key(seed: int, cols: list[str]) -> Column:

@@ -96,3 +96,14 @@ def test_surrogate_key_dense_and_stable(spark):
     out = relational.surrogate_key(df, [F.col("a"), F.col("b")], "n").collect()
     assert sorted(r.n for r in out) == list(range(1, 1001))
     assert [(r.a, r.b) for r in sorted(out, key=lambda r: r.n)] == sorted((r.a, r.b) for r in out)
+
+
+def test_surrogate_key_splits_a_hot_repeat(spark):
+    hot = spark.range(0, 3000).select(F.lit(7).alias("a"))
+    other = spark.range(0, 1000).select((F.col("id") % 5).alias("a"))
+    out = relational.surrogate_key(hot.unionByName(other), [F.col("a")], "n")
+    rows = out.collect()
+    assert sorted(r.n for r in rows) == list(range(1, 4001))
+    assert [r.a for r in sorted(rows, key=lambda r: r.n)] == sorted(r.a for r in rows)
+    sizes = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 3000
