@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.functions import geo
 from civicflow.functions.values import elapsed_days, is_number, local_wall_clock
-from civicflow.operators import spatial, tables
+from civicflow.operators import spatial
 from civicflow.session import work_path
 from civicflow.sinks import files
 from civicflow.sources.schema import flatten_nested
@@ -70,24 +70,42 @@ def master_rows(issues: DataFrame, regions: DataFrame) -> DataFrame:
     return enrich(latest_per_issue(poll_rows(issues)).drop("fetched_at"), regions)
 
 
-def upsert_polls(spark: SparkSession, issues: DataFrame, regions: DataFrame, master: str) -> DataFrame:
-    """Apply every poll not yet in the log to the persistent master; returns the master as written.
+# Ids per master partition. Issue ids are assigned in increasing order, so polls, which carry recently
+# changed issues, mostly fall in the newest ranges; each partition holds at most this many ids.
+MASTER_ID_RANGE = 100_000
 
-    The master keeps ``fetched_at`` of each row's poll so later polls can be ordered against it; the new
-    generation is committed before the log records the polls it applied.
+
+def upsert_polls(spark: SparkSession, issues: DataFrame, regions: DataFrame, master: str,
+                 id_range: int = MASTER_ID_RANGE) -> DataFrame:
+    """Apply every poll not yet in the log to the persistent master; returns the master.
+
+    The master is partitioned by id range, and a batch rewrites only the ranges its ids fall in (dynamic
+    partition overwrite, committed when the whole job is), so the cost follows the batch, not the master. The merged rows are materialized before the write, since the write replaces
+    files they were read from. The log of applied polls is appended after the master, and merging the same
+    poll twice gives the same rows, so a replay after a stop changes nothing.
     """
     log_path = f"{master}/_applied_polls"
-    current = tables.read_current(spark, master)
     applied = _read_log(spark, log_path)
     fresh = issues if applied is None else issues.join(applied, "fetched_at", "left_anti")
-    new_rows = poll_rows(fresh)
-    if current is not None:
-        prior = current.select("fetched_at", *MASTER_COLUMNS)
-        new_rows = prior.unionByName(new_rows)
-    latest = latest_per_issue(new_rows)
-    written = tables.rotate_snapshot(spark, master, enrich(latest, regions))
-    fresh.select("fetched_at").distinct().write.mode("append").parquet(log_path)
-    return written.select(*MASTER_COLUMNS, "days_to_close", "neighborhood", "council_district")
+    bucket = F.floor(F.col("id") / F.lit(id_range)).cast("long")
+    new_rows = poll_rows(fresh).withColumn("bucket", bucket)
+    touched = [r["bucket"] for r in new_rows.select("bucket").distinct().collect()]
+    current = _read_log(spark, f"{master}/table")
+    if touched:
+        rows = new_rows
+        if current is not None:
+            prior = current.where(F.col("bucket").isin(touched)).select("bucket", "fetched_at", *MASTER_COLUMNS)
+            rows = prior.unionByName(new_rows)
+        merged = enrich(latest_per_issue(rows), regions).withColumn("bucket", bucket).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(f"{master}/table"))
+        fresh.select("fetched_at").distinct().write.mode("append").parquet(log_path)
+    return read_master(spark, master)
+
+
+def read_master(spark: SparkSession, master: str) -> DataFrame:
+    return spark.read.parquet(f"{master}/table").select(*MASTER_COLUMNS, "days_to_close", "neighborhood",
+                                                        "council_district")
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:

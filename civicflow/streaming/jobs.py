@@ -6,7 +6,7 @@ which suits an hourly schedule as well as a continuous one.
 
 * ``append_stream``: exactly-once append through the file sink's commit log (late rows included).
 * ``publish_calls_stream``: each new call published once; the master's ids make a replayed batch a no-op.
-* ``upsert_issues_stream``: each micro-batch upserted into the master as a new committed generation; the
+* ``upsert_issues_stream``: each micro-batch upserted into the id buckets of the master it touches; the
   poll log makes a replayed batch a no-op.
 * ``first_seen_stream``: an id is admitted only by the first batch that has it; the state is the target
   table itself, so it never expires and never lets an old key back in.
@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 
 from civicflow.functions.text import rstrip_ws
 from civicflow.functions.values import nan_to_null
-from civicflow.operators import tables
 from civicflow.plans import dispatch, service_requests
 
 
@@ -88,15 +87,14 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
 
 def upsert_issues_stream(spark: SparkSession, landing: str, schema: StructType, regions: DataFrame, master: str,
                          checkpoint: str, max_files: int = 1) -> DataFrame:
-    """Upsert each micro-batch of polls into the master (a new committed generation per batch); returns the
-    current master."""
+    """Upsert each micro-batch of polls into the master (rewriting only the id buckets the batch touches);
+    returns the master."""
     def batch(df: DataFrame, batch_id: int) -> None:
         service_requests.upsert_polls(spark, df, regions, master)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint))
-    current = tables.read_current(spark, master)
-    return current.select(*service_requests.MASTER_COLUMNS, "days_to_close", "neighborhood", "council_district")
+    return service_requests.read_master(spark, master)
 
 
 def first_seen_stream(spark: SparkSession, landing: str, schema: StructType, target: str, checkpoint: str,
