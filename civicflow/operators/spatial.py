@@ -21,13 +21,17 @@ BROADCAST_MAX_VERTICES = 4_000_000
 
 
 def bounded_broadcast(index: DataFrame, vertex_col: str = "_vertices") -> DataFrame:
-    """Broadcast a cell index only after measuring it; beyond the bounds the join falls back to a shuffle."""
+    """Broadcast a cell index only after measuring it; beyond the bounds the join falls back to a shuffle.
+
+    The measured index is kept cached when it is within the bounds, so every later job of the run (each
+    micro-batch, each generation) reuses it instead of rebuilding it from the reference layer."""
+    index = index.cache()
     stats = index.agg(F.count(F.lit(1)).alias("n"), F.sum(vertex_col).alias("v")).first()
     n, v = stats["n"], stats["v"] or 0
-    index = index.drop(vertex_col)
     if n <= BROADCAST_MAX_CELLS and v <= BROADCAST_MAX_VERTICES:
-        return F.broadcast(index)
-    return index
+        return F.broadcast(index.drop(vertex_col))
+    index.unpersist()
+    return index.drop(vertex_col)
 
 
 def _cells(minx: str, miny: str, maxx: str, maxy: str, cell: float) -> Column:
