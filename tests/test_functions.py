@@ -107,3 +107,21 @@ def test_surrogate_key_splits_a_hot_repeat(spark):
     assert [r.a for r in sorted(rows, key=lambda r: r.n)] == sorted(r.a for r in rows)
     sizes = out.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 3000
+
+
+def test_normalized_names_collide_fail(spark):
+    from civicflow.sources.schema import normalize_columns
+    ok = normalize_columns(spark.createDataFrame([(1, 2)], "`Owner's Name (Last/First)?` int, `Item #` int"))
+    assert ok.columns == ["owners_name_last_first", "item"]
+    light = normalize_columns(spark.createDataFrame([(1,)], "`Item #` int"), "light")
+    assert light.columns == ["item_"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`A B` int, `a/b` int"))
+
+
+def test_flatten_nested_nulls(spark):
+    from civicflow.sources.schema import flatten_nested
+    df = spark.createDataFrame([(1, {"id": 5, "name": "x"}), (2, None)], "id int, r struct<id:int,name:string>")
+    rows = {r.id: r for r in flatten_nested(df).collect()}
+    assert flatten_nested(df).columns == ["id", "r_id", "r_name"]
+    assert rows[2].r_id is None and rows[1].r_name == "x"
