@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,17 @@ from civicflow.functions.text import ColumnOrName, _c
 MONEY = "decimal(18,2)"
 
 
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal from a date or naive datetime, independent of any time zone setting."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def is_number(col: ColumnOrName) -> Column:
     """True when a double holds a value: neither null nor NaN."""
     c = _c(col)
@@ -74,13 +87,13 @@ def at_fixed_offset(col: ColumnOrName, offset: str = "-04:00") -> Column:
 
 def closed_months(col: ColumnOrName, start, as_of) -> Column:
     """From ``start`` through 00:00 on the last day of the month before ``as_of`` (whole months only)."""
-    end = F.date_sub(F.trunc(F.lit(as_of).cast("date"), "month"), 1).cast("timestamp_ntz")
-    return _c(col).between(F.lit(start).cast("timestamp_ntz"), end)
+    end = F.date_sub(F.trunc(ntz(as_of).cast("date"), "month"), 1).cast("timestamp_ntz")
+    return _c(col).between(ntz(start), end)
 
 
 def rolling_window(col: ColumnOrName, as_of, days: int | None = None, months: int | None = None) -> Column:
     """True for values in the ``days`` (or ``months``) before ``as_of``, up to but excluding ``as_of``."""
-    end = F.lit(as_of).cast("timestamp_ntz")
+    end = ntz(as_of)
     start = (F.add_months(end.cast("date"), -months) if months is not None
              else F.date_sub(end.cast("date"), days)).cast("timestamp_ntz")
     return (_c(col) >= start) & (_c(col) < end)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions.text import clean_parcel_number, rstrip_ws, strip_ws
+from civicflow.functions.values import ntz
 from civicflow.operators import spatial
 
 # Dangerous-building stages: (output prefix, action description, has an outcome column).
@@ -111,8 +112,8 @@ def rental_compliance_rows(actions: DataFrame, parcels: DataFrame, regions: Data
     The location is the centroid of the case's parcel; only cases without one are geocoded, by their
     address against the parcel roll.
     """
-    start = F.lit(as_of - dt.timedelta(days=RENTAL_WINDOW_DAYS)).cast("timestamp_ntz")
-    end = F.lit(as_of).cast("timestamp_ntz")
+    start = ntz(as_of - dt.timedelta(days=RENTAL_WINDOW_DAYS))
+    end = ntz(as_of)
     rental = actions.where(F.col("case_type").isin(RENTAL_TYPES))
     recent = (F.col("created_at") >= start) & (F.col("created_at") < end)
     latest = F.struct(rstrip_ws("description").alias("latest_action"), F.col("created_at").alias("latest_action_date"))

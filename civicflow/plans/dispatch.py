@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions import geo
-from civicflow.functions.values import parse_amount, round_whole
+from civicflow.functions.values import ntz, parse_amount, round_whole
 from civicflow.operators import privacy, spatial
 from civicflow.session import setting, work_path
 from civicflow.sinks import files
@@ -245,7 +245,7 @@ HIGH_WATER_CUTOFF = dt.datetime(2026, 1, 1)
 def call_high_water_extract(spark: SparkSession, root: str) -> DataFrame:
     """The rows landed at or after the cutoff that lie above the id mark of everything landed before it."""
     calls = read_table(spark, root, "cad_calls")
-    cutoff = F.lit(HIGH_WATER_CUTOFF).cast("timestamp_ntz")
+    cutoff = ntz(HIGH_WATER_CUTOFF)
     master = calls.where(F.col("extracted_at") < cutoff)
     landing = calls.where(F.col("extracted_at") >= cutoff)
     return incremental.incremental_scan(landing, master, "incident_id")

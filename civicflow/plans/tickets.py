@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions.text import join_text, split_city_state_zip, standardize_org, clean_parcel_number
-from civicflow.functions.values import MONEY, is_number
+from civicflow.functions.values import MONEY, is_number, ntz
 
 AS_OF = dt.datetime(2026, 7, 1)
 
@@ -140,7 +140,7 @@ def violation_ledger(tickets: DataFrame, payments: DataFrame, rulings: DataFrame
               .when(F.col("settled"), F.lit("PAID IN FULL")))
     df = df.withColumns({"payment_status": status,
                          "balance": F.when(nothing_due, zero).otherwise(F.col("balance"))})
-    future = F.coalesce(F.col("hearing_date") > F.lit(as_of).cast("timestamp_ntz"), F.lit(False))
+    future = F.coalesce(F.col("hearing_date") > ntz(as_of), F.lit(False))
     df = df.withColumns({c: F.when(future, zero).otherwise(F.col(c)) for c in ("judgment", "balance")})
     return df.select(
         "ticket_id", "ticket_number", "hearing_date",
@@ -170,7 +170,7 @@ def plausible_dates(tickets: DataFrame, low: dt.datetime = dt.datetime(2000, 1,
                     high: dt.datetime = dt.datetime(2028, 1, 1), columns: tuple[str, ...] = ("issued_at", "court_date")
                     ) -> DataFrame:
     """Rows whose listed dates are each null or strictly between the bounds (the extract's sanity filter)."""
-    lo, hi = F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")
+    lo, hi = ntz(low), ntz(high)
     cond = F.lit(True)
     for c in columns:
         cond = cond & (F.col(c).isNull() | ((F.col(c) > lo) & (F.col(c) < hi)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.session import work_path
 from civicflow.sinks import files
+from civicflow.functions.values import ntz
 from civicflow.sources import incremental
 
 POLICE_AGENCY = "PLC "  # as stored, blank padding included
@@ -20,7 +21,7 @@ PARTNER_SINCE = dt.datetime(2025, 3, 1)
 def partner_positions(log: DataFrame, mark=None, agency: str = POLICE_AGENCY,
                       since: dt.datetime = PARTNER_SINCE) -> DataFrame:
     rows = incremental.above_mark(log, "log_id", mark)
-    rows = rows.where((F.col("agency") == agency) & (F.col("logged_at") >= F.lit(since).cast("timestamp_ntz")))
+    rows = rows.where((F.col("agency") == agency) & (F.col("logged_at") >= ntz(since)))
     return rows.drop("received_at")
 
 
