@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.plans import reference_sql
+from compare import assert_same
 from civicflow.plans import service_requests
 from civicflow.streaming import jobs
 
@@ -72,3 +74,14 @@ def test_first_seen_stream(spark, sf0001, tmp_path):
             first[r.id][1].add(r.status)
     assert set(got) == set(first)
     assert all(got[k][0] == first[k][0] and got[k][1] in first[k][1] for k in got)
+
+
+def test_streams_match_sql(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "vehicle_log")
+    _land(rows, "received_at", str(tmp_path / "v"), 3)
+    out = jobs.append_stream(spark, str(tmp_path / "v"), rows.schema, str(tmp_path / "vt"), str(tmp_path / "vc"))
+    assert_same(out.select(*rows.columns), sf001, reference_sql("vehicle_log_stream_append"))
+    issues = read_table(spark, sf001, "service_issues")
+    _land(issues, "fetched_at", str(tmp_path / "i"), 3)
+    seen = jobs.first_seen_stream(spark, str(tmp_path / "i"), issues.schema, str(tmp_path / "it"), str(tmp_path / "ic"))
+    assert_same(seen, sf001, reference_sql("issue_first_seen_stream"))
