@@ -62,6 +62,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def unseen(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
+    """Rows of ``batch`` whose key the target lacks. Only target keys within the batch's key range can match,
+    so the target is filtered to that range first (exact, and Parquet statistics then skip older files)."""
+    if target is None:
+        return batch
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return batch
+    known = target.select(key).where(F.col(key).between(lo, hi))
+    return batch.join(known, key, "left_anti")
+
+
 def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType, rules: DataFrame,
                          regions: DataFrame, streets: DataFrame, master: str, checkpoint: str,
                          max_files: int = 1) -> DataFrame:
@@ -75,9 +87,7 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
     def batch(df: DataFrame, batch_id: int) -> None:
         calls = dispatch.first_row_per_id(
             df.where(F.to_date("call_date") < F.lit(cutoff)), latest=False)
-        known = _read_or_none(spark, master)
-        if known is not None:
-            calls = calls.join(known.select("incident_id"), "incident_id", "left_anti")
+        calls = unseen(calls, _read_or_none(spark, master), "incident_id")
         dispatch.publication(calls, prepared, layers, salt).write.mode("append").parquet(master)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
@@ -104,9 +114,7 @@ def first_seen_stream(spark: SparkSession, landing: str, schema: StructType, tar
     def batch(df: DataFrame, batch_id: int) -> None:
         first = df.groupBy(key).agg(F.min_by(F.struct(ts, value), F.struct(ts, value)).alias("_f")).select(
             key, F.col(f"_f.{ts}").alias("first_seen_at"), F.col(f"_f.{value}").alias(f"first_{value}"))
-        known = _read_or_none(spark, target)
-        if known is not None:
-            first = first.join(known.select(key), key, "left_anti")
+        first = unseen(first, _read_or_none(spark, target), key)
         first.write.mode("append").parquet(target)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
