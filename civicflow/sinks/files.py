@@ -77,3 +77,20 @@ def write_tiles(assigned: DataFrame, path: str) -> None:
     """Write tile assignments grouped by tile: one folder per zoom, rows of a tile stored together."""
     (assigned.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y")
      .write.mode("overwrite").partitionBy("z").parquet(path))
+
+
+def polygon_features(df: DataFrame, geom: str, properties: list[str]) -> DataFrame:
+    """One GeoJSON MultiPolygon feature per row from a state-plane polygon, converted vertex by vertex to
+    WGS84; null properties are written as JSON nulls and a null shape as a null geometry."""
+    ll = F.expr(geo.polygon_to_wgs84_sql(f"`{geom}`"))
+    coords = F.transform(ll, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.array(v["x"], v["y"]))))
+    geometry = F.when(F.col(geom).isNotNull(),
+                      F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")))
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),
+                       F.struct(*[F.col(p) for p in properties]).alias("properties"))
+    return df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def polygon_geojson_export(df: DataFrame, geom: str, properties: list[str], path: str) -> None:
+    """Write newline-delimited GeoJSON polygon features."""
+    polygon_features(df, geom, properties).write.mode("overwrite").text(path)

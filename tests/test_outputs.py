@@ -105,3 +105,17 @@ def test_map_features_only_located_public_rows(spark, sf0001):
     assert feats.where(F.col("latitude").isNull() | F.isnan("latitude")).count() == 0
     titles = {r.title for r in feats.select("title").distinct().collect()}
     assert not titles & set(service_requests.SENSITIVE_TITLES)
+
+
+def test_polygon_features_round_trip(spark, sf0001, tmp_path):
+    from civicflow.sources.files import geojson_scan
+    shapes = read_table(spark, sf0001, "parcels", ["parcel_no", "address", "shape"]).where("shape is not null")
+    feats = files.polygon_features(shapes, "shape", ["parcel_no", "address"])
+    docs = feats.select(F.concat(F.lit('{"type":"FeatureCollection","features":['), F.col("value"),
+                                 F.lit("]}")).alias("value"))
+    out = str(tmp_path / "layer")
+    docs.write.text(out)
+    back = geojson_scan(spark, out)
+    assert back.count() == shapes.count()
+    vertices = back.select(F.size(F.flatten(F.flatten("polygon"))).alias("n")).agg(F.sum("n")).first()[0]
+    assert vertices == shapes.select(F.size(F.flatten(F.flatten("shape"))).alias("n")).agg(F.sum("n")).first()[0]
