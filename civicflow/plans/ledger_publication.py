@@ -8,7 +8,6 @@ import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicflow.functions.values import iso_text_seconds
 from civicflow.plans import tickets
