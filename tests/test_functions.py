@@ -125,3 +125,27 @@ def test_flatten_nested_nulls(spark):
     rows = {r.id: r for r in flatten_nested(df).collect()}
     assert flatten_nested(df).columns == ["id", "r_id", "r_name"]
     assert rows[2].r_id is None and rows[1].r_name == "x"
+
+
+def test_relational_helpers(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "p"), (1, "q"), (3, "r"), (None, "s")], "k int, w string")
+    flags = {r.k: r.hit for r in relational.exists_flag(a, b, "k", "hit").collect()}
+    assert flags == {1: True, 2: False, 3: True}
+    single = spark.createDataFrame([(1, "p"), (3, "r")], "k int, w string")
+    looked = {r.k: r.w for r in relational.scalar_lookup(a, single, "k", "w", "w").collect()}
+    assert looked == {1: "p", 2: None, 3: "r"}
+    with pytest.raises(Exception):
+        relational.scalar_lookup(a, b, "k", "w", "w").collect()
+    src = spark.createDataFrame([(1, "new")], "k int, nv string")
+    upd = {r.k: r.v for r in relational.update_from(a, src, "k", {"v": F.col("nv")}).collect()}
+    assert upd == {1: "new", 2: "y", 3: None}
+
+
+def test_latest_per_key_prefers_undated(spark):
+    df = spark.createDataFrame([("c", dt.datetime(2018, 1, 1), 1), ("c", None, 2), ("d", dt.datetime(2019, 1, 1), 3)],
+                               "k string, ts timestamp_ntz, id int")
+    got = {r.k: r.id for r in relational.latest_per_key(df, ["k"], "ts", [F.col("id").desc()]).collect()}
+    assert got == {"c": 2, "d": 3}
+    agg = {r.k: r.id for r in df.groupBy("k").agg(relational.newest_by(F.col("id"), "ts", "id").alias("id")).collect()}
+    assert agg == {"c": 2, "d": 3}
