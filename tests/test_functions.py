@@ -149,3 +149,35 @@ def test_latest_per_key_prefers_undated(spark):
     assert got == {"c": 2, "d": 3}
     agg = {r.k: r.id for r in df.groupBy("k").agg(relational.newest_by(F.col("id"), "ts", "id").alias("id")).collect()}
     assert agg == {"c": 2, "d": 3}
+
+
+def test_value_helpers(spark):
+    assert one(spark, values.local_wall_clock("a"), "2025-01-01T05:14:17-04:00") == dt.datetime(2025, 1, 1, 5, 14, 17)
+    assert one(spark, values.local_wall_clock("a"), "NaN") is None
+    days = spark.createDataFrame([("2025-01-01T00:00:00-04:00", "2025-01-02T12:00:00-05:00")], "a string, b string")
+    assert days.select(values.elapsed_days(values.local_wall_clock("a"), values.local_wall_clock("b"))).first()[0] == 1.5
+    assert one(spark, values.sentinel_to_null("a"), "NaN") is None
+    assert one(spark, values.sentinel_to_null("a", default=F.lit("Unknown")), "NaN") == "Unknown"
+    assert one(spark, values.nan_to_null("a"), float("nan"), "a double") is None
+    utc = one(spark, values.at_fixed_offset("a"), dt.datetime(2020, 10, 31, 20, 0), "a timestamp_ntz")
+    assert utc == dt.datetime(2020, 11, 1, 0, 0)
+
+
+def test_text_helpers(spark):
+    assert one(spark, text.replace_first("a", "X", "Y"), "aXbXc") == "aYbXc"
+    assert one(spark, text.like_any("a", ["%PARK%", "CITY%"]), "CITY HALL") is True
+    assert one(spark, text.contains_any("a", ["01", "13"]), "105,213") is True
+    assert one(spark, text.contains_any("a", ["99"]), "105,213") is False
+    assert one(spark, text.collapse_ws("a"), "  a \t b  ") == "a b"
+
+
+def test_alter_and_unions(spark):
+    df = spark.createDataFrame([(1, "2.5")], "id int, amt string")
+    out = tables.alter_columns(df, add={"flag": F.lit(False), "id": F.lit(9)}, rename={"amt": "amount"},
+                               retype={"amount": F.col("amount").cast("double")}, drop=["missing"])
+    assert out.columns == ["id", "amount", "flag"] and out.first().amount == 2.5 and out.first().id == 1
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2, "b")], "x int, y string")
+    tagged = relational.union_tagged({"first": a, "second": b}).collect()
+    assert {(r.x, r.y, r.source) for r in tagged} == {(1, None, "first"), (2, "b", "second")}
+    assert tables.union_all([a, b]).count() == 2
