@@ -97,3 +97,19 @@ def test_range_location_on_a_straight_segment(spark):
 def test_parse_addresses(text, expected):
     a = geocoding.parse_addresses([text])[0]
     assert (a["street"], a["house_number"]) == expected
+
+
+def test_batch_failing_twice_fails_the_job(spark):
+    df = spark.createDataFrame([(i,) for i in range(10)], "ticket_id long")
+
+    def broken(batch):
+        raise ConnectionError("endpoint down")  # made up for the test
+
+    with pytest.raises(Exception):
+        publish.send_batches(df, "ticket_id", broken, batch_size=5).collect()
+
+
+def test_conform_fails_on_uncastable_values(spark):
+    df = spark.createDataFrame([("12.50",), ("not money",)], "amount string")
+    with pytest.raises(Exception):
+        publish.conform(df, [publish.Field("amount", "decimal(18,2)", "Amount", "money")]).collect()
