@@ -119,3 +119,19 @@ def test_polygon_features_round_trip(spark, sf0001, tmp_path):
     assert back.count() == shapes.count()
     vertices = back.select(F.size(F.flatten(F.flatten("polygon"))).alias("n")).agg(F.sum("n")).first()[0]
     assert vertices == shapes.select(F.size(F.flatten(F.flatten("shape"))).alias("n")).agg(F.sum("n")).first()[0]
+
+
+def test_dated_drop_prefers_today(spark, tmp_path):
+    import pytest
+    from civicflow.sources.files import dated_csv_scan, stamp
+    folder = str(tmp_path / "drops")
+    today = dt.date(2026, 3, 2)
+    for day, value in ((today - dt.timedelta(days=1), "yesterday"), (today, "today")):
+        spark.createDataFrame([(value,)], "v string").write.option("header", True).csv(
+            f"{folder}/payments_{stamp(day)}.csv")
+    got = dated_csv_scan(spark, folder, "payments", today).collect()
+    assert [r.v for r in got] == ["today"] and got[0].drop_date == today
+    later = dated_csv_scan(spark, folder, "payments", today + dt.timedelta(days=1)).collect()
+    assert [r.v for r in later] == ["today"]
+    with pytest.raises(FileNotFoundError):
+        dated_csv_scan(spark, folder, "payments", today + dt.timedelta(days=5))
