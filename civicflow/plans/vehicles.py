@@ -26,7 +26,8 @@ def partner_positions(log: DataFrame, mark=None, agency: str = POLICE_AGENCY,
 
 
 def export_partner_positions(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
-    """Append positions above the master's largest log_id to the master and to the partner's CSV files."""
+    """Append positions above the master's largest log_id to the master, then write exactly those appended
+    rows, read back from the master, to the partner's CSV files; returns them."""
     master = f"{folder}/master"
     try:
         current = spark.read.parquet(master)
@@ -34,10 +35,11 @@ def export_partner_positions(spark: SparkSession, log: DataFrame, folder: str) -
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         current = None
-    rows = partner_positions(log, incremental.high_water_mark(current, "log_id"))
-    rows.write.mode("append").parquet(master)
-    files.csv_export(rows, f"{folder}/csv", mode="append")
-    return rows
+    mark = incremental.high_water_mark(current, "log_id")
+    partner_positions(log, mark).write.mode("append").parquet(master)
+    appended = incremental.above_mark(spark.read.parquet(master), "log_id", mark)
+    files.csv_export(appended, f"{folder}/csv", mode="append")
+    return appended
 
 
 def partner_vehicle_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -135,3 +135,13 @@ def test_dated_drop_prefers_today(spark, tmp_path):
     assert [r.v for r in later] == ["today"]
     with pytest.raises(FileNotFoundError):
         dated_csv_scan(spark, folder, "payments", today + dt.timedelta(days=5))
+
+
+def test_partner_positions_append_once(spark, sf0001, tmp_path):
+    from civicflow.plans import vehicles
+    folder = str(tmp_path / "veh")
+    log = read_table(spark, sf0001, "vehicle_log")
+    first = vehicles.export_partner_positions(spark, log, folder).count()
+    again = vehicles.export_partner_positions(spark, log, folder).count()
+    assert first == vehicles.partner_positions(log).count() and again == 0
+    assert spark.read.option("header", True).csv(f"{folder}/csv").count() == first
