@@ -53,6 +53,7 @@ def round_whole(col: ColumnOrName) -> Column:
 
 
 def money(col: ColumnOrName) -> Column:
+    """Cast to the money type, decimal(18,2)."""
     return _c(col).cast(MONEY)
 
 

@@ -27,10 +27,12 @@ def bbox_sql(points_array: str) -> str:
 
 
 def polygon_vertices_sql(geom: str) -> str:
+    """All vertices of a polygon as one array."""
     return f"flatten(flatten({geom}))"
 
 
 def line_vertices_sql(geom: str) -> str:
+    """All vertices of a line as one array."""
     return f"flatten({geom})"
 
 

@@ -153,6 +153,7 @@ def polygon_centroid(geom: str) -> Column:
 
 
 def polygon_bbox(geom: str) -> Column:
+    """Bounding box of a polygon column."""
     return F.expr(G.bbox_sql(G.polygon_vertices_sql(f"`{geom}`")))
 
 

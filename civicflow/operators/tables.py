@@ -62,6 +62,7 @@ def insert_new_only(master: DataFrame, delta: DataFrame, key: list[str]) -> Data
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union by name of several frames; missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
@@ -88,6 +89,7 @@ def generations(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
 
 
 def generation_path(table: str, n: int) -> str:
+    """Folder of generation ``n`` of a table."""
     return f"{table}/gen={n:06d}"
 
 

@@ -18,4 +18,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

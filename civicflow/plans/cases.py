@@ -84,18 +84,22 @@ def parcel_orphans(actions: DataFrame, parcels: DataFrame) -> DataFrame:
 
 
 def case_latest_action(spark: SparkSession, root: str) -> DataFrame:
+    """The newest action of every building case (an undated action counts as newest)."""
     return latest_actions(read_table(spark, root, "case_actions"))
 
 
 def case_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Latest date and outcome of each dangerous-building stage, one row per case."""
     return milestones(read_table(spark, root, "case_actions"))
 
 
 def annual_inspection_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Annual-inspection cases with their latest certificate date and inspection result."""
     return annual_outcomes(read_table(spark, root, "case_actions"))
 
 
 def case_parcel_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Building cases whose cleaned parcel number matches no parcel."""
     return parcel_orphans(read_table(spark, root, "case_actions"), read_table(spark, root, "parcels"))
 
 
@@ -150,10 +154,12 @@ def rental_compliance_rows(actions: DataFrame, parcels: DataFrame, regions: Data
 
 
 def rental_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """One located, zoned row per active rental case with its latest action."""
     return rental_compliance_rows(read_table(spark, root, "case_actions"), read_table(spark, root, "parcels"),
                                   read_table(spark, root, "map_regions"))
 
 
 def with_centroid(parcels: DataFrame) -> DataFrame:
+    """Adds the parcel shape's centroid ``x, y`` in feet."""
     return parcels.withColumn("_c", spatial.polygon_centroid("shape")).withColumns(
         {"x": F.col("_c.x"), "y": F.col("_c.y")}).drop("_c")

@@ -38,6 +38,7 @@ STAMP_COLUMNS = ["block_id", "neighborhood", "council_district", "zip_code"]
 
 
 def snapshot(reports: DataFrame, n: int) -> DataFrame:
+    """The rows of one extract generation."""
     return reports.where(F.col("snapshot") == n)
 
 
@@ -105,6 +106,7 @@ def private_view(masked: DataFrame) -> DataFrame:
 
 
 def public_view(private: DataFrame) -> DataFrame:
+    """Rows as published to the open-data portal."""
     return private.where(F.col("ibr_date").isNotNull())
 
 
@@ -154,24 +156,29 @@ def relationship_class(col: str = "relation_codes") -> F.Column:
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def crime_incident_private(spark: SparkSession, root: str) -> DataFrame:
+    """The current crime snapshot as the located, stably masked private view."""
     return private_view(run_generations(spark, root))
 
 
 def crime_incident_public(spark: SparkSession, root: str) -> DataFrame:
+    """The public cut of the private crime view: reported incidents only."""
     return public_view(crime_incident_private(spark, root))
 
 
 def crime_incident_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Public crime rows of the 90 days before the as-of date, for the map."""
     return recent_view(run_generations(spark, root))
 
 
 def crime_new_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Current-snapshot incidents whose id the previous snapshot lacks."""
     reports = read_table(spark, root, "crime_reports")
     return (snapshot(reports, 2).join(snapshot(reports, 1).select("crime_id"), "crime_id", "left_anti")
             .select("crime_id", "report_number", "address", "reported_at"))
 
 
 def incident_mask_carry_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Masked points and stamps of current incidents, reused for ids already published."""
     reports = read_table(spark, root, "crime_reports", heavy=True)
     layers = dispatch.prepare_layers(read_table(spark, root, "map_regions"), read_table(spark, root, "street_segments"))
     salt = dispatch.mask_salt(spark)
@@ -181,6 +188,7 @@ def incident_mask_carry_forward(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_serial_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Current-snapshot rows numbered 1 to n in a stable total order."""
     rows = snapshot(read_table(spark, root, "crime_reports"), 2).select("crime_id", "report_number", "reported_at")
     order = [F.col("crime_id").asc_nulls_first(), F.col("reported_at").asc_nulls_first(),
              F.col("report_number").asc_nulls_first()]
@@ -188,12 +196,14 @@ def incident_serial_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_number_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One current report per report number (lowest crime id); unnumbered rows kept."""
     rows = snapshot(read_table(spark, root, "crime_reports"), 2)
     return relational.keep_first_per_key(rows, "report_number", "crime_id").select(
         "crime_id", "report_number", "address", "offense_description", "reported_at")
 
 
 def partner_incidents(reports: DataFrame, since: dt.date = PARTNER_SINCE) -> DataFrame:
+    """Unmasked current incidents since a date with the ranked offender-relationship class."""
     rows = snapshot(reports, 2)
     d = F.to_date(F.try_to_timestamp(F.col("incident_date"), F.lit("MM/dd/yyyy")))
     rows = rows.where(d >= F.lit(since))

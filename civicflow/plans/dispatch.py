@@ -38,6 +38,7 @@ CALL_STAMPS = {"block_id": ("block", "region_id"), "neighborhood": ("neighborhoo
 
 
 def mask_salt(spark: SparkSession) -> str:
+    """The secret salt for point masks, from the session setting."""
     return setting(spark, SALT_SETTING, DEMO_SALT)
 
 
@@ -48,6 +49,7 @@ def true_point(x: str = "geox", y: str = "geoy") -> tuple[F.Column, F.Column]:
 
 
 def with_true_point(df: DataFrame, x: str = "geox", y: str = "geoy") -> DataFrame:
+    """Adds the true point ``_px, _py`` (null unless both coordinates are positive)."""
     px, py = true_point(x, y)
     return df.withColumns({"_px": px, "_py": py})
 
@@ -55,10 +57,12 @@ def with_true_point(df: DataFrame, x: str = "geox", y: str = "geoy") -> DataFram
 # ---- address text ---------------------------------------------------------------------------------------
 
 def place_rules(rules: DataFrame) -> DataFrame:
+    """The exact-match place rules of the rule table."""
     return rules.where(F.col("rule_set") == "place")
 
 
 def resolved_place_rules(rules: DataFrame, replacement: str) -> DataFrame:
+    """Place rules with one replacement column, resolved through their chains."""
     return privacy.resolve_rule_chains(place_rules(rules), replacement=replacement)
 
 
@@ -71,6 +75,7 @@ class AddressRules:
 
 
 def prepare_rules(rules: DataFrame) -> AddressRules:
+    """The address rule table prepared once for a run."""
     return AddressRules(resolved_place_rules(rules, "street_address"), resolved_place_rules(rules, "public_name"),
                         privacy.keyword_rules(rules.where(F.col("rule_set") == "redact")))
 
@@ -105,6 +110,7 @@ class Layers:
 
 def prepare_layers(regions: DataFrame, streets: DataFrame | None = None,
                    radius: float = privacy.MASK_SEARCH_FT) -> Layers:
+    """The region and street indexes prepared (measured and cached) once for a run."""
     region_index = spatial.region_layer_index(regions, REGION_CELL_FT)
     street_index = spatial.line_cell_index(streets, radius, STREET_CELL_FT) if streets is not None else None
     return Layers(region_index, street_index)
@@ -198,11 +204,13 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def call_address_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Typed call addresses without municipality codes and apartment tails."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"], heavy=True)
     return calls.withColumn("cleaned_address", privacy.clean_call_address("incident_address"))
 
 
 def place_rule_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Call addresses with place names replaced by street addresses or approved public names."""
     rules = read_table(spark, root, "address_rules")
     calls = call_address_cleanup(spark, root)
     street = resolved_place_rules(rules, "street_address")
@@ -213,10 +221,12 @@ def place_rule_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_rule_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each place name followed through the ordered rules to its final street address."""
     return resolved_place_rules(read_table(spark, root, "address_rules"), "street_address")
 
 
 def redaction_keyword_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Call addresses after place rules, with crime keywords typed as addresses redacted."""
     rules = read_table(spark, root, "address_rules")
     looked = place_rule_lookup(spark, root)
     keywords = privacy.keyword_rules(rules.where(F.col("rule_set") == "redact"))
@@ -224,15 +234,18 @@ def redaction_keyword_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_generalization(spark: SparkSession, root: str) -> DataFrame:
+    """Call addresses generalized to a hundred block or a corner."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "incident_address"], heavy=True)
     return calls.withColumn("generalized", privacy.generalize_address("incident_address"))
 
 
 def text_nul_scrub(spark: SparkSession, root: str) -> DataFrame:
+    """Landed dispatch calls with U+0000 removed from every text cell."""
     return schema.scrub_nul(read_table(spark, root, "cad_calls", heavy=True))
 
 
 def call_duration_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatch duration texts as two-place decimals and rounded whole values."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "total_time", "travel_time"])
     out = calls.withColumns({"total_time": parse_amount("total_time"), "travel_time": parse_amount("travel_time")})
     return out.select("incident_id", "total_time", round_whole("total_time").alias("total_time_whole"),
@@ -252,12 +265,14 @@ def call_high_water_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_region_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Block, neighborhood, council district and zip code of each call's true point."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True)
     stamped = stamp_calls(calls, read_table(spark, root, "map_regions"))
     return stamped.select("incident_id", "block_id", "neighborhood", "council_district", "zip_code")
 
 
 def call_points_wgs84(spark: SparkSession, root: str) -> DataFrame:
+    """Call points in WGS84 degrees with portal location text."""
     calls = with_true_point(read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True))
     lon, lat = geo.wgs84_sql("_px", "_py")
     out = calls.withColumns({"longitude": F.expr(lon), "latitude": F.expr(lat)})
@@ -266,6 +281,7 @@ def call_points_wgs84(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_street_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest street centreline within 250 feet of each call point, and the closest point."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy"], heavy=True)
     calls = calls.where((F.col("geox") > 0) & (F.col("geoy") > 0))
     near = nearest_streets(calls, read_table(spark, root, "street_segments"))
@@ -274,6 +290,7 @@ def nearest_street_segment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_masking(spark: SparkSession, root: str) -> DataFrame:
+    """Each call point moved to a keyed random spot near its street."""
     calls = read_table(spark, root, "cad_calls", ["incident_id", "geox", "geoy", "extracted_at"])
     calls = calls.where((F.col("geox") > 0) & (F.col("geoy") > 0))
     first = first_row_per_id(calls, latest=False)
@@ -334,5 +351,6 @@ def export_partner_calls(spark: SparkSession, calls: DataFrame, regions: DataFra
 
 
 def partner_call_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Unmasked distinct calls for a research partner, appended to a CSV extract by id mark."""
     return export_partner_calls(spark, read_table(spark, root, "cad_calls", heavy=True), read_table(spark, root, "map_regions"),
                                 work_path(spark, "partner_calls", uuid.uuid4().hex))

@@ -41,6 +41,7 @@ def validating_sender(batch: pd.DataFrame) -> None:
 
 
 def published_ledger(ledger: DataFrame) -> DataFrame:
+    """The ledger conformed to its declared publication schema."""
     return publish.conform(ledger.withColumn("hearing_date", iso_text_seconds("hearing_date")), LEDGER_FIELDS,
                            row_id="ticket_id")
 

@@ -71,10 +71,12 @@ def radius_search(parcels: DataFrame, probe: tuple[float, float], radius: float)
 
 
 def shape_wgs84(parcels: DataFrame) -> DataFrame:
+    """Parcel shapes with every vertex converted to WGS84."""
     return parcels.select("parcel_no", F.expr(geo.polygon_to_wgs84_sql("shape")).alias("shape_wgs84"))
 
 
 def number_uniqueness(parcels: DataFrame) -> DataFrame:
+    """Parcel numbers that break the roll's unique key."""
     return quality.duplicate_keys(parcels, ["parcel_no"], "rows")
 
 
@@ -145,6 +147,7 @@ def geocode_addresses(df: DataFrame, parcels: DataFrame, key_col: str = "address
 
 
 def ticket_address_key(tickets: DataFrame) -> DataFrame:
+    """Each ticket's normalized violation address key (null when a part is missing)."""
     key = F.when(F.col("street_number").isNotNull() & F.col("street_name").isNotNull(),
                  address_key(F.concat_ws(" ", "street_number", "street_name")))
     return tickets.select("ticket_id", key.alias("address_key"))
@@ -159,34 +162,42 @@ SHUFFLE_SEED = 17
 
 
 def parcel_search(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels whose number contains the search text, ignoring case."""
     return search(read_table(spark, root, "parcels"), SEARCH_TEXT)
 
 
 def parcel_number_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Parcel numbers held by more than one row of the roll."""
     return number_uniqueness(read_table(spark, root, "parcels"))
 
 
 def parcel_points(spark: SparkSession, root: str) -> DataFrame:
+    """Area-weighted centroid of each parcel shape, in feet and WGS84 degrees."""
     return points(read_table(spark, root, "parcels", heavy=True))
 
 
 def parcel_roll(spark: SparkSession, root: str) -> DataFrame:
+    """The published parcel roll with year built, last sale, council district and neighborhood."""
     return roll(read_table(spark, root, "parcels", heavy=True), read_table(spark, root, "map_regions"))
 
 
 def parcel_zip_join(spark: SparkSession, root: str) -> DataFrame:
+    """Parcel centroids joined to the zip polygons containing them (overlaps fan out)."""
     return zip_join(read_table(spark, root, "parcels", heavy=True), read_table(spark, root, "map_regions"))
 
 
 def parcel_radius_search(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels whose centroid lies within the radius of the probe point, nearest first."""
     return radius_search(read_table(spark, root, "parcels", heavy=True), PROBE_FT, RADIUS_FT)
 
 
 def parcel_shape_reprojection(spark: SparkSession, root: str) -> DataFrame:
+    """Parcel polygons converted vertex by vertex to WGS84."""
     return shape_wgs84(read_table(spark, root, "parcels", heavy=True))
 
 
 def parcel_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, violations and case actions of every parcel, ordered by parcel and date."""
     return timeline(read_table(spark, root, "parcels"), read_table(spark, root, "tickets"),
                     read_table(spark, root, "case_actions"))
 
@@ -201,17 +212,20 @@ def parcel_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seeded_row_shuffle(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible random permutation of the parcel rows."""
     rows = read_table(spark, root, "parcels", ["parcel_no", "address"])
     return relational.shuffle_rows(rows, SHUFFLE_SEED, "position").select("position", "parcel_no", "address")
 
 
 def address_geocode(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket violation addresses geocoded against the parcel roll, each distinct address once."""
     keyed = ticket_address_key(read_table(spark, root, "tickets"))
     return geocode_addresses(keyed, read_table(spark, root, "parcels")).select(
         "ticket_id", "address_key", "parcel_no", "x", "y")
 
 
 def payment_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose ticket is missing from the ticket table."""
     return quality.orphans(read_table(spark, root, "ticket_payments", ["payment_id", "ticket_id"]),
                            read_table(spark, root, "tickets", ["ticket_id"]), "ticket_id")
 
@@ -220,6 +234,7 @@ REQUIRED_TICKET_FIELDS = ["ticket_id", "ticket_number", "issued_at", "violation_
 
 
 def ticket_required_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the ticket fields the publication requires."""
     return quality.null_counts(read_table(spark, root, "tickets"), REQUIRED_TICKET_FIELDS)
 
 

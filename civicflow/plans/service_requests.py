@@ -67,6 +67,7 @@ def enrich(master: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def master_rows(issues: DataFrame, regions: DataFrame) -> DataFrame:
+    """The master rows of a set of polls (latest per issue), enriched."""
     return enrich(latest_per_issue(poll_rows(issues)).drop("fetched_at"), regions)
 
 
@@ -104,6 +105,7 @@ def upsert_polls(spark: SparkSession, issues: DataFrame, regions: DataFrame, mas
 
 
 def read_master(spark: SparkSession, master: str) -> DataFrame:
+    """The current service-request master."""
     return spark.read.parquet(f"{master}/table").select(*MASTER_COLUMNS, "days_to_close", "neighborhood",
                                                         "council_district")
 
@@ -118,6 +120,7 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def public_view(master: DataFrame) -> DataFrame:
+    """Rows as published to the open-data portal."""
     sensitive = F.coalesce(F.col("request_type_title").isin(SENSITIVE_TITLES), F.lit(False))
     desc = F.when(F.col("description") == "NaN", F.lit(None)).otherwise(F.col("description"))
     out = master.withColumns({
@@ -132,6 +135,7 @@ def public_view(master: DataFrame) -> DataFrame:
 
 
 def map_features(public: DataFrame) -> DataFrame:
+    """Located public rows as map-feature columns."""
     located = public.where(is_number("lat") & is_number("lng"))
     return located.select("id", F.col("request_type_title").alias("title"), "status",
                           F.col("lng").alias("longitude"), F.col("lat").alias("latitude"), "created_at")
@@ -140,16 +144,19 @@ def map_features(public: DataFrame) -> DataFrame:
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def service_request_master(spark: SparkSession, root: str) -> DataFrame:
+    """Every poll of service requests upserted into one persistent master row per issue."""
     master = work_path(spark, "service_master", uuid.uuid4().hex)
     return upsert_polls(spark, read_table(spark, root, "service_issues"), read_table(spark, root, "map_regions"),
                         master)
 
 
 def service_request_public(spark: SparkSession, root: str) -> DataFrame:
+    """The open-data view of the service-request master, sensitive types redacted."""
     return public_view(master_rows(read_table(spark, root, "service_issues"), read_table(spark, root, "map_regions")))
 
 
 def issue_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Polled issue rows with their nested records flattened to plain columns."""
     rows = read_table(spark, root, "service_issues", ["id", "fetched_at", "status", "updated_at", "request_type",
                                                       "reporter"])
     return flatten_nested(rows)

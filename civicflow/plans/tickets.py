@@ -33,6 +33,7 @@ def hearing_date() -> Column:
 
 
 def hearing_time() -> Column:
+    """Clock label of the hearing time code; null for other codes."""
     label = F.lit(None).cast("string")
     for code in sorted(HEARING_TIMES, reverse=True):
         label = F.when(F.col("court_time") == float(code), F.lit(HEARING_TIMES[code])).otherwise(label)
@@ -156,12 +157,14 @@ def violation_ledger(tickets: DataFrame, payments: DataFrame, rulings: DataFrame
 
 
 def mailing_split(tickets: DataFrame) -> DataFrame:
+    """City, state and zip of each ticket's mailing line."""
     parts = split_city_state_zip("mailing_city_line")
     return tickets.select("ticket_id", parts["city"].alias("city"), parts["state"].alias("state"),
                           parts["zip"].alias("zip"))
 
 
 def org_names(tickets: DataFrame) -> DataFrame:
+    """Standardized organization names of business violators."""
     return (tickets.where(F.col("business_name").isNotNull())
             .select("ticket_id", "business_name", standardize_org("business_name").alias("org_name")))
 
@@ -196,15 +199,18 @@ def _tables(spark: SparkSession, root: str):
 
 
 def ticket_hearing_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Hearing date, hearing time label and clean-up cost of each ticket."""
     return hearing_dates(read_table(spark, root, "tickets"))
 
 
 def ticket_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying payment sum, settlement marker and last payment date of each ticket."""
     tickets, payments, _ = _tables(spark, root)
     return payment_rollup(tickets, payments)
 
 
 def ticket_disposition(spark: SparkSession, root: str) -> DataFrame:
+    """Disposition text from the newest ruling not set aside, and collection status."""
     tickets, _, rulings = _tables(spark, root)
     return disposition(tickets, rulings)
 
@@ -215,16 +221,20 @@ def ticket_violation_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def violator_mailing_split(spark: SparkSession, root: str) -> DataFrame:
+    """The violator's mailing line split into city, state and zip."""
     return mailing_split(read_table(spark, root, "tickets"))
 
 
 def violator_org_names(spark: SparkSession, root: str) -> DataFrame:
+    """Standardized organization names of business violators."""
     return org_names(read_table(spark, root, "tickets"))
 
 
 def ticket_plausible_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets whose issue and court dates are null or plausible."""
     return plausible_dates(read_table(spark, root, "tickets")).select("ticket_id", "issued_at", "court_date")
 
 
 def ticket_parcel_match(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ticket parcel numbers and how many parcels carry each."""
     return parcel_match(read_table(spark, root, "tickets"), read_table(spark, root, "parcels"))

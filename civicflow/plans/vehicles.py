@@ -20,6 +20,7 @@ PARTNER_SINCE = dt.datetime(2025, 3, 1)
 
 def partner_positions(log: DataFrame, mark=None, agency: str = POLICE_AGENCY,
                       since: dt.datetime = PARTNER_SINCE) -> DataFrame:
+    """Police-agency vehicle positions since a date, above an id mark, without receipt time."""
     rows = incremental.above_mark(log, "log_id", mark)
     rows = rows.where((F.col("agency") == agency) & (F.col("logged_at") >= ntz(since)))
     return rows.drop("received_at")
@@ -43,5 +44,6 @@ def export_partner_positions(spark: SparkSession, log: DataFrame, folder: str) -
 
 
 def partner_vehicle_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Police vehicle positions appended to a master and a partner CSV by id mark."""
     return export_partner_positions(spark, read_table(spark, root, "vehicle_log"),
                                     work_path(spark, "partner_vehicles", uuid.uuid4().hex))

@@ -47,6 +47,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--root", required=True, help="folder of landed tables")

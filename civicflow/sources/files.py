@@ -26,6 +26,7 @@ def tsv_scan(spark: SparkSession, path: str, schema: StructType, style: str = "s
 
 
 def stamp(day: dt.date) -> str:
+    """A date as the ``MMDDYYYY`` stamp of landed file names."""
     return day.strftime("%m%d%Y")
 
 
