@@ -1,0 +1,14 @@
+"""Pinning intermediate tables on storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from civicflow.session import checkpoint_root
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` written once under ``spark.checkpoint.dir`` and read back, so that later steps neither recompute it
+    nor depend on the executors that made it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
