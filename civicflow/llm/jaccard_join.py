@@ -55,19 +55,25 @@ def shingle_fingerprints(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(run, "id long, n_shingles long, fingerprint long")
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    return starts, np.append(starts[1:], len(keys)) if len(keys) else starts
+
+
 def _by_range(docs: DataFrame, width: int, ranges: int) -> DataFrame:
-    """The matrix cut into ranges of shingles: per batch and range, the fingerprints of the sets that reach into
+    """The matrix cut into ranges of shingles: per batch and range, the fingerprints and sizes of the sets that reach into
     it, how many shingles each has there, and those shingles (32 bits tell them apart within a range)."""
     def pieces(shingles, sizes, prints):
         owner = np.repeat(np.arange(len(sizes)), sizes)
         part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         part, owner, low = part[order], owner[order], shingles[order].astype(np.uint32)
-        for a, b in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.searchsorted(part, np.arange(ranges + 1)))):
-            if a < b:
-                starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-                yield (int(part[a]), prints[owner[a:b][starts]].tobytes(),
-                       np.diff(starts, append=b - a).astype(np.int32).tobytes(), low[a:b].tobytes())
+        for a, b in zip(*_runs(part)):
+            starts, ends = _runs(owner[a:b])
+            sets = owner[a:b][starts]
+            yield (int(part[a]), prints[sets].tobytes(), sizes[sets].astype(np.int32).tobytes(),
+                   (ends - starts).astype(np.int32).tobytes(), low[a:b].tobytes())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,50 +88,59 @@ def _by_range(docs: DataFrame, width: int, ranges: int) -> DataFrame:
                 stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_SHINGLES, side="right")))
                 rows = list(pieces(shingles[before:ends[stop - 1]], sizes[start:stop], prints[start:stop]))
                 start = stop
-                yield pd.DataFrame(rows, columns=["part", "prints", "counts", "shingles"])
-    return docs.mapInPandas(run, "part int, prints binary, counts binary, shingles binary")
+                yield pd.DataFrame(rows, columns=["part", "prints", "sizes", "counts", "shingles"])
+    return docs.mapInPandas(run, "part int, prints binary, sizes binary, counts binary, shingles binary")
+
 
+def _joined(column: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in column])
 
-def _shared_in_range(group: pd.DataFrame) -> pd.DataFrame:
-    """Of one range: per set the shingles that other sets hold too, and how many sets hold each."""
-    low = np.concatenate([np.frombuffer(x, np.uint32) for x in group["shingles"]])
-    owner = np.repeat(np.concatenate([np.frombuffer(x, np.int64) for x in group["prints"]]),
-                      np.concatenate([np.frombuffer(x, np.int32) for x in group["counts"]]))
+
+def _shared_in_range(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Of one range: the shingles that two or more sets hold, how many hold each, and the sets, dealt into buckets."""
+    low, prints, sizes = _joined(group["shingles"], np.uint32), _joined(group["prints"], np.int64), _joined(group["sizes"], np.int32)
+    owner = np.repeat(np.arange(len(prints)), _joined(group["counts"], np.int32))
     order = np.argsort(low)
-    low = low[order]
-    again = np.zeros(len(low) + 1, bool)
-    again[1:-1] = low[1:] == low[:-1]
-    twice = again[1:] | again[:-1]
-    low, owner = low[twice], owner[order[twice]]
-    order = np.lexsort((owner, low))
+    low, owner = low[order], owner[order]
+    same = low[1:] == low[:-1]
+    twice = np.append(same, False) | np.insert(same, 0, False)
+    low, owner = low[twice], owner[twice]
+    order = np.lexsort((prints[owner], low))
     low, owner = low[order], owner[order]
     new = np.ones(len(low), bool)
-    new[1:] = (low[1:] != low[:-1]) | (owner[1:] != owner[:-1])
+    new[1:] = (low[1:] != low[:-1]) | (prints[owner[1:]] != prints[owner[:-1]])
     low, owner = low[new], owner[new]
-    starts = np.flatnonzero(np.diff(low.astype(np.int64), prepend=-1))
-    held = np.diff(starts, append=len(low))
-    held = np.repeat(held, held)
+    starts, ends = _runs(low)
+    held = np.repeat(ends - starts, ends - starts)
     low, owner, held = low[held > 1], owner[held > 1], np.minimum(held[held > 1], 65_535).astype(np.uint16)
-    order = np.argsort(owner, kind="stable")
-    low, owner, held = low[order], owner[order], held[order]
-    starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.empty(0, int)
-    ends = np.append(starts[1:], len(owner))
-    return pd.DataFrame({"fingerprint": owner[starts], "part": np.int32(group["part"].iloc[0]), "shared": ends - starts,
-                         "shingles": [low[a:b].tobytes() for a, b in zip(starts, ends)],
-                         "held": [held[a:b].tobytes() for a, b in zip(starts, ends)]})
-
-
-def _rare_first(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Puts the pieces of each row together, and names the shingles within which any partner must be met."""
-    for batch in batches:
-        rows = []
-        for row in batch.itertuples(index=False):
-            ids = np.concatenate([(np.int64(p["part"]) << 32) | np.frombuffer(p["shingles"], np.uint32).astype(np.int64)
-                                  for p in row.parts])
-            held = np.concatenate([np.frombuffer(p["held"], np.uint16) for p in row.parts])
-            first = np.lexsort((ids, held))[: len(ids) + (-percent * row.n_shingles) // 100 + 1]
-            rows.append((row.node, row.n_shingles, np.sort(ids).tobytes(), ids[first]))
-        yield pd.DataFrame(rows, columns=["node", "n_shingles", "shingles", "first"])
+    bucket = (prints[owner].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((prints[owner], bucket))
+    low, owner, held, bucket = low[order], owner[order], held[order], bucket[order]
+    rows = []
+    for a, b in zip(*_runs(bucket)):
+        starts, ends = _runs(prints[owner[a:b]])
+        sets = owner[a:b][starts]
+        rows.append((int(bucket[a]), int(group["part"].iloc[0]), prints[sets].tobytes(), sizes[sets].tobytes(),
+                     (ends - starts).astype(np.int32).tobytes(), low[a:b].tobytes(), held[a:b].tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "part", "prints", "sizes", "counts", "shingles", "held"])
+
+
+def _possible(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Of one bucket of sets: those with enough shared shingles for a partner, and the rarest of these shingles, within
+    which any partner must be met."""
+    counts = _joined(group["counts"], np.int32)
+    prints, sizes = (np.repeat(_joined(group[c], kind), counts) for c, kind in (("prints", np.int64), ("sizes", np.int32)))
+    high = np.repeat(group["part"].to_numpy(np.int64), [len(x) // 4 for x in group["shingles"]]) << 32
+    shingles, held = high | _joined(group["shingles"], np.uint32).astype(np.int64), _joined(group["held"], np.uint16)
+    order = np.argsort(prints, kind="stable")
+    prints, sizes, shingles, held = prints[order], sizes[order], shingles[order], held[order]
+    rows = []
+    for a, b in zip(*_runs(prints)):
+        spare = (b - a) + (-percent * int(sizes[a])) // 100
+        if spare >= 0:
+            own = shingles[a:b]
+            rows.append((prints[a], sizes[a], np.sort(own).tobytes(), own[np.lexsort((own, held[a:b]))[: spare + 1]]))
+    return pd.DataFrame(rows, columns=["fingerprint", "n_shingles", "shingles", "first"])
 
 
 def _block_links(nodes: np.ndarray, sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> np.ndarray:
@@ -160,16 +175,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5) ->
     spark = docs.sparkSession
     prints = pinned(shingle_fingerprints(docs, width))
     sets = prints.where("fingerprint is not null").groupBy("fingerprint").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
+        F.min("id").alias("node"), F.count("*").alias("copies"))
     total = prints.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = max(spark.sparkContext.defaultParallelism, -(-total // RANGE_SHINGLES))
-    shared = (_by_range(docs, width, ranges).groupBy("part")
-              .applyInPandas(_shared_in_range, "fingerprint long, part int, shared long, shingles binary, held binary"))
-    rows = (shared.groupBy("fingerprint")
-            .agg(F.sum("shared").alias("shared"), F.collect_list(F.struct("part", "shingles", "held")).alias("parts"))
-            .join(sets, "fingerprint").where(f"100 * shared >= {percent} * n_shingles and node is not null"))
-    matrix = pinned(rows.select("node", "n_shingles", "parts").mapInPandas(
-        lambda batches: _rare_first(batches, percent), "node long, n_shingles long, shingles binary, first array<long>"))
+    shared = _by_range(docs, width, ranges).groupBy("part").applyInPandas(
+        lambda group: _shared_in_range(group, ranges),
+        "bucket int, part int, prints binary, sizes binary, counts binary, shingles binary, held binary")
+    possible = shared.groupBy("bucket").applyInPandas(
+        lambda group: _possible(group, percent), "fingerprint long, n_shingles long, shingles binary, first array<long>")
+    matrix = pinned(possible.join(sets.where("node is not null").select("fingerprint", "node"), "fingerprint"))
 
     met = matrix.select("node", F.explode("first").alias("shingle"))
     lowest = met.groupBy("shingle").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
@@ -189,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5) ->
                              [np.frombuffer(x, np.int64) for x in group["shingles"]], percent)
         return pd.DataFrame(links[links[:, 0] != links[:, 1]], columns=["node", "low"])
 
-    links = (tiled.join(matrix.drop("first"), "node").groupBy("block", "cut", "a", "b")
+    links = (tiled.join(matrix.select("node", "n_shingles", "shingles"), "node").groupBy("block", "cut", "a", "b")
              .applyInPandas(multiply, "node long, low long"))
     grouped = components(links).withColumnRenamed("component", "low")
     found = (sets.join(grouped, "node", "left").where("copies > 1 or low is not null")
