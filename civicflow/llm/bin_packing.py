@@ -9,6 +9,7 @@ Pieces are dealt into groups of bounded size, and each group is packed by itself
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,7 +26,7 @@ from civicflow.llm.storage import pinned
 SEQUENCE_TOKENS = 4_096
 END_TOKEN = 1
 GROUP_PIECES = 65_536
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 KNOWN_WORDS = 400_000
 
 PIECES = "id long, piece int, start long, length long, ids binary"
@@ -38,7 +39,7 @@ class WordTokens:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
@@ -47,16 +48,16 @@ class WordTokens:
         coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.known]
-        fresh = dict(zip(new, (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        fresh = dict(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         ids = [fresh[w] if w in fresh else self.known[w] for w in words]
         if len(self.known) < KNOWN_WORDS:
             self.known |= fresh
-        counts = np.array([len(x) for x in ids], np.int64)
+        counts = np.array([len(x) // 4 for x in ids], np.int64)
         starts = np.cumsum(counts) - counts
         word = coded.indices.to_numpy(zero_copy_only=False)
         size = counts[word]
         ends = np.cumsum(size)
-        flat = np.concatenate([*ids, np.empty(0, np.uint32)])
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         every = flat[np.repeat(starts[word] - (ends - size), size) + np.arange(size.sum())]
         bounds = np.concatenate([[0], ends])[np.cumsum(np.concatenate([[0], pc.list_value_length(split).to_numpy(zero_copy_only=False)]))]
         return every, np.diff(bounds)

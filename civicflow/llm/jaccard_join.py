@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.llm.components import components
 from civicflow.llm.storage import pinned
-from civicflow.llm.words import mix, shingle_sets
+from civicflow.llm.words import chunks, mix, shingle_sets
 
 RANGE_SHINGLES = 4_000_000
 BLOCK_ROWS = 2_000
-BATCH_SHINGLES = 4_000_000
+BATCH_BYTES = 8 << 20
 
 
 def _lowered(texts: pd.Series) -> list[bytes]:
@@ -49,9 +49,11 @@ def shingle_fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """``(id, n_shingles, fingerprint)`` of every row of ``docs(id, text)``; no fingerprint for an empty set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            _, sizes, prints = _sets(_lowered(batch["text"]), width)
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": sizes,
-                                "fingerprint": pd.Series(prints, dtype="Int64").where(sizes > 0)})
+            texts = _lowered(batch.pop("text"))
+            for part in chunks(texts, BATCH_BYTES):
+                _, sizes, prints = _sets(texts[part], width)
+                yield pd.DataFrame({"id": batch["id"].iloc[part].array, "n_shingles": sizes,
+                                    "fingerprint": pd.Series(prints, dtype="Int64").where(sizes > 0)})
     return docs.mapInPandas(run, "id long, n_shingles long, fingerprint long")
 
 
@@ -77,17 +79,12 @@ def _by_range(docs: DataFrame, width: int, ranges: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingles, sizes, prints = _sets(_lowered(batch["text"]), width)
-            new = np.zeros(len(sizes), bool)
-            new[np.unique(prints, return_index=True)[1]] = True
-            shingles, sizes, prints = shingles[np.repeat(new, sizes)], sizes[new], prints[new]
-            ends = np.cumsum(sizes)
-            start = 0
-            while start < len(sizes):
-                before = ends[start] - sizes[start]
-                stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_SHINGLES, side="right")))
-                rows = list(pieces(shingles[before:ends[stop - 1]], sizes[start:stop], prints[start:stop]))
-                start = stop
+            texts = _lowered(batch.pop("text"))
+            for part in chunks(texts, BATCH_BYTES):
+                shingles, sizes, prints = _sets(texts[part], width)
+                new = np.zeros(len(sizes), bool)
+                new[np.unique(prints, return_index=True)[1]] = True
+                rows = list(pieces(shingles[np.repeat(new, sizes)], sizes[new], prints[new]))
                 yield pd.DataFrame(rows, columns=["part", "prints", "sizes", "counts", "shingles"])
     return docs.mapInPandas(run, "part int, prints binary, sizes binary, counts binary, shingles binary")
 
@@ -99,7 +96,7 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
 def _shared_in_range(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Of one range: the shingles that two or more sets hold, how many hold each, and the sets, dealt into buckets."""
     low, prints, sizes = _joined(group["shingles"], np.uint32), _joined(group["prints"], np.int64), _joined(group["sizes"], np.int32)
-    owner = np.repeat(np.arange(len(prints)), _joined(group["counts"], np.int32))
+    owner = np.repeat(np.arange(len(prints), dtype=np.int32), _joined(group["counts"], np.int32))
     order = np.argsort(low)
     low, owner = low[order], owner[order]
     same = low[1:] == low[:-1]

@@ -34,7 +34,7 @@ def shard_by_size(rows: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -
     many = shards * ranges
     drawn = F.expr(f"pmod(xxhash64(_row), 1000003) / 1000003D < size * {SAMPLE * many / max(total, 1)}D")
     steps = F.array(*[F.lit(i / many) for i in range(1, many)])
-    splitters = rows.where(drawn).agg(F.percentile_approx("key", steps, 10 * many)).first()[0] or []
+    splitters = rows.where(drawn).agg(F.percentile_approx("key", steps, 10 * many)).first()[0] or [0.0]
     ranged = Bucketizer(splits=[-float("inf"), *sorted(set(splitters)), float("inf")], inputCol="key",
                         outputCol="_range").transform(rows)
 

@@ -19,7 +19,7 @@ from civicflow.catalog import read_table
 
 #: Verdicts for hosts with their subdomains, below a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-GRAM = 4
+GRAM = 3
 BUCKETS = 1 << 14
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,7 +60,7 @@ def fit_url_classifier(labelled: DataFrame) -> PipelineModel:
     """Learns from ``labelled(url, label)``, where label 1 marks addresses to block; a table of up to some thousand rows."""
     rows = _features(labelled.withColumn("label", F.col("label").cast("double"))).coalesce(1)
     return Pipeline(stages=[HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True),
-                            LogisticRegression(regParam=0.02, maxIter=50)]).fit(rows)
+                            LogisticRegression(regParam=0.1, maxIter=50)]).fit(rows)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
