@@ -187,7 +187,8 @@ def mask_points(df: DataFrame, key: str, near: str, salt: str, out: str = "_mask
 
     Draws are rejection samples from the box where those two regions' bounding boxes overlap. Draw ``i`` of
     key ``k`` comes from ``sha2(salt:k:i)``, so the result depends only on salt and key and survives retries
-    and repartitioning; the salt must stay secret so that repeated releases cannot be averaged out. The
+    and repartitioning. ``salt`` is the path of a text file, read while the job runs, so that neither plans nor logs show
+    it; the salt must stay secret so that repeated releases cannot be averaged out. The
     region always holds the disc of radius ``line_ft`` around the closest point, so each draw succeeds with
     probability at least (line_ft / 2 spread_ft)^2 * pi ~ 3%; exhausting all 1,024 draws has probability
     below 1e-13 and fails the job rather than publishing a wrong point.
@@ -199,10 +200,10 @@ def mask_points(df: DataFrame, key: str, near: str, salt: str, out: str = "_mask
            f"'y0', greatest({c}.cy - {spread_ft}, array_min(transform(flatten({c}.geom), {n} -> {n}.y)) - {line_ft}), "
            f"'y1', least({c}.cy + {spread_ft}, array_max(transform(flatten({c}.geom), {n} -> {n}.y)) + {line_ft}))")
     h, q, b = G._v("h"), G._v("q"), G._v("b")
-    salt_sql = salt.replace("\\", "\\\\").replace("'", "\\'")
+    df = df.withColumn("_salt", F.expr(f"(select first(value) from text.`{salt}`)"))
 
     def draw(i: str) -> str:
-        digest = f"sha2(concat_ws(':', '{salt_sql}', cast(`{key}` as string), cast({i} as string)), 256)"
+        digest = f"sha2(concat_ws(':', _salt, cast(`{key}` as string), cast({i} as string)), 256)"
         u1 = f"(cast(conv(substr({h}, 1, 13), 16, 10) as double) / 4503599627370496D)"
         u2 = f"(cast(conv(substr({h}, 14, 13), 16, 10) as double) / 4503599627370496D)"
         return (f"element_at(transform(array({digest}), {h} -> named_struct("
@@ -220,7 +221,7 @@ def mask_points(df: DataFrame, key: str, near: str, salt: str, out: str = "_mask
     sampled = f"element_at(transform(array({box}), {b} -> {outer}), 1)"
     guarded = (f"CASE WHEN {c} IS NULL THEN {null_pt} ELSE coalesce({sampled}, "
                f"raise_error('point masking exhausted its draws')) END")
-    return df.withColumn(out, F.expr(guarded).cast("struct<x:double,y:double>"))
+    return df.withColumn(out, F.expr(guarded).cast("struct<x:double,y:double>")).drop("_salt")
 
 
 def redact_unflagged(value: Column, flag: Column, label: str = REDACTED_LABEL) -> Column:

@@ -88,6 +88,12 @@ def generations(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether the files under ``path`` were written completely."""
+    fs, p = _fs(spark, path)
+    return bool(fs.isFile(p) or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def generation_path(table: str, n: int) -> str:
     """Folder of generation ``n`` of a table."""
     return f"{table}/gen={n:06d}"
@@ -109,3 +115,16 @@ def rotate_snapshot(spark: SparkSession, table: str, df: DataFrame) -> DataFrame
     path = generation_path(table, n)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def append_batch(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Add ``df`` to an append-only table as its next numbered batch; returns the batch as read back.
+
+    A batch counts once its write is complete, so what a stopped run leaves behind is never read."""
+    return rotate_snapshot(spark, table, df)
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """All complete batches of an append-only table, or None before the first."""
+    paths = [generation_path(table, n) for n, done in generations(spark, table) if done]
+    return spark.read.parquet(*paths) if paths else None

@@ -8,6 +8,7 @@ published point may lie outside its published region; raw coordinates and notes
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.functions import geo
 from civicflow.functions.values import ntz, parse_amount, round_whole
-from civicflow.operators import privacy, spatial
+from civicflow.operators import privacy, spatial, tables
 from civicflow.session import setting, work_path
 from civicflow.sinks import files
 from civicflow.sources import incremental, schema
@@ -26,8 +27,6 @@ AS_OF = dt.datetime(2026, 7, 1)
 REGION_CELL_FT = 2000.0
 STREET_CELL_FT = 1000.0
 SALT_SETTING = "civicflow.mask.salt"
-# Used only when the session names no salt; deployments set their own secret.
-DEMO_SALT = "civicflow-demo-salt"
 
 # Duration texts and their published names.
 DURATION_COLUMNS = {"intake_time": "intaketime", "dispatch_time": "dispatchtime", "travel_time": "traveltime",
@@ -38,8 +37,12 @@ CALL_STAMPS = {"block_id": ("block", "region_id"), "neighborhood": ("neighborhoo
 
 
 def mask_salt(spark: SparkSession) -> str:
-    """The secret salt for point masks, from the session setting."""
-    return setting(spark, SALT_SETTING, DEMO_SALT)
+    """Path of the text file that holds the secret salt of point masks, as the session setting names it. Without the
+    setting, a random secret is made for this session, so masks can't be undone but differ from run to run."""
+    path = setting(spark, SALT_SETTING, "") or work_path(spark, "secrets", "mask_salt")
+    if not setting(spark, SALT_SETTING, "") and not tables.complete(spark, path):
+        spark.range(1).select(F.lit(secrets.token_hex(32)).alias("value")).write.text(path)
+    return path
 
 
 def true_point(x: str = "geox", y: str = "geoy") -> tuple[F.Column, F.Column]:
@@ -148,6 +151,18 @@ def first_row_per_id(calls: DataFrame, latest: bool) -> DataFrame:
 
 # ---- publication ----------------------------------------------------------------------------------------
 
+def response_times(calls: DataFrame, layers: DataFrame | Layers) -> DataFrame:
+    """Calls, timed calls, and the median and ninth-decile response time by month, neighborhood and priority."""
+    one = calls.where("call_date is not null").dropDuplicates(
+        ["incident_id", "call_date", "priority", "total_response_time", "geox", "geoy"])
+    timed = stamp_calls(one, layers).withColumns({"month": F.substring("call_date", 1, 7), "minutes": F.regexp_replace(
+        "total_response_time", ",", "").try_cast("double")})
+    return timed.groupBy("month", "neighborhood", "priority").agg(
+        F.count("*").alias("calls"), F.count("total_response_time").alias("timed_calls"),
+        *[F.expr(f"percentile_disc({share}) within group (order by minutes)").alias(name)
+          for share, name in ((0.5, "median_minutes"), (0.9, "p90_minutes"))])
+
+
 def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Calls above the published high-water mark whose call date is before the day before ``as_of``."""
     cutoff = (as_of - dt.timedelta(days=1)).date()
@@ -180,27 +195,18 @@ def publish_new_calls(spark: SparkSession, calls: DataFrame, rules: DataFrame, r
     """Incremental publication: reads only ids above the master's high-water mark, appends their published
     rows (no raw coordinates or notes) to the master table, and replaces the public view over the master.
 
-    The mark is re-read from the master on every run, so a rerun after a stop appends nothing twice.
+    The master grows by complete batches and the mark is read from those alone, so a rerun after a stop at any point
+    appends every call once.
     """
-    master = _read_if_exists(spark, master_path)
-    mark = incremental.high_water_mark(master, "incident_id")
+    mark = incremental.high_water_mark(tables.read_batches(spark, master_path), "incident_id")
     rows = publication(new_calls(calls, mark, as_of), prepare_rules(rules), prepare_layers(regions, streets),
                        mask_salt(spark))
-    rows.write.mode("append").parquet(master_path)
-    published = spark.read.parquet(master_path)
+    tables.append_batch(spark, master_path, rows)
+    published = tables.read_batches(spark, master_path)
     published.createOrReplaceTempView(view)
     return published
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing master means nothing was published yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def call_address_cleanup(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +313,12 @@ def dispatch_call_publication(spark: SparkSession, root: str) -> DataFrame:
                              master)
 
 
+def response_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """How fast calls were answered, by month, neighborhood and priority."""
+    columns = ["incident_id", "call_date", "priority", "total_response_time", "geox", "geoy"]
+    return response_times(read_table(spark, root, "cad_calls", columns, heavy=True), read_table(spark, root, "map_regions"))
+
+
 def header_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Normalized safe names for a set of raw headers, with collisions of the strict form flagged."""
     from civicflow.functions.text import header_light, header_strict
@@ -338,16 +350,9 @@ def partner_calls(calls: DataFrame, regions: DataFrame, since: dt.date = PARTNER
 
 
 def export_partner_calls(spark: SparkSession, calls: DataFrame, regions: DataFrame, folder: str) -> DataFrame:
-    """Append the calls above the previous extract's high-water mark as a CSV with a header; the mark is kept
-    in a small Parquet table beside the CSV files."""
-    marks = f"{folder}/_marks"
-    previous = _read_if_exists(spark, marks)
-    mark = incremental.high_water_mark(previous, "incident_id")
-    rows = partner_calls(calls, regions, mark=mark).cache()
-    files.csv_export(rows, f"{folder}/csv", mode="append")
-    rows.agg(F.max("incident_id").alias("incident_id")).where(F.col("incident_id").isNotNull()) \
-        .write.mode("append").parquet(marks)
-    return rows
+    """Add the calls above the previous extract's high-water mark to the extract and its CSV files; returns them."""
+    mark = incremental.high_water_mark(tables.read_batches(spark, f"{folder}/master"), "incident_id")
+    return files.export_batches(spark, partner_calls(calls, regions, mark=mark), folder)
 
 
 def partner_call_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -83,24 +83,14 @@ def locate_on_ranges(df: DataFrame, streets: DataFrame, number: str = "house_num
     hits = keyed.withColumn("_row", F.monotonically_increasing_id()).join(ranges, cond, "left").drop("_rh")
     t = F.when(F.col("to_address") > F.col("from_address"),
                (F.col(number) - F.col("from_address")) / (F.col("to_address") - F.col("from_address"))).otherwise(0.0)
-    walk = ("aggregate(sequence(1, greatest(size(geom[0]) - 1, 1)), named_struct('w', 0D, 'x', cast(null as double), "
-            "'y', cast(null as double)), (acc, i) -> CASE WHEN acc.x IS NOT NULL THEN acc ELSE "
-            "CASE WHEN acc.w + hypot(geom[0][least(i, size(geom[0]) - 1)].x - geom[0][i - 1].x, "
-            "geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y) >= _s * _len OR i = size(geom[0]) - 1 "
-            "OR size(geom[0]) = 1 THEN named_struct('w', acc.w, "
-            "'x', geom[0][i - 1].x + (geom[0][least(i, size(geom[0]) - 1)].x - geom[0][i - 1].x) * "
-            "least(1D, greatest(0D, (_s * _len - acc.w) / nullif(hypot(geom[0][least(i, size(geom[0]) - 1)].x - "
-            "geom[0][i - 1].x, geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y), 0D))), "
-            "'y', geom[0][i - 1].y + (geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y) * "
-            "least(1D, greatest(0D, (_s * _len - acc.w) / nullif(hypot(geom[0][least(i, size(geom[0]) - 1)].x - "
-            "geom[0][i - 1].x, geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y), 0D)))) "
-            "ELSE named_struct('w', acc.w + hypot(geom[0][least(i, size(geom[0]) - 1)].x - geom[0][i - 1].x, "
-            "geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y), 'x', cast(null as double), "
-            "'y', cast(null as double)) END END)")
-    length = ("aggregate(sequence(1, greatest(size(geom[0]) - 1, 1)), 0D, (acc, i) -> acc + "
-              "hypot(geom[0][least(i, size(geom[0]) - 1)].x - geom[0][i - 1].x, "
-              "geom[0][least(i, size(geom[0]) - 1)].y - geom[0][i - 1].y))")
-    located = hits.withColumns({"_s": t, "_len": F.expr(length)}).withColumn("_pt", F.expr(walk))
+    step = "named_struct('a', p[i - 1], 'b', p[i], 'len', hypot(p[i].x - p[i - 1].x, p[i].y - p[i - 1].y))"
+    steps = f"flatten(transform(filter(geom, p -> size(p) > 1), p -> transform(sequence(1, size(p) - 1), i -> {step})))"
+    share = "if(s.len = 0, 0D, least(1D, acc.left / s.len))"
+    walk = ("aggregate(_steps, named_struct('left', _s * aggregate(_steps, 0D, (t, s) -> t + s.len), 'x', geom[0][0].x, 'y', geom[0][0].y), "
+            "(acc, s) -> if(acc.left < 0, acc, named_struct('left', if(acc.left > s.len, acc.left - s.len, -1D), "
+            f"'x', s.a.x + {share} * (s.b.x - s.a.x), 'y', s.a.y + {share} * (s.b.y - s.a.y))))")
+    located = (hits.withColumns({"_s": t, "_steps": F.expr(steps)})
+               .withColumn("_pt", F.when(F.col("gid").isNotNull(), F.expr(walk))))
     best = located.withColumn("_pick", F.struct(F.col("gid").isNull().alias("_miss"), "gid", "_pt"))
     cols = [c for c in df.columns]
     one = best.groupBy("_row", *cols).agg(F.min("_pick").alias("_p"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions import geo
-from civicflow.functions.text import clean_parcel_number, join_text, rstrip_ws, address_key
+from civicflow.functions.text import address_key, clean_parcel_number, join_text, rstrip_ws, standardize_org
 from civicflow.functions.values import iso_text_seconds
 from civicflow.operators import quality, relational, spatial
 from civicflow.session import dataset_tag, work_path
@@ -248,3 +248,26 @@ def parcel_tiles(spark: SparkSession, root: str) -> DataFrame:
     assigned = files.tile_assignment(shapes, "shape", *TILE_ZOOMS, keep=["parcel_no"])
     files.write_tiles(assigned, work_path(spark, "parcel_tiles", dataset_tag(root)))
     return files.tile_features(shapes, "shape", *TILE_ZOOMS)
+
+
+def portfolios(parcels: DataFrame, tickets: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per standardized owner name: different parcels, tickets on them that are not void with their fines, and open cases."""
+    owners = parcels.select(standardize_org("owner_name").alias("owner"), clean_parcel_number("parcel_no").alias("parcel")).where(
+        "owner != ''").distinct()
+    held = owners.where("parcel is not null")
+    fined = (tickets.where("is_void = 0").withColumn("parcel", clean_parcel_number("parcel_no")).groupBy("parcel")
+             .agg(F.count("*").alias("n"), F.sum(F.coalesce("fine_amount", F.lit(0))).alias("fines"), F.max("issued_at").alias("last")))
+    open_cases = actions.where("case_status = 'Open'").select(clean_parcel_number("parcel_dirty").alias("parcel"), "case_no").distinct()
+    cases = held.join(open_cases, "parcel").groupBy("owner").agg(F.countDistinct("case_no").alias("cases"))
+    totals = owners.join(fined, "parcel", "left").groupBy("owner").agg(
+        F.count("parcel").alias("parcel_count"), F.coalesce(F.sum("n"), F.lit(0)).alias("ticket_count"),
+        F.coalesce(F.sum("fines"), F.lit(0)).cast("decimal(28,2)").alias("fine_total"), F.max("last").alias("last_ticket_at"))
+    return totals.join(cases, "owner", "left").select(
+        "owner", "parcel_count", "ticket_count", "fine_total", "last_ticket_at", F.coalesce("cases", F.lit(0)).alias("open_case_count"))
+
+
+def owner_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """What each property owner holds and owes the city's attention for."""
+    return portfolios(read_table(spark, root, "parcels", ["owner_name", "parcel_no"]),
+                      read_table(spark, root, "tickets", ["parcel_no", "is_void", "fine_amount", "issued_at"]),
+                      read_table(spark, root, "case_actions", ["case_no", "case_status", "parcel_dirty"]))

@@ -3,8 +3,8 @@ sensitive request types redacted, flattened poll rows, and a GeoJSON map layer.
 
 Upserting polls in fetched-at order, each poll replacing the rows of the ids it holds, leaves for every id
 the rows of its latest poll; the master is therefore one aggregate per id over master and new polls
-(``max_by`` on (fetched_at, updated_at instant)), which partially aggregates before the shuffle. Applied
-polls are recorded in a log beside the master, so replaying a poll changes nothing.
+(``max_by`` on (fetched_at, updated_at instant)), which partially aggregates before the shuffle, and replaying
+a poll changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.functions import geo
 from civicflow.functions.values import elapsed_days, is_number, local_wall_clock
-from civicflow.operators import spatial
+from civicflow.operators import spatial, tables
+from civicflow.operators.graph import components
 from civicflow.session import work_path
 from civicflow.sinks import files
 from civicflow.sources.schema import flatten_nested
@@ -78,45 +79,37 @@ MASTER_ID_RANGE = 100_000
 
 def upsert_polls(spark: SparkSession, issues: DataFrame, regions: DataFrame, master: str,
                  id_range: int = MASTER_ID_RANGE) -> DataFrame:
-    """Apply every poll not yet in the log to the persistent master; returns the master.
+    """Merge polled rows into the persistent master; returns the master.
 
-    The master is partitioned by id range, and a batch rewrites only the ranges its ids fall in (dynamic
-    partition overwrite, committed when the whole job is), so the cost follows the batch, not the master. The merged rows are materialized before the write, since the write replaces
-    files they were read from. The log of applied polls is appended after the master, and merging the same
-    poll twice gives the same rows, so a replay after a stop changes nothing.
+    The master is kept by id range. A batch writes the ranges that its ids fall in to a new folder and then, in one
+    step, a new list of where each range is; so its cost follows the batch, and a stop leaves the old master whole.
+    Merging the same rows again changes nothing, so polls may be split over batches in any way and batches repeated.
     """
-    log_path = f"{master}/_applied_polls"
-    applied = _read_log(spark, log_path)
-    fresh = issues if applied is None else issues.join(applied, "fetched_at", "left_anti")
     bucket = F.floor(F.col("id") / F.lit(id_range)).cast("long")
-    new_rows = poll_rows(fresh).withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in new_rows.select("bucket").distinct().collect()]
-    current = _read_log(spark, f"{master}/table")
+    rows = poll_rows(issues).withColumn("bucket", bucket)
+    where = _range_folders(spark, master)
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
     if touched:
-        rows = new_rows
-        if current is not None:
-            prior = current.where(F.col("bucket").isin(touched)).select("bucket", "fetched_at", *MASTER_COLUMNS)
-            rows = prior.unionByName(new_rows)
-        merged = enrich(latest_per_issue(rows), regions).withColumn("bucket", bucket).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(f"{master}/table"))
-        fresh.select("fetched_at").distinct().write.mode("append").parquet(log_path)
-    return read_master(spark, master)
+        known = [where[b] for b in touched if b in where]
+        if known:
+            rows = rows.unionByName(spark.read.parquet(*known).withColumn("bucket", bucket).select(*rows.columns))
+        folder = f"{master}/ranges/{uuid.uuid4().hex}"
+        enrich(latest_per_issue(rows), regions).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(folder)
+        where |= {b: f"{folder}/bucket={b}" for b in touched}
+        tables.rotate_snapshot(spark, f"{master}/folders", spark.createDataFrame(sorted(where.items()), "bucket long, folder string"))
+    return read_master(spark, master) if where else master_rows(issues, regions)  # nothing has landed yet
 
 
-def read_master(spark: SparkSession, master: str) -> DataFrame:
-    """The current service-request master."""
-    return spark.read.parquet(f"{master}/table").select(*MASTER_COLUMNS, "days_to_close", "neighborhood",
-                                                        "council_district")
+def _range_folders(spark: SparkSession, master: str) -> dict[int, str]:
+    """Where the rows of each id range of the master are."""
+    current = tables.read_current(spark, f"{master}/folders")
+    return {r["bucket"]: r["folder"] for r in current.collect()} if current is not None else {}
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # no log yet: nothing applied
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def read_master(spark: SparkSession, master: str) -> DataFrame:
+    """The current service-request master."""
+    return spark.read.parquet(*_range_folders(spark, master).values()).select(
+        *MASTER_COLUMNS, "days_to_close", "neighborhood", "council_district")
 
 
 def public_view(master: DataFrame) -> DataFrame:
@@ -141,6 +134,16 @@ def map_features(public: DataFrame) -> DataFrame:
                           F.col("lng").alias("longitude"), F.col("lat").alias("latitude"), "created_at")
 
 
+def duplicate_groups(issues: DataFrame) -> DataFrame:
+    """``id, group_id, group_size``: issues joined by links to their canonical issues, over any number of steps. Ids that are
+    only named, never polled, connect others but belong to no group themselves."""
+    ids = issues.select("id").distinct()
+    links = issues.select("id", "canonical_issue_id").where("canonical_issue_id != id").distinct()
+    linked = ids.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = linked.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    return linked.join(groups, "component").select("id", "group_id", "group_size")
+
+
 # ---- queries over a folder of landed tables -------------------------------------------------------------
 
 def service_request_master(spark: SparkSession, root: str) -> DataFrame:
@@ -168,3 +171,8 @@ def issue_map_features(spark: SparkSession, root: str) -> DataFrame:
     files.geojson_export(features, "longitude", "latitude", features.columns,
                          work_path(spark, "issue_features", uuid.uuid4().hex))
     return features
+
+
+def duplicate_issue_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of service requests that report the same problem."""
+    return duplicate_groups(read_table(spark, root, "service_issues", ["id", "canonical_issue_id"]))

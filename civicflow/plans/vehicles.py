@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.operators import tables
 from civicflow.session import work_path
 from civicflow.sinks import files
 from civicflow.functions.values import ntz
@@ -27,20 +28,9 @@ def partner_positions(log: DataFrame, mark=None, agency: str = POLICE_AGENCY,
 
 
 def export_partner_positions(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
-    """Append positions above the master's largest log_id to the master, then write exactly those appended
-    rows, read back from the master, to the partner's CSV files; returns them."""
-    master = f"{folder}/master"
-    try:
-        current = spark.read.parquet(master)
-    except Exception as exc:  # no master yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    mark = incremental.high_water_mark(current, "log_id")
-    partner_positions(log, mark).write.mode("append").parquet(master)
-    appended = incremental.above_mark(spark.read.parquet(master), "log_id", mark)
-    files.csv_export(appended, f"{folder}/csv", mode="append")
-    return appended
+    """Add the positions above the extract's largest log_id to the extract and its CSV files; returns them."""
+    mark = incremental.high_water_mark(tables.read_batches(spark, f"{folder}/master"), "log_id")
+    return files.export_batches(spark, partner_positions(log, mark), folder)
 
 
 def partner_vehicle_extract(spark: SparkSession, root: str) -> DataFrame:

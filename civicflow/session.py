@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "civicflow", master: str | None = None, shuffle_partitions: int | None = None,
@@ -33,7 +33,8 @@ def build_session(app: str = "civicflow", master: str | None = None, shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; every persistent table and stream state lives under it."""
+    """The shared folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which is shared too; every
+    persistent table and stream state lives under it."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,10 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, so that later steps neither recompute it nor
+    depend on the executors that made it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for a named table or stream state."""
     return "/".join([checkpoint_root(spark), "civicflow", *parts])

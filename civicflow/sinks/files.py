@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions import geo
 from civicflow.operators import geometry_sql as G
+from civicflow.operators import tables
 
 
 def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -17,6 +18,20 @@ def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def export_batches(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``rows`` to the extract in ``folder`` and write them as CSV; returns them.
+
+    The rows are first kept as a numbered batch under ``master``, and the CSV files of a batch are made from it. If a run
+    stops in between, the next one writes the CSV files that are missing, so both hold every row once."""
+    master = f"{folder}/master"
+    batch = tables.append_batch(spark, master, rows)
+    written = {n for n, done in tables.generations(spark, f"{folder}/csv") if done}
+    for n, done in tables.generations(spark, master):
+        if done and n not in written:
+            csv_export(spark.read.parquet(tables.generation_path(master, n)), tables.generation_path(f"{folder}/csv", n))
+    return batch
+
+
 def point_features(df: DataFrame, lon: str, lat: str, properties: list[str]) -> DataFrame:
     """One GeoJSON point feature per row as text; null properties are written as JSON nulls."""
     feature = F.struct(

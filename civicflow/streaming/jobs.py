@@ -6,8 +6,8 @@ which suits an hourly schedule as well as a continuous one.
 
 * ``append_stream``: exactly-once append through the file sink's commit log (late rows included).
 * ``publish_calls_stream``: each new call published once; the master's ids make a replayed batch a no-op.
-* ``upsert_issues_stream``: each micro-batch upserted into the id buckets of the master it touches; the
-  poll log makes a replayed batch a no-op.
+* ``upsert_issues_stream``: each micro-batch merged into the id ranges of the master it touches; merging a
+  batch again changes nothing.
 * ``first_seen_stream``: an id is admitted only by the first batch that has it; the state is the target
   table itself, so it never expires and never lets an old key back in.
 """
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from civicflow.functions.text import rstrip_ws
 from civicflow.functions.values import nan_to_null
+from civicflow.operators import tables
 from civicflow.plans import dispatch, service_requests
 
 
@@ -53,15 +54,6 @@ def append_stream(spark: SparkSession, landing: str, schema: StructType, target:
     return spark.read.parquet(target)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # not written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def unseen(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``batch`` whose key the target lacks. Only target keys within the batch's key range can match,
     so the target is filtered to that range first (exact, and Parquet statistics then skip older files)."""
@@ -76,19 +68,22 @@ def unseen(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
 
 def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType, rules: DataFrame,
                          regions: DataFrame, streets: DataFrame, master: str, checkpoint: str,
-                         max_files: int = 1) -> DataFrame:
+                         max_files: int = 1, as_of: Callable[[], dt.datetime] = lambda: dispatch.AS_OF) -> DataFrame:
     """Publish calls as they land: per batch, the first-landed row of each id the master lacks is published
-    and appended. Returns the master."""
+    and appended. Calls that are too recent at the time ``as_of()`` of a batch are kept for a later one. Returns the
+    master."""
     salt = dispatch.mask_salt(spark)
-    cutoff = (dispatch.AS_OF - dt.timedelta(days=1)).date()
     prepared = dispatch.prepare_rules(rules)
     layers = dispatch.prepare_layers(regions, streets)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        calls = dispatch.first_row_per_id(
-            df.where(F.to_date("call_date") < F.lit(cutoff)), latest=False)
-        calls = unseen(calls, _read_or_none(spark, master), "incident_id")
-        dispatch.publication(calls, prepared, layers, salt).write.mode("append").parquet(master)
+        cutoff = F.lit((as_of() - dt.timedelta(days=1)).date())
+        waiting = tables.read_current(spark, f"{master}/withheld")
+        landed_calls = df if waiting is None else df.unionByName(waiting)
+        calls = dispatch.first_row_per_id(landed_calls.where(F.to_date("call_date") < cutoff), latest=False)
+        calls = unseen(calls, tables.read_batches(spark, f"{master}/published"), "incident_id")
+        tables.append_batch(spark, f"{master}/published", dispatch.publication(calls, prepared, layers, salt))
+        tables.rotate_snapshot(spark, f"{master}/withheld", landed_calls.where(F.to_date("call_date") >= cutoff).distinct())
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint))
@@ -114,9 +109,9 @@ def first_seen_stream(spark: SparkSession, landing: str, schema: StructType, tar
     def batch(df: DataFrame, batch_id: int) -> None:
         first = df.groupBy(key).agg(F.min_by(F.struct(ts, value), F.struct(ts, value)).alias("_f")).select(
             key, F.col(f"_f.{ts}").alias("first_seen_at"), F.col(f"_f.{value}").alias(f"first_{value}"))
-        first = unseen(first, _read_or_none(spark, target), key)
-        first.write.mode("append").parquet(target)
+        first = unseen(first, tables.read_batches(spark, target), key)
+        tables.append_batch(spark, target, first)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(target)
+    return tables.read_batches(spark, target)

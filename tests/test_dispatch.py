@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.operators.tables import read_batches
 from civicflow.operators import privacy
 from civicflow.plans import dispatch
 from geometry_brute import closest_on_line, contains
@@ -162,6 +163,6 @@ def test_publication_is_incremental_and_idempotent(spark, sf0001, tmp_path):
     first = dispatch.publish_new_calls(spark, *args, master).count()
     again = dispatch.publish_new_calls(spark, *args, master).count()
     assert first == again > 0
-    pub = spark.read.parquet(master)
+    pub = read_batches(spark, master)
     assert pub.select("incident_id").distinct().count() == pub.count()
     assert "geox" not in pub.columns and "notes" not in pub.columns
