@@ -216,8 +216,16 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id`` and ``text``) less all but one of each group of near-duplicates: the one with
-    the smallest id stays, and of rows that repeat this id, one. Rows without an id or without words stay."""
+    """The rows of ``docs`` (with ``doc_id`` and ``text``) less all but one document of each group of near-duplicates: the
+    one with the smallest id stays.
+
+    Rows that share an id are versions of one document. It goes if every version is a near-duplicate of a smaller id, and
+    of versions with equal texts one stays. Rows without an id stay, as do documents without words.
+    """
     groups = near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    dropped = groups.where("n_shingles > 0 and id > component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    special = pinned(groups.where("id is not null").groupBy(F.col("id").alias("doc_id"))
+                     .agg(F.min(F.col("id") > F.col("component")).alias("copy"), F.count("*").alias("versions"))
+                     .where("copy or versions > 1"))
+    several = special.where("not copy").select("doc_id")
+    return docs.join(special.select("doc_id"), "doc_id", "left_anti").unionByName(
+        docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

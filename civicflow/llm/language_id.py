@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.llm.sampling import drawn
 from civicflow.llm.words import chunks, mix
 
 TRAINING_ROWS = 3_000  # per language
@@ -89,14 +90,14 @@ class LanguageFilter:
 
 def fit_language_filter(samples: DataFrame, rows: int = TRAINING_ROWS, grams: int = GRAMS) -> LanguageFilter:
     """Learns every language of ``samples(id, text, lang)`` from about ``rows`` of its texts at most, chosen by a hash
-    of the id. Keeps its ``grams`` most frequent letter sequences, without those that another language uses more than
+    of id and text. Keeps its ``grams`` most frequent letter sequences, without those that another language uses more than
     ``RIVAL`` times as often. Null languages are ignored."""
     known = samples.where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter([], np.zeros((SLOTS, 0), np.uint8))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(1_000_000 * min(1, rows / n)))])
-    chosen = known.where(F.expr("pmod(xxhash64(id), 1000000)") < share[F.col("lang")]).select("lang", "text")
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, rows / n)])
+    chosen = known.where(drawn(share[F.col("lang")], "id", "text")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

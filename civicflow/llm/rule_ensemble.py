@@ -107,6 +107,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows that share an id stay if any of their texts is good; rows without an id are kept, as labels can't
     reach them."""
-    good = (score_quality(docs.select(F.col("doc_id").alias("id"), "text"), learnable(labels))
-            .where("score < 0.5").groupBy("id").count().select(F.col("id").alias("doc_id")))
-    return docs.join(good, "doc_id", "left_anti")
+    bad = (score_quality(docs.select(F.col("doc_id").alias("id"), "text"), learnable(labels))
+           .groupBy(F.col("id").alias("doc_id")).agg(F.max("score").alias("best")).where("best < 0.5").select("doc_id"))
+    return docs.join(bad, "doc_id", "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.llm.sampling import drawn
 from civicflow.session import pinned
 
 SHARDS = 40
@@ -32,9 +33,8 @@ def shard_by_size(rows: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     many = shards * ranges
-    drawn = F.expr(f"pmod(xxhash64(_row), 1000003) / 1000003D < size * {SAMPLE * many / max(total, 1)}D")
     steps = F.array(*[F.lit(i / many) for i in range(1, many)])
-    splitters = rows.where(drawn).agg(F.percentile_approx("key", steps, 10 * many)).first()[0] or [0.0]
+    splitters = rows.where(drawn(F.col("size") * (SAMPLE * many / max(total, 1)), "_row")).agg(F.percentile_approx("key", steps, 10 * many)).first()[0] or [0.0]
     ranged = Bucketizer(splits=[-float("inf"), *sorted(set(splitters)), float("inf")], inputCol="key",
                         outputCol="_range").transform(rows)
 

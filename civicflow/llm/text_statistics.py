@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.llm.sampling import drawn
 from civicflow.llm.words import chunks, windows, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -82,10 +83,11 @@ def with_features(stats: DataFrame) -> DataFrame:
 def labelled_sample(stats: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     """Features and label of about ``bound`` rows of ``labels(id, label)`` at most, chosen by a hash of the id.
 
-    Rows with a null id or label are left out; an id with several labels counts once, with the lowest.
+    Rows with a null id or label are left out; an id counts once, however many rows
+    and labels it has, with the lowest label.
     """
     known = labels.where("id is not null and label is not null").groupBy("id").agg(F.min("label").alias("label"))
-    share = min(1.0, bound / max(1, known.count()))
-    chosen = known.where(F.expr(f"pmod(xxhash64(id), 1000000) < {round(share * 1_000_000)}"))
+    chosen = known.where(drawn(bound / max(1, known.count()), "id"))
     return (with_features(stats).join(F.broadcast(chosen), "id")
-            .select("id", F.col("label").cast("double").alias("label"), *FEATURES))
+            .groupBy("id", F.col("label").cast("double").alias("label")).agg(F.min(F.struct(*FEATURES)).alias("one"))
+            .select("id", "label", "one.*"))
