@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import ColumnOrName, collapse_ws, strip_ws
@@ -25,7 +25,7 @@ INTERSECTION_SEPARATORS = r"/|&|@| AND | AT "
 
 REDACTED_LABEL = "Location Redacted"
 
-# Rule tables inlined into a plan as literal arrays must stay below this size.
+# Place rules up to this number are resolved at once; keyword rules go into expressions of this many.
 MAX_INLINE_RULES = 5000
 
 
@@ -64,17 +64,16 @@ def generalize_address(col: ColumnOrName) -> Column:
 
 
 def resolve_rule_chains(rules: DataFrame, order: str = "rule_order", match: str = "match_value",
-                        replacement: str = "street_address", max_steps: int = 256) -> DataFrame:
+                        replacement: str = "street_address") -> DataFrame:
     """For each distinct ``match`` value m: start at v = m and apply every rule once in ascending ``order``
     (v equal to the rule's match becomes its replacement). Returns ``match_value, resolved``.
 
     Rules with a null replacement do not apply. A configuration-sized rule table (at most
-    ``MAX_INLINE_RULES``, checked) is resolved in one pass on the driver; a larger one by repeated joins
-    of a per-value state against the rules, each step taking the next matching rule with a higher order.
+    ``MAX_INLINE_RULES``, checked) is resolved in one pass on the driver; a larger one by joins, with the same result.
     """
     r = rules.where(F.col(replacement).isNotNull()).select(
         F.col(order).cast("long").alias("_o"), F.col(match).alias("_m"), F.col(replacement).alias("_r")).distinct()
-    small = r.orderBy("_o").limit(MAX_INLINE_RULES + 1).collect()
+    small = r.orderBy("_o", "_m", "_r").limit(MAX_INLINE_RULES + 1).collect()
     if len(small) <= MAX_INLINE_RULES:
         ordered = [(row["_m"], row["_r"]) for row in small]
         resolved = []
@@ -86,25 +85,26 @@ def resolve_rule_chains(rules: DataFrame, order: str = "rule_order", match: str
             resolved.append((m, v))
         # Bounded by MAX_INLINE_RULES, so safe to broadcast.
         return F.broadcast(rules.sparkSession.createDataFrame(resolved, "match_value string, resolved string"))
-    return _resolve_by_joins(r, max_steps)
-
-
-def _resolve_by_joins(r: DataFrame, max_steps: int) -> DataFrame:
-    state = r.select(F.col("_m").alias("match_value")).distinct().select(
-        "match_value", F.col("match_value").alias("v"), F.lit(-(2**62)).cast("long").alias("o"))
-    for _ in range(max_steps):
-        nxt = (state.join(r, (F.col("v") == F.col("_m")) & (F.col("_o") > F.col("o")), "left")
-               .groupBy("match_value", "v", "o")
-               .agg(F.min(F.struct("_o", "_r")).alias("_next")))
-        nxt = nxt.checkpoint()
-        if nxt.where(F.col("_next._o").isNotNull()).isEmpty():
+    return _resolve_by_joins(r)
+
+
+def _resolve_by_joins(r: DataFrame) -> DataFrame:
+    """Every rule points at the first later rule that matches its replacement. Following two pointers at once doubles
+    the steps taken in each round, so chains of any length end after a few rounds."""
+    rules = r.select("_m", "_r", F.struct("_o", "_m", "_r").alias("at"))
+    asked = rules.select(F.col("_r").alias("v"), "at", F.lit(True).alias("asks"))
+    found = rules.select(F.col("_m").alias("v"), "at", F.lit(False).alias("asks"))
+    later = Window.partitionBy("v").orderBy("at", "asks").rowsBetween(1, Window.unboundedFollowing)
+    jumps = (asked.union(found).withColumn("to", F.first(F.when(~F.col("asks"), F.col("at")), ignorenulls=True).over(later))
+             .where("asks").select("at", "to").checkpoint())
+    while True:
+        onward = jumps.select(F.col("at").alias("to"), F.col("to").alias("further"))
+        jumps = jumps.join(onward, "to", "left").select("at", F.coalesce("further", "to").alias("to"), "further").checkpoint()
+        if jumps.where("further is not null").isEmpty():
             break
-        state = nxt.select("match_value",
-                           F.coalesce(F.col("_next._r"), F.col("v")).alias("v"),
-                           F.coalesce(F.col("_next._o"), F.col("o")).alias("o"))
-    else:
-        raise RuntimeError(f"rule chains still advancing after {max_steps} steps")
-    return state.select("match_value", F.col("v").alias("resolved"))
+        jumps = jumps.drop("further")
+    first = rules.groupBy(F.col("_m").alias("match_value")).agg(F.min("at").alias("at"))
+    return first.join(jumps, "at").select("match_value", F.coalesce("to._r", "at._r").alias("resolved"))
 
 
 def apply_place_rules(df: DataFrame, value: str, resolved: DataFrame, out: str, flag: str | None = None) -> DataFrame:
@@ -128,20 +128,21 @@ class KeywordRules:
 
 
 def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "match_value",
-                  replacement: str = "replacement") -> KeywordRules:
-    """Read a configuration-sized rule table (size checked) and settle each rule's final value.
+                  replacement: str = "replacement") -> list[KeywordRules]:
+    """Read a rule table, which people write, and settle each rule's final value. The rules come in parts of at most
+    ``MAX_INLINE_RULES``, to be applied one after the other.
 
     Once a rule fires the value is a literal, so what the later rules do to it is fixed; that is worked
     out once here, with Spark's own LIKE, on the tiny table of replacements.
     """
     rows = (rules.where(F.col(replacement).isNotNull()).select(order, keyword, replacement)
-            .distinct().orderBy(order).limit(MAX_INLINE_RULES + 1).collect())
-    if len(rows) > MAX_INLINE_RULES:
-        raise ValueError(f"more than {MAX_INLINE_RULES} keyword rules")
-    if not rows:
-        return KeywordRules([], [])
+            .distinct().orderBy(order).collect())
+    return [_settled(rules.sparkSession, rows[i:i + MAX_INLINE_RULES], keyword, replacement)
+            for i in range(0, len(rows), MAX_INLINE_RULES)]
+
+
+def _settled(spark: SparkSession, rows: list[Row], keyword: str, replacement: str) -> KeywordRules:
     patterns = [f"%{row[keyword]}%" for row in rows]
-    spark = rules.sparkSession
     arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.lit(row[replacement]).alias("r"))
                     for i, (p, row) in enumerate(zip(patterns, rows))])
     starts = spark.createDataFrame([(i, row[replacement]) for i, row in enumerate(rows)], "k int, v string")
@@ -151,21 +152,18 @@ def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "m
     return KeywordRules(patterns, [finals[i] for i in range(len(rows))])
 
 
-def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: KeywordRules) -> DataFrame:
+def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: list[KeywordRules]) -> DataFrame:
     """Apply ordered contains-rules: a value matching ``'%keyword%'`` (LIKE wildcards active, case-sensitive)
     becomes the rule's replacement and ``flag`` turns true; later rules see the new value. Nulls stay null.
 
-    Compiles to one ``CASE`` over literal patterns, so it stays inside generated code."""
-    if not rules.patterns:
-        return df
-    v = F.col(value)
-    out = None
-    hit = F.lit(False)
-    for p, final in zip(rules.patterns, rules.finals):
-        term = v.like(p)
-        out = F.when(term, F.lit(final)) if out is None else out.when(term, F.lit(final))
-        hit = hit | F.coalesce(term, F.lit(False))
-    return df.withColumns({value: out.otherwise(v), flag: hit | F.col(flag)})
+    Each part of the rules compiles to one ``CASE`` over literal patterns."""
+    for part in rules:
+        found = F
+        for pattern, final in zip(part.patterns, part.finals):
+            found = found.when(F.col(value).like(pattern), F.lit(final))
+        df = df.withColumn("_found", found).withColumns({
+            value: F.coalesce("_found", value), flag: F.col("_found").isNotNull() | F.col(flag)}).drop("_found")
+    return df
 
 
 # Masking: a point within MASK_LINE_FT of its street's line and MASK_SPREAD_FT of the closest point on it.
@@ -190,8 +188,8 @@ def mask_points(df: DataFrame, key: str, near: str, salt: str, out: str = "_mask
     and repartitioning. ``salt`` is the path of a text file, read while the job runs, so that neither plans nor logs show
     it; the salt must stay secret so that repeated releases cannot be averaged out. The
     region always holds the disc of radius ``line_ft`` around the closest point, so each draw succeeds with
-    probability at least (line_ft / 2 spread_ft)^2 * pi ~ 3%; exhausting all 1,024 draws has probability
-    below 1e-13 and fails the job rather than publishing a wrong point.
+    probability at least (line_ft / 2 spread_ft)^2 * pi ~ 3%. Should all draws fail (below 1e-13), the point is drawn
+    from that disc.
     """
     n, k = G._v("n"), G._v("k")
     c = f"`{near}`"
@@ -202,25 +200,28 @@ def mask_points(df: DataFrame, key: str, near: str, salt: str, out: str = "_mask
     h, q, b = G._v("h"), G._v("q"), G._v("b")
     df = df.withColumn("_salt", F.expr(f"(select first(value) from text.`{salt}`)"))
 
-    def draw(i: str) -> str:
+    def draw(i: str, x: str, y: str) -> str:
         digest = f"sha2(concat_ws(':', _salt, cast(`{key}` as string), cast({i} as string)), 256)"
         u1 = f"(cast(conv(substr({h}, 1, 13), 16, 10) as double) / 4503599627370496D)"
         u2 = f"(cast(conv(substr({h}, 14, 13), 16, 10) as double) / 4503599627370496D)"
-        return (f"element_at(transform(array({digest}), {h} -> named_struct("
-                f"'x', {b}.x0 + {u1} * ({b}.x1 - {b}.x0), 'y', {b}.y0 + {u2} * ({b}.y1 - {b}.y0))), 1)")
+        point = f"named_struct('x', {x}, 'y', {y})".replace("$1", u1).replace("$2", u2)
+        return f"element_at(transform(array({digest}), {h} -> {point}), 1)"
+
+    in_box = f"{b}.x0 + $1 * ({b}.x1 - {b}.x0)", f"{b}.y0 + $2 * ({b}.y1 - {b}.y0)"
+    reach = f"{line_ft - MASK_MARGIN_FT} * sqrt($1)"
+    in_disc = f"{c}.cx + {reach} * cos(2 * pi() * $2)", f"{c}.cy + {reach} * sin(2 * pi() * $2)"
 
     accept = (f"hypot({q}.x - {c}.cx, {q}.y - {c}.cy) <= {spread_ft - MASK_MARGIN_FT} AND "
               f"{G.line_closest_sql(f'{c}.geom', f'{q}.x', f'{q}.y')}.d <= {line_ft - MASK_MARGIN_FT}")
     a1, a2, r = G._v("a"), G._v("a"), G._v("r")
     null_pt = "cast(null as struct<x:double,y:double>)"
     inner = (f"aggregate(sequence(0, {MASK_DRAWS_PER_ROUND - 1}), {null_pt}, ({a2}, {k}) -> CASE WHEN {a2} IS NOT NULL "
-             f"THEN {a2} ELSE try_element_at(filter(array({draw(f'({r} * {MASK_DRAWS_PER_ROUND} + {k})')}), "
+             f"THEN {a2} ELSE try_element_at(filter(array({draw(f'({r} * {MASK_DRAWS_PER_ROUND} + {k})', *in_box)}), "
              f"{q} -> {accept}), 1) END)")
     outer = (f"aggregate(sequence(0, {MASK_ROUNDS - 1}), {null_pt}, ({a1}, {r}) -> CASE WHEN {a1} IS NOT NULL "
              f"THEN {a1} ELSE {inner} END)")
     sampled = f"element_at(transform(array({box}), {b} -> {outer}), 1)"
-    guarded = (f"CASE WHEN {c} IS NULL THEN {null_pt} ELSE coalesce({sampled}, "
-               f"raise_error('point masking exhausted its draws')) END")
+    guarded = f"CASE WHEN {c} IS NULL THEN {null_pt} ELSE coalesce({sampled}, {draw('-1', *in_disc)}) END"
     return df.withColumn(out, F.expr(guarded).cast("struct<x:double,y:double>")).drop("_salt")
 
 

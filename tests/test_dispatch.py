@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,38 @@ def test_chain_order_matters(spark):
     assert got == {"A": "C", "B": "C", "X": "Y", "Y": "Z"}
 
 
+def test_long_rule_tables(spark, monkeypatch):
+    """Chains of hundreds of steps and rules beyond one expression give what applying every rule in turn gives."""
+    pick = random.Random(4)
+    rules = [(i, f"p{i}", f"p{i + 1}") for i in range(600)]
+    rules += [(600 + i, f"q{pick.randrange(40)}", f"q{pick.randrange(40)}") for i in range(300)] + [(950, "same", "same")]
+    monkeypatch.setattr(privacy, "MAX_INLINE_RULES", 50)
+    table = spark.createDataFrame(rules, "rule_order int, match_value string, street_address string")
+    got = {r.match_value: r.resolved for r in privacy.resolve_rule_chains(table).collect()}
+    assert got == {m: apply_sequential(m, [(a, b) for _, a, b in rules]) for _, m, _ in rules}
+
+    words = [(i, f"w{i:03}", f"blk {(i * 7) % 150:03} w{i + 30:03}") for i in range(120)]
+    keywords = privacy.keyword_rules(spark.createDataFrame(words, "rule_order int, match_value string, replacement string"))
+    assert len(keywords) == 3
+    values = [f"x w{i:03} y" for i in range(0, 130, 9)] + ["plain", None]
+    rows = spark.createDataFrame([(v, v, False) for v in values], "was string, value string, hit boolean")
+    for r in privacy.apply_keyword_rules(rows, "value", "hit", keywords).collect():
+        value, hit = r.was, False
+        for _, word, replacement in words:
+            if value is not None and word in value:
+                value, hit = replacement, True
+        assert (r.value, r.hit) == (value, hit)
+
+
+def test_masks_without_an_accepted_draw(spark, sf0001, monkeypatch):
+    """With a single draw for each point most fail, and the points still lie near their streets."""
+    monkeypatch.setattr(privacy, "MASK_ROUNDS", 1)
+    monkeypatch.setattr(privacy, "MASK_DRAWS_PER_ROUND", 1)
+    lines = {s.gid: [[v.asDict() for v in p] for p in s.geom] for s in read_table(spark, sf0001, "street_segments").collect()}
+    masked = [m for m in dispatch.point_masking(spark, sf0001).collect() if m.gid is not None]
+    assert masked and all(closest_on_line(lines[m.gid], m.mx, m.my)[0] <= 30.0 for m in masked)
+
+
 def test_region_stamps_match_brute_force(spark, odd):
     regions = read_table(spark, odd, "map_regions").dropDuplicates(["layer", "region_id"]).collect()
     polys = [(g.layer, g.region_id, g.name, [[[v.asDict() for v in r] for r in p] for p in g.geom]) for g in regions]
