@@ -61,12 +61,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix_sources(rows: DataFrame) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``copies`` (how many times to take the row) to ``rows(source, size, turn)``.
+def mix_plan(rows: DataFrame) -> DataFrame:
+    """``(source, source_size, target, whole, cut)`` from ``rows(source, size, turn)``: each row of a source is to be taken
+    ``whole`` times, and once more if its ``turn`` is at most ``cut``.
 
-    ``rows`` is read once for each of the ``LEVELS`` histograms and should be slim and pinned. A source comes as near to
-    its target as whole documents allow; rows equal in id and text have the same turn and are taken together. Null is a
-    source like any other, sources without words take nothing, and an empty table gives an empty result.
+    ``rows`` is read once for each of the ``LEVELS`` histograms and should be slim and pinned.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = pinned(source_targets(sizes))
@@ -85,8 +84,18 @@ def mix_sources(rows: DataFrame) -> DataFrame:
         cuts = pinned(ends.select("source", "whole", F.col("end.left").alias("budget"), F.col("end.bucket").alias("cut"),
                                   F.col("end.held").alias("held")))
     ends = cuts.select("source", "whole", F.expr("if(2 * budget > held, cut, cut - 1)").alias("cut"))
-    plan = targets.join(ends, targets["source"].eqNullSafe(ends["source"])).drop(ends["source"])
-    return (_on_source(rows, plan, sources)
+    return pinned(targets.join(ends, targets["source"].eqNullSafe(ends["source"])).drop(ends["source"]))
+
+
+def mix_sources(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Adds ``source_size``, ``target`` and ``copies`` (how many times to take the row) to ``rows``, a table with ``source``
+    and ``turn``, by one comparison for each row.
+
+    A source comes as near to its target as whole documents allow; rows equal in id and text have the same turn and are
+    taken together. Null is a source like any other, sources without words take nothing, and an empty table gives an empty
+    result.
+    """
+    return (_on_source(rows, plan, plan.count())
             .withColumn("copies", (F.col("whole") + (F.col("turn") <= F.col("cut")).cast("int")).cast("int"))
             .drop("whole", "cut"))
 
@@ -95,13 +104,14 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     rows = pinned(docs.select("doc_id", "source", word_count("text").alias("size"), turn_hash("doc_id", "text").alias("turn")))
-    return mix_sources(rows).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mix_sources(rows, mix_plan(rows)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs`` (with ``doc_id``, ``text`` and ``source``) as often as it is taken."""
-    rows = pinned(docs.select("doc_id", "source", word_count("text").alias("size"), turn_hash("doc_id", "text").alias("turn")))
-    taken = mix_sources(rows).groupBy("doc_id", "turn").agg(F.first("copies").alias("copies"))
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_turn": turn_hash("doc_id", "text")})
-    repeated = keyed.join(taken.toDF("_of", "_at", "_copies"), F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_turn") == F.col("_at")))
-    return repeated.where("_copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*docs.columns)
+    """The mix itself: each row of ``docs`` (with ``doc_id``, ``text`` and ``source``) as often as it is taken. Texts are
+    filtered and repeated where they are read, not shuffled."""
+    turn = turn_hash("doc_id", "text").alias("turn")
+    plan = mix_plan(pinned(docs.select("source", word_count("text").alias("size"), turn)))
+    taken = mix_sources(docs.select("source", turn, F.struct(*docs.columns).alias("row")), plan).where("copies > 0")
+    return taken.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
