@@ -5,7 +5,8 @@ any two documents share. The product is computed in blocks, and only where it ca
 
 1. Documents with equal shingle sets are one row of the matrix.
 2. The matrix is cut into ranges of shingles. Each range finds the shingles that two or more rows hold; all
-   others can't add to any overlap and go no further.
+   others can't add to any overlap and go no further. Shingles that very many rows hold, as a sample shows, need no
+   such test; their holders are spread over all tasks.
 3. A row whose shared shingles are too few for its size is dropped: no partner could reach the threshold.
 4. With a row's shingles ordered from rare to common, two rows that reach the threshold meet within the first
    few of each. Rows that meet, directly or through others, form a block.
@@ -26,11 +27,15 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.operators.graph import components
 from civicflow.session import pinned
+from civicflow.llm.sampling import drawn
 from civicflow.llm.words import chunks, mix, shingle_sets
 
 RANGE_SHINGLES = 4_000_000
 BLOCK_ROWS = 2_000
+MOST_HELD = 65_535     # holders of a shingle are counted up to here
 BATCH_BYTES = 8 << 20
+SAMPLED_SETS = 5_000   # sets in which very common shingles are looked for
+COMMON_HOLDERS = 10    # of these sets, from which on a shingle counts as very common
 
 
 def _lowered(texts: pd.Series) -> list[bytes]:
@@ -63,14 +68,39 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(keys)) if len(keys) else starts
 
 
-def _by_range(docs: DataFrame, width: int, ranges: int) -> DataFrame:
+def common_shingles(docs: DataFrame, sets: DataFrame, width: int) -> np.ndarray:
+    """Sorted hashes of the shingles that many of a sample of ``sets(fingerprint, node)`` hold: at most a tenth of the
+    sample's shingles, whatever the size of the table. Which ones are found has no influence on what is linked."""
+    chosen = sets.where(drawn(SAMPLED_SETS / max(1, sets.count()), "fingerprint")).select(F.col("node").alias("id"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = _lowered(batch["text"])
+            for part in chunks(texts, BATCH_BYTES):
+                found, n = np.unique(shingle_sets(texts[part], width)[0], return_counts=True)
+                yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
+
+    held = docs.join(F.broadcast(chosen), "id").select("text").mapInPandas(run, "shingle long, n long")
+    common = held.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_HOLDERS).toPandas()
+    return np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _by_range(docs: DataFrame, width: int, ranges: int, common: np.ndarray) -> DataFrame:
     """The matrix cut into ranges of shingles: per batch and range, the fingerprints and sizes of the sets that reach into
-    it, how many shingles each has there, and those shingles (32 bits tell them apart within a range)."""
+    it, how many shingles each has there, and those shingles (32 bits tell them apart within a range).
+
+    As many parts again hold the ``common`` shingles, given by their place in that list and dealt by shingle and set."""
     def pieces(shingles, sizes, prints):
         owner = np.repeat(np.arange(len(sizes)), sizes)
         part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+        low = shingles.astype(np.uint32)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+            often = np.flatnonzero(common[at] == shingles)
+            low[often] = at[often]
+            part[often] = ranges + (mix(shingles[often] ^ prints[owner[often]].view(np.uint64)) % np.uint64(ranges)).astype(np.int32)
         order = np.argsort(part, kind="stable")
-        part, owner, low = part[order], owner[order], shingles[order].astype(np.uint32)
+        part, owner, low = part[order], owner[order], low[order]
         for a, b in zip(*_runs(part)):
             starts, ends = _runs(owner[a:b])
             sets = owner[a:b][starts]
@@ -94,13 +124,16 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
 
 
 def _shared_in_range(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """Of one range: the shingles that two or more sets hold, how many hold each, and the sets, dealt into buckets."""
+    """Of one range: the shingles that two or more sets hold, how many hold each, and the sets, dealt into buckets. Parts
+    from number ``buckets`` on hold common shingles, all of which stay."""
+    part = min(int(group["part"].iloc[0]), buckets)
+    common = part == buckets
     low, prints, sizes = _joined(group["shingles"], np.uint32), _joined(group["prints"], np.int64), _joined(group["sizes"], np.int32)
     owner = np.repeat(np.arange(len(prints), dtype=np.int32), _joined(group["counts"], np.int32))
     order = np.argsort(low)
     low, owner = low[order], owner[order]
     same = low[1:] == low[:-1]
-    twice = np.append(same, False) | np.insert(same, 0, False)
+    twice = np.append(same, False) | np.insert(same, 0, False) | common
     low, owner = low[twice], owner[twice]
     order = np.lexsort((prints[owner], low))
     low, owner = low[order], owner[order]
@@ -108,8 +141,8 @@ def _shared_in_range(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     new[1:] = (low[1:] != low[:-1]) | (prints[owner[1:]] != prints[owner[:-1]])
     low, owner = low[new], owner[new]
     starts, ends = _runs(low)
-    held = np.repeat(ends - starts, ends - starts)
-    low, owner, held = low[held > 1], owner[held > 1], np.minimum(held[held > 1], 65_535).astype(np.uint16)
+    held = np.full(len(low), MOST_HELD) if common else np.repeat(ends - starts, ends - starts)
+    low, owner, held = low[held > 1], owner[held > 1], np.minimum(held[held > 1], MOST_HELD).astype(np.uint16)
     bucket = (prints[owner].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((prints[owner], bucket))
     low, owner, held, bucket = low[order], owner[order], held[order], bucket[order]
@@ -117,7 +150,7 @@ def _shared_in_range(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     for a, b in zip(*_runs(bucket)):
         starts, ends = _runs(prints[owner[a:b]])
         sets = owner[a:b][starts]
-        rows.append((int(bucket[a]), int(group["part"].iloc[0]), prints[sets].tobytes(), sizes[sets].tobytes(),
+        rows.append((int(bucket[a]), part, prints[sets].tobytes(), sizes[sets].tobytes(),
                      (ends - starts).astype(np.int32).tobytes(), low[a:b].tobytes(), held[a:b].tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "part", "prints", "sizes", "counts", "shingles", "held"])
 
@@ -175,7 +208,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5) ->
         F.min("id").alias("node"), F.count("*").alias("copies"))
     total = prints.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = max(spark.sparkContext.defaultParallelism, -(-total // RANGE_SHINGLES))
-    shared = _by_range(docs, width, ranges).groupBy("part").applyInPandas(
+    common = common_shingles(docs, sets.where("node is not null"), width)
+    shared = _by_range(docs, width, ranges, common).groupBy("part").applyInPandas(
         lambda group: _shared_in_range(group, ranges),
         "bucket int, part int, prints binary, sizes binary, counts binary, shingles binary, held binary")
     possible = shared.groupBy("bucket").applyInPandas(
