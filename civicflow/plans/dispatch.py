@@ -12,7 +12,7 @@ import secrets
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
@@ -163,12 +163,17 @@ def response_times(calls: DataFrame, layers: DataFrame | Layers) -> DataFrame:
           for share, name in ((0.5, "median_minutes"), (0.9, "p90_minutes"))])
 
 
-def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Calls above the published high-water mark whose call date is before the day before ``as_of``."""
+def too_recent(as_of: dt.datetime) -> Column:
+    """True for calls dated within a day of ``as_of`` or later, which are not published yet; undated calls are not held back."""
     cutoff = (as_of - dt.timedelta(days=1)).date()
-    fresh = incremental.above_mark(calls, "incident_id", mark)
-    fresh = fresh.where(F.to_date("call_date") < F.lit(cutoff))
-    return first_row_per_id(fresh, latest=True)
+    return F.coalesce(F.to_date("call_date") >= F.lit(cutoff), F.lit(False))
+
+
+def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Calls above the published high-water mark, one row for each id, without those too recent at ``as_of`` and without the
+    long notes, which are never published."""
+    fresh = incremental.above_mark(calls.drop("notes"), "incident_id", mark)
+    return first_row_per_id(fresh.where(~too_recent(as_of)), latest=True)
 
 
 def publication(calls: DataFrame, rules: AddressRules, layers: Layers, salt: str) -> DataFrame:

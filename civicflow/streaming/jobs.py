@@ -77,17 +77,18 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
     layers = dispatch.prepare_layers(regions, streets)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        cutoff = F.lit((as_of() - dt.timedelta(days=1)).date())
+        recent = dispatch.too_recent(as_of())
         waiting = tables.read_current(spark, f"{master}/withheld")
-        landed_calls = df if waiting is None else df.unionByName(waiting)
-        calls = dispatch.first_row_per_id(landed_calls.where(F.to_date("call_date") < cutoff), latest=False)
+        landed_calls = df.drop("notes")
+        landed_calls = landed_calls if waiting is None else landed_calls.unionByName(waiting)
+        calls = dispatch.first_row_per_id(landed_calls.where(~recent), latest=False)
         calls = unseen(calls, tables.read_batches(spark, f"{master}/published"), "incident_id")
         tables.append_batch(spark, f"{master}/published", dispatch.publication(calls, prepared, layers, salt))
-        tables.rotate_snapshot(spark, f"{master}/withheld", landed_calls.where(F.to_date("call_date") >= cutoff).distinct())
+        tables.rotate_snapshot(spark, f"{master}/withheld", landed_calls.where(recent).distinct())
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(master)
+    return tables.read_batches(spark, f"{master}/published")
 
 
 def upsert_issues_stream(spark: SparkSession, landing: str, schema: StructType, regions: DataFrame, master: str,

@@ -199,3 +199,12 @@ def test_publication_is_incremental_and_idempotent(spark, sf0001, tmp_path):
     pub = read_batches(spark, master)
     assert pub.select("incident_id").distinct().count() == pub.count()
     assert "geox" not in pub.columns and "notes" not in pub.columns
+
+
+def test_undated_calls_are_published_and_recent_ones_wait(spark):
+    rows = [(1, None, "a", 1), (2, "2026-06-29", "b", 1), (3, "2026-06-30", "c", 1), (2, "2026-06-29", "later", 2)]
+    calls = spark.createDataFrame(rows, "incident_id long, call_date string, notes string, extracted_at int")
+    got = dispatch.new_calls(calls, None)
+    assert "notes" not in got.columns
+    assert sorted((r["incident_id"], r["extracted_at"]) for r in got.collect()) == [(1, 1), (2, 2)]
+    assert [r["incident_id"] for r in dispatch.new_calls(calls, 1).collect()] == [2]

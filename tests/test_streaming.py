@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicflow.catalog import read_table
 from civicflow.plans import reference_sql
 from compare import assert_same
-from civicflow.plans import service_requests
+from civicflow.plans import dispatch, service_requests
 from civicflow.streaming import jobs
 
 
@@ -85,3 +85,14 @@ def test_streams_match_sql(spark, sf001, tmp_path):
     _land(issues, "fetched_at", str(tmp_path / "i"), 3)
     seen = jobs.first_seen_stream(spark, str(tmp_path / "i"), issues.schema, str(tmp_path / "it"), str(tmp_path / "ic"))
     assert_same(seen, sf001, reference_sql("issue_first_seen_stream"))
+
+
+def test_call_stream_publishes_every_call_once(spark, sf0001, tmp_path):
+    calls, *layers = [read_table(spark, sf0001, t) for t in ("cad_calls", "address_rules", "map_regions", "street_segments")]
+    landing, target, progress = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    _land(calls, "extracted_at", landing, 2)
+    out = jobs.publish_calls_stream(spark, landing, calls.schema, *layers, target, progress)
+    wanted = dispatch.new_calls(calls, None).select("incident_id")
+    assert _rows(out.select("incident_id")) == _rows(wanted)
+    earliest = dispatch.first_row_per_id(calls.where(~dispatch.too_recent(dispatch.AS_OF)), latest=False)
+    assert _rows(out.select("incident_id", "category")) == _rows(earliest.select("incident_id", "category"))
