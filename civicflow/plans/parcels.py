@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from civicflow.functions import geo
 from civicflow.functions.text import address_key, clean_parcel_number, join_text, rstrip_ws, standardize_org
 from civicflow.functions.values import iso_text_seconds
 from civicflow.operators import quality, relational, spatial
-from civicflow.session import dataset_tag, work_path
+from civicflow.session import work_path
 from civicflow.sinks import files
 
 REGION_CELL_FT = 2000.0
@@ -206,7 +208,7 @@ def parcel_mart(spark: SparkSession, root: str) -> DataFrame:
     """Builds and writes the whole mart under the shared working folder; returns the parcel table written."""
     tables = mart(read_table(spark, root, "parcels"), read_table(spark, root, "tickets"),
                   read_table(spark, root, "case_actions"))
-    target = work_path(spark, "parcel_mart", dataset_tag(root))
+    target = work_path(spark, "parcel_mart", uuid.uuid4().hex)
     write_mart(tables, target)
     return spark.read.parquet(f"{target}/parcels")
 
@@ -246,8 +248,7 @@ def parcel_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Tile assignment of parcel shapes at zooms 13 to 19, written grouped by tile; returns features per tile."""
     shapes = read_table(spark, root, "parcels", ["parcel_no", "shape"], heavy=True)
     assigned = files.tile_assignment(shapes, "shape", *TILE_ZOOMS, keep=["parcel_no"])
-    files.write_tiles(assigned, work_path(spark, "parcel_tiles", dataset_tag(root)))
-    return files.tile_features(shapes, "shape", *TILE_ZOOMS)
+    return files.tile_features(files.write_tiles(assigned, work_path(spark, "parcel_tiles", uuid.uuid4().hex)))
 
 
 def portfolios(parcels: DataFrame, tickets: DataFrame, actions: DataFrame) -> DataFrame:

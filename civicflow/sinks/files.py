@@ -62,16 +62,15 @@ def tile_assignment(df: DataFrame, geom: str, min_zoom: int, max_zoom: int, keep
     """Assign each polygon (state-plane feet) to every web-Mercator tile ``(z, x, y)`` its bounding box
     overlaps at each zoom: one row per (tile, feature) with the ``keep`` columns.
 
-    The vertex bounding box is converted to WGS84 by its south-west and north-east corners; tile ranges
-    are exploded per zoom with ``sequence``, so the work is proportional to the tiles touched.
+    The box is that of all vertices converted to WGS84; tile ranges are exploded per zoom with ``sequence``, so the
+    work is proportional to the tiles touched.
     """
     keep = keep or []
-    box = df.where(F.col(geom).isNotNull()).select(
-        *keep, F.expr(G.bbox_sql(G.polygon_vertices_sql(f"`{geom}`"))).alias("b"))
-    sw = geo.wgs84_sql("b.minx", "b.miny")
-    ne = geo.wgs84_sql("b.maxx", "b.maxy")
-    box = box.select(*keep, F.expr(sw[0]).alias("west"), F.expr(sw[1]).alias("south"),
-                     F.expr(ne[0]).alias("east"), F.expr(ne[1]).alias("north"))
+    vertices = df.where(F.col(geom).isNotNull()).select(
+        *keep, F.expr(G.polygon_vertices_sql(geo.polygon_to_wgs84_sql(f"`{geom}`"))).alias("_vertices"))
+    box = vertices.select(*keep, F.expr(G.bbox_sql("_vertices")).alias("b")).select(
+        *keep, F.col("b.minx").alias("west"), F.col("b.miny").alias("south"),
+        F.col("b.maxx").alias("east"), F.col("b.maxy").alias("north"))
     per_zoom = []
     for z in range(min_zoom, max_zoom + 1):
         per_zoom.append(F.struct(F.lit(z).alias("z"),
@@ -82,16 +81,19 @@ def tile_assignment(df: DataFrame, geom: str, min_zoom: int, max_zoom: int, keep
         "z", "x", F.explode(F.sequence("y0", "y1")).alias("y"), *keep)
 
 
-def tile_features(df: DataFrame, geom: str, min_zoom: int, max_zoom: int) -> DataFrame:
-    """Features per web-Mercator tile (partial counts are combined before the shuffle)."""
-    tiles = tile_assignment(df, geom, min_zoom, max_zoom)
-    return tiles.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("features"))
+def write_tiles(assigned: DataFrame, path: str) -> DataFrame:
+    """Write tile assignments grouped by tile, one folder per zoom, and return them as read back.
+
+    Rows are ordered by tile and then by the other columns, so a tile with very many features is spread over several
+    tasks and files that follow each other."""
+    order = ["z", "x", "y", *[c for c in assigned.columns if c not in ("z", "x", "y")]]
+    assigned.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("z").parquet(path)
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def write_tiles(assigned: DataFrame, path: str) -> None:
-    """Write tile assignments grouped by tile: one folder per zoom, rows of a tile stored together."""
-    (assigned.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y")
-     .write.mode("overwrite").partitionBy("z").parquet(path))
+def tile_features(assigned: DataFrame) -> DataFrame:
+    """Features per web-Mercator tile (partial counts are combined before the shuffle)."""
+    return assigned.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("features"))
 
 
 def polygon_features(df: DataFrame, geom: str, properties: list[str]) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.functions.text import clean_parcel_number
 from civicflow.plans import cases, parcels, reference_sql
 from compare import assert_same
 from geometry_brute import centroid, contains
@@ -91,3 +93,24 @@ def test_mart_counts(spark, sf001):
     pr = read_table(spark, sf001, "parcels")
     assert out.count() == pr.where("parcel_no is not null").select("parcel_no").distinct().count() + \
         pr.where("parcel_no is null").count()
+    for table, number, count in (("tickets", "parcel_no", "ticket_count"), ("case_actions", "parcel_dirty", "action_count")):
+        held = Counter(r[0] for r in read_table(spark, sf001, table).select(clean_parcel_number(number)).collect())
+        assert all(r[count] == (held[r["parcel_no"]] if r["parcel_no"] else 0) for r in out.collect())
+
+
+def test_geocoded_addresses_match_brute_force(spark, odd):
+    def key(text):
+        return " ".join(text.upper().split())
+    roll, keys = defaultdict(list), defaultdict(set)
+    for p in read_table(spark, odd, "parcels").where("shape is not null and address is not null").collect():
+        roll[key(p["address"])].append((p["parcel_no"], centroid(p["shape"])))
+    for t in read_table(spark, odd, "tickets").collect():
+        known = t["street_number"] is not None and t["street_name"] is not None
+        keys[t["ticket_id"]].add(key(f"{t['street_number']} {t['street_name']}") if known else None)
+    got = parcels.address_geocode(spark, odd).collect()
+    assert any(r["parcel_no"] for r in got)
+    for r in got:
+        assert r["address_key"] in keys[r["ticket_id"]]
+        answers = roll.get(r["address_key"], [(None, None)])
+        point = None if r["x"] is None else pytest.approx((r["x"], r["y"]), abs=1e-3)
+        assert any(number == r["parcel_no"] and at == point for number, at in answers)

@@ -70,8 +70,8 @@ def test_tiles_match_brute_force(spark, odd):
     expected = Counter()
     for p in read_table(spark, odd, "parcels").where("shape is not null").collect():
         vs = [v for part in p.shape for ring in part for v in ring]
-        w, s = to_lonlat(min(v.x for v in vs), min(v.y for v in vs))
-        e, n = to_lonlat(max(v.x for v in vs), max(v.y for v in vs))
+        lons, lats = zip(*[to_lonlat(v.x, v.y) for v in vs])
+        w, s, e, n = min(lons), min(lats), max(lons), max(lats)
         for z in range(13, 20):
             x0, y0 = _tile(w, n, z)
             x1, y1 = _tile(e, s, z)
