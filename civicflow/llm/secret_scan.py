@@ -2,7 +2,7 @@
 
 A string that people wrote repeats few letters often; a generated key uses its alphabet evenly. So every long string
 of one character class is passed by a window whose Shannon entropy is kept up to date from character counts as it
-moves, and the parts where it exceeds the bound of the class are reported, unless an allow-list explains them.
+moves, and the whole string is reported if it exceeds the bound of the class anywhere, unless an allow-list explains it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ BASE_KINDS = ["assign", "access", "hex"]
 KINDS = [*BASE_KINDS, "entropy"]
 
 WINDOW = 24
-#: Candidate strings of each character class, and the bits a character above which a window looks random.
+#: Candidate strings of each character class, and the bits a character above which a window looks random. Random strings
+#: of one letter case (base32 too) reach no more than joined words do, so they need digits between their letters.
 CLASSES = [(re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
+           (re.compile(r"(?<![A-Za-z0-9])(?=[0-9]*[A-Za-z]+[0-9]+[A-Za-z])(?:[a-z0-9]{%d,}|[A-Z0-9]{%d,})(?![A-Za-z0-9])"
+                       % (WINDOW, WINDOW)), 3.3),
            (re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 4.0)]
 #: Strings that look random and are harmless: alphabets, numbers in order, and placeholders.
 ALLOWED = re.compile(r"abcdefgh|0123456789|123456789|example|placeholder|x{6}|your[_-]", re.IGNORECASE)
@@ -62,8 +65,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    entropy = {(m.start() + a, m.start() + b) for pattern, bound in CLASSES for m in pattern.finditer(text)
-               if not ALLOWED.search(m[0]) for a, b in random_parts(m[0], WINDOW, bound)}
+    entropy = {m.span() for pattern, bound in CLASSES for m in pattern.finditer(text)
+               if not ALLOWED.search(m[0]) and random_parts(m[0], WINDOW, bound)}
     found += [("entropy", a, b) for a, b in entropy]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
