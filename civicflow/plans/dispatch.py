@@ -176,6 +176,19 @@ def new_calls(calls: DataFrame, mark, as_of: dt.datetime = AS_OF) -> DataFrame:
     return first_row_per_id(fresh.where(~too_recent(as_of)), latest=True)
 
 
+def keep_withheld(spark: SparkSession, path: str, fresh: DataFrame, published: DataFrame | None,
+                  as_of: dt.datetime) -> DataFrame:
+    """Adds the calls of ``fresh`` that are too recent at ``as_of`` to the table of withheld calls and returns that table.
+    Calls leave it once they are in ``published``, not when they are offered, so a stop in between loses none."""
+    held, waiting = fresh.where(too_recent(as_of)), tables.read_current(spark, path)
+    if waiting is not None:
+        held = tables.append_rows(held, waiting)
+    if published is not None:
+        known = published.select(F.col("incident_id").alias("_known"))
+        held = held.join(known, F.col("incident_id").eqNullSafe(F.col("_known")), "left_anti")
+    return tables.rotate_snapshot(spark, path, held.distinct())
+
+
 def publication(calls: DataFrame, rules: AddressRules, layers: Layers, salt: str) -> DataFrame:
     """The open-data rows of the given (already deduplicated) calls."""
     df = publish_address(calls, "incident_address", rules)
@@ -198,14 +211,17 @@ def publish_new_calls(spark: SparkSession, calls: DataFrame, rules: DataFrame, r
                       streets: DataFrame, master_path: str, view: str = "dispatch_calls_public",
                       as_of: dt.datetime = AS_OF) -> DataFrame:
     """Incremental publication: reads only ids above the master's high-water mark, appends their published
-    rows (no raw coordinates or notes) to the master table, and replaces the public view over the master.
+    rows (no raw coordinates or notes) to the master table, and replaces the public view over the master. Calls that
+    are too recent wait in a table beside the master and are offered again at every run, as the mark may pass them.
 
     The master grows by complete batches and the mark is read from those alone, so a rerun after a stop at any point
     appends every call once.
     """
-    mark = incremental.high_water_mark(tables.read_batches(spark, master_path), "incident_id")
-    rows = publication(new_calls(calls, mark, as_of), prepare_rules(rules), prepare_layers(regions, streets),
-                       mask_salt(spark))
+    master = tables.read_batches(spark, master_path)
+    fresh = incremental.above_mark(calls.drop("notes"), "incident_id", incremental.high_water_mark(master, "incident_id"))
+    withheld = keep_withheld(spark, f"{master_path}_withheld", fresh, master, as_of)
+    rows = publication(new_calls(tables.append_rows(fresh, withheld), None, as_of), prepare_rules(rules),
+                       prepare_layers(regions, streets), mask_salt(spark))
     tables.append_batch(spark, master_path, rows)
     published = tables.read_batches(spark, master_path)
     published.createOrReplaceTempView(view)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -208,3 +209,17 @@ def test_undated_calls_are_published_and_recent_ones_wait(spark):
     assert "notes" not in got.columns
     assert sorted((r["incident_id"], r["extracted_at"]) for r in got.collect()) == [(1, 1), (2, 2)]
     assert [r["incident_id"] for r in dispatch.new_calls(calls, 1).collect()] == [2]
+
+
+def test_withheld_calls_below_the_mark_are_published_later(spark, sf0001, tmp_path):
+    calls = read_table(spark, sf0001, "cad_calls").where("incident_id is not null").dropDuplicates(["incident_id"])
+    low, mid, high = [r["incident_id"] for r in calls.select("incident_id").orderBy("incident_id").limit(3).collect()]
+    calls = calls.where(F.col("incident_id").isin(low, mid, high)).withColumn(
+        "call_date", F.when(F.col("incident_id") == low, "2026-06-30").when(F.col("incident_id") == mid, "2026-07-02"))
+    layers = [read_table(spark, sf0001, t) for t in ("address_rules", "map_regions", "street_segments")]
+
+    def published(day: int) -> list[int]:
+        out = dispatch.publish_new_calls(spark, calls, *layers, str(tmp_path / "master"), as_of=dt.datetime(2026, 7, day))
+        return sorted(r["incident_id"] for r in out.select("incident_id").collect())
+
+    assert [published(day) for day in (1, 2, 2, 4, 5)] == [[high], [low, high], [low, high], [low, mid, high], [low, mid, high]]
