@@ -2,7 +2,8 @@
 
 A string that people wrote repeats few letters often; a generated key uses its alphabet evenly. So every long string
 of one character class is passed by a window whose Shannon entropy is kept up to date from character counts as it
-moves, and the whole string is reported if it exceeds the bound of the class anywhere, unless an allow-list explains it.
+moves, and the whole string is reported if it exceeds the bound of the class in any window that an allow-list does not
+explain.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,10 @@ CLASSES = [(re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
            (re.compile(r"(?<![A-Za-z0-9])(?=[0-9]*[A-Za-z]+[0-9]+[A-Za-z])(?:[a-z0-9]{%d,}|[A-Z0-9]{%d,})(?![A-Za-z0-9])"
                        % (WINDOW, WINDOW)), 3.3),
            (re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 4.0)]
-#: Strings that look random and are harmless: alphabets, numbers in order, and placeholders.
-ALLOWED = re.compile(r"abcdefgh|0123456789|123456789|example|placeholder|x{6}|your[_-]", re.IGNORECASE)
+#: What makes a window harmless though it looks random: eight letters in order, numbers in order, and placeholders. Found
+#: at every position, matches that overlap included.
+ALLOWED = re.compile(r"(?=(%s|123456789|example|placeholder|x{6}|your[_-]))"
+                     % "|".join(ascii_lowercase[i:i + 8] for i in range(19)), re.IGNORECASE)
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -59,6 +63,13 @@ def random_parts(text: str, window: int, bound: float) -> list[tuple[int, int]]:
     return parts
 
 
+def looks_random(text: str, bound: float) -> bool:
+    """Whether any window of ``text`` that holds no allowed string exceeds ``bound`` bits a character."""
+    allowed = [m.span(1) for m in ALLOWED.finditer(text)]
+    between = zip([0] + [start + 1 for start, _ in allowed], [end - 1 for _, end in allowed] + [len(text)])
+    return any(b - a >= WINDOW and random_parts(text[a:b], WINDOW, bound) for a, b in between)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans ``(kind, start, end)`` of ``text`` by start, then kind as listed in ``KINDS``; positions count
     characters."""
@@ -66,7 +77,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     entropy = {m.span() for pattern, bound in CLASSES for m in pattern.finditer(text)
-               if not ALLOWED.search(m[0]) and random_parts(m[0], WINDOW, bound)}
+               if looks_random(m[0], bound)}
     found += [("entropy", a, b) for a, b in entropy]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
