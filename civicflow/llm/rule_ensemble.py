@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.session import pinned
-from civicflow.llm.text_statistics import FEATURES, labelled_sample, text_statistics, with_features
+from civicflow.llm.text_statistics import (COUNTS, FEATURES, count_texts, labelled_sample, sampled_labels, text_statistics,
+                                           with_features, with_label)
 
 TRAINING_ROWS = 10_000
 
@@ -105,8 +106,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` (with ``doc_id`` and ``text``) whose score is at least 0.5, otherwise unchanged.
 
-    Rows that share an id stay if any of their texts is good; rows without an id are kept, as labels can't
-    reach them."""
-    bad = (score_quality(docs.select(F.col("doc_id").alias("id"), "text"), learnable(labels))
-           .groupBy(F.col("id").alias("doc_id")).agg(F.max("score").alias("best")).where("best < 0.5").select("doc_id"))
-    return docs.join(bad, "doc_id", "left_anti")
+    Every row is judged by its own text, whether or not it has an id or shares it with others."""
+    chosen = sampled_labels(learnable(labels), TRAINING_ROWS)
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id", "left_semi")
+    model = fit_rule_ensemble(with_label(text_statistics(texts), chosen), list(FEATURES))
+    counted = F.pandas_udf(count_texts, ", ".join(f"{c} long" for c in COUNTS))
+    row = docs.select(F.struct("*").alias("row"), counted("text").alias("counts"))
+    return with_features(row.select("row", "counts.*")).where(model.score() >= 0.5).select("row.*")

@@ -52,6 +52,19 @@ def _line_counts(text: str) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def count_texts(texts: pd.Series) -> pd.DataFrame:
+    """``COUNTS`` of every text, as ``text_statistics`` describes them."""
+    capital = {ord(c): None for c in map(chr, range(0x250)) if c.isupper()}
+    texts = [t if isinstance(t, str) else "" for t in texts]
+    words, repeated = _repeated_words([t.encode() for t in texts])
+    lines = [_line_counts(t) for t in texts]
+    return pd.DataFrame({
+        "n_words": words, "word_chars": [len(t) - sum(map(t.count, WHITE_SPACE)) for t in texts],
+        "n_symbols": [sum(map(t.count, SYMBOLS)) for t in texts],
+        "n_lines": [n for n, _ in lines], "n_dup_lines": [n for _, n in lines], "n_repeat_words": repeated,
+        "n_capitals": [len(t) - len(t.translate(capital)) for t in texts]})
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``(id, *COUNTS)`` of every row of ``docs(id, text)``; all counts of a null text are 0.
 
@@ -61,17 +74,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     windows that occur twice or more in the text, first occurrences included.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        capital = {ord(c): None for c in map(chr, range(0x250)) if c.isupper()}
         for batch in batches:
-            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            words, repeated = _repeated_words([t.encode() for t in texts])
-            lines = [_line_counts(t) for t in texts]
-            yield pd.DataFrame({
-                "id": batch["id"], "n_words": words,
-                "word_chars": [len(t) - sum(map(t.count, WHITE_SPACE)) for t in texts],
-                "n_symbols": [sum(map(t.count, SYMBOLS)) for t in texts],
-                "n_lines": [n for n, _ in lines], "n_dup_lines": [n for _, n in lines], "n_repeat_words": repeated,
-                "n_capitals": [len(t) - len(t.translate(capital)) for t in texts]})
+            yield pd.concat([batch["id"], count_texts(batch["text"])], axis=1)
     return docs.mapInPandas(run, "id long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
@@ -80,14 +84,22 @@ def with_features(stats: DataFrame) -> DataFrame:
     return stats.withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})
 
 
-def labelled_sample(stats: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
-    """Features and label of about ``bound`` rows of ``labels(id, label)`` at most, chosen by a hash of the id.
+def sampled_labels(labels: DataFrame, bound: int) -> DataFrame:
+    """About ``bound`` rows of ``labels(id, label)`` at most, chosen by a hash of the id.
 
-    Rows with a null id or label are left out; an id counts once, however many rows
-    and labels it has, with the lowest label.
+    Rows with a null id or label are left out; an id counts once, with the lowest of its labels.
     """
     known = labels.where("id is not null and label is not null").groupBy("id").agg(F.min("label").alias("label"))
-    chosen = known.where(drawn(bound / max(1, known.count()), "id"))
+    return known.where(drawn(bound / max(1, known.count()), "id"))
+
+
+def labelled_sample(stats: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
+    """Features and label of the ids that ``sampled_labels`` chooses, one row for an id however many it has."""
+    return with_label(stats, sampled_labels(labels, bound))
+
+
+def with_label(stats: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Features and label of the ids of ``chosen(id, label)``, one row for an id however many it has."""
     return (with_features(stats).join(F.broadcast(chosen), "id")
             .groupBy("id", F.col("label").cast("double").alias("label")).agg(F.min(F.struct(*FEATURES)).alias("one"))
             .select("id", "label", "one.*"))
