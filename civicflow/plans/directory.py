@@ -4,18 +4,21 @@ consolidation of many hand-kept survey sheets into one geocoded table without ju
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions import geo
-from civicflow.functions.text import address_key, collapse_ws
+from civicflow.functions.text import address_key, collapse_ws, header_strict
 from civicflow.operators import tables
 from civicflow.operators.relational import union_tagged
 from civicflow.plans.parcels import geocode_addresses
 from civicflow.session import work_path
 from civicflow.sinks import publish
+from civicflow.sources.schema import strict_name
 
 DIRECTORY_FIELDS = [
     publish.Field("case_no", "string", "Case Number", "text"),
@@ -61,15 +64,22 @@ def geocoded_directory(spark: SparkSession, root: str) -> DataFrame:
 SURVEY_COLUMNS = ["case_no", "address", "action", "created"]
 
 
+def repeated_header(titles: list[str]) -> Column:
+    """True for rows whose filled cells all repeat the title of their column, compared as safe names."""
+    return reduce(and_, [F.coalesce(F.nullif(header_strict(collapse_ws(F.col(f"`{t}`").cast("string"))), F.lit(""))
+                                    == strict_name(t), F.lit(True)) for t in titles], F.lit(True))
+
+
 def consolidate_sheets(sheets: dict[str, DataFrame], mappings: dict[str, dict[str, str]], parcels: DataFrame
                        ) -> DataFrame:
     """Unify survey sheets whose columns differ by name: each sheet's columns are renamed by its mapping
-    (missing ones become null), rows are tagged with their sheet, junk rows (no address, or a repeated
-    header) are dropped, dates are typed, and each address is geocoded once against the parcel roll."""
+    (missing ones become null), rows are tagged with their sheet, junk rows (no address, or the sheet's own
+    header repeated) are dropped, dates are typed, and each address is geocoded once against the parcel roll."""
     aligned = {}
     for label, df in sheets.items():
         mapping = mappings[label]
-        renamed = tables.alter_columns(df, rename=mapping)
+        rows = tables.delete_where(df, repeated_header([c for c in df.columns if c in mapping or c in SURVEY_COLUMNS]))
+        renamed = tables.alter_columns(rows, rename=mapping)
         aligned[label] = renamed.select(*[F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c)
                                           for c in SURVEY_COLUMNS])
     rows = union_tagged(aligned, "sheet")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
-from civicflow.plans import crime, dispatch, parcels, reference_sql, service_requests, vehicles
+from civicflow.plans import crime, directory, dispatch, parcels, reference_sql, service_requests, vehicles
 from compare import assert_same
 from projection_brute import to_lonlat
 
@@ -147,3 +147,14 @@ def test_public_view_redacts(spark, odd):
                     (F.col("lat").isNotNull() | F.col("location").isNotNull() | (F.col("address") != "Redacted")))
     assert bad.count() == 0
     assert pub.where(F.col("description") == "NaN").count() == 0
+
+
+def test_header_rows_of_every_survey_sheet_are_dropped(spark, sf0001):
+    sheets = {"a": spark.createDataFrame([("Case #", "Property Address"), ("1", "12 Main St"), ("2", "Location")],
+                                         "case string, property_address string"),
+              "b": spark.createDataFrame([("Vacant Case", " Location ", None), ("3", "14 Main St", "x")],
+                                         "vacant_case string, location string, visit string")}
+    mappings = {"a": {"case": "case_no", "property_address": "address"},
+                "b": {"vacant_case": "case_no", "location": "address", "visit": "action"}}
+    out = directory.consolidate_sheets(sheets, mappings, read_table(spark, sf0001, "parcels"))
+    assert sorted(r["case_no"] for r in out.select("case_no").collect()) == ["1", "2", "3"]
