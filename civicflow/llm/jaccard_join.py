@@ -28,6 +28,7 @@ from civicflow.catalog import read_table
 from civicflow.operators.graph import components
 from civicflow.session import pinned
 from civicflow.llm.sampling import drawn
+from civicflow.llm.texts import look_at_texts
 from civicflow.llm.words import chunks, mix, shingle_sets
 
 RANGE_SHINGLES = 4_000_000
@@ -52,14 +53,12 @@ def _sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def shingle_fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """``(id, n_shingles, fingerprint)`` of every row of ``docs(id, text)``; no fingerprint for an empty set."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = _lowered(batch.pop("text"))
-            for part in chunks(texts, BATCH_BYTES):
-                _, sizes, prints = _sets(texts[part], width)
-                yield pd.DataFrame({"id": batch["id"].iloc[part].array, "n_shingles": sizes,
-                                    "fingerprint": pd.Series(prints, dtype="Int64").where(sizes > 0)})
-    return docs.mapInPandas(run, "id long, n_shingles long, fingerprint long")
+    def look(texts: pd.Series) -> pd.DataFrame:
+        lowered = _lowered(texts)
+        sets = [_sets(lowered[part], width)[1:] for part in chunks(lowered, BATCH_BYTES)]
+        sizes, prints = (np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*sets)) if sets else (np.empty(0, np.int64),) * 2
+        return pd.DataFrame({"n_shingles": sizes, "fingerprint": pd.Series(prints, dtype="Int64").where(sizes > 0)})
+    return look_at_texts(docs, look, "n_shingles long, fingerprint long")
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.llm.sampling import drawn
+from civicflow.llm.texts import look_at_texts
 from civicflow.llm.words import chunks, mix
 
 TRAINING_ROWS = 3_000  # per language
@@ -120,11 +121,10 @@ def fit_language_filter(samples: DataFrame, rows: int = TRAINING_ROWS, grams: in
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``(id, lang_pred, score)`` of every row of ``docs(id, text)``, from its whole text; ``und`` and 0 where the text is
     null or has no letter."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, scores = model.predict([t if isinstance(t, str) else "" for t in batch["text"]])
-            yield pd.DataFrame({"id": batch["id"], "lang_pred": names, "score": scores})
-    return docs.mapInPandas(run, "id long, lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        names, scores = model.predict([t if isinstance(t, str) else "" for t in texts])
+        return pd.DataFrame({"lang_pred": names, "score": scores})
+    return look_at_texts(docs, predict, "lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from string import ascii_lowercase
 
 import pandas as pd
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.llm.texts import look_at_texts
 
 #: Known forms. A match counts if its last group (or all of it, without groups) is long enough.
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""",
@@ -94,12 +94,10 @@ def redact(text: str, spans: list[tuple[str, int, int]], mark: str = "[secret]")
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``(id, spans)`` of every row of ``docs(id, text)``; null and empty texts hold none."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "spans": [
-                [dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)] if isinstance(t, str) else []
-                for t in batch["text"]]})
-    return docs.mapInPandas(run, f"id long, spans {SPANS}")
+    def spans(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"spans": [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)] if isinstance(t, str) else []
+                                       for t in texts]})
+    return look_at_texts(docs, spans, f"spans {SPANS}")
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:

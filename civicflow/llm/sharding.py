@@ -2,8 +2,8 @@
 
 Documents are ordered by a hash of their text. Boundaries are chosen as quantiles of a sample in which a document's
 chance grows with its size, and cut the order into many more ranges than there are shards. What each range holds is then
-summed exactly. A range that holds too much, as that of a text with very many copies does, is subdivided; the others stay
-whole, so equal texts share a shard. Consecutive ranges fill one shard after the other.
+summed exactly. A range that holds too much is subdivided by text, so that equal texts still share a shard; only the copies of a
+text that are large for a shard by themselves are spread. Consecutive ranges fill one shard after the other.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ SHARDS = 40
 RANGES = 64            # ranges a shard
 SAMPLE = 20            # sampled documents a range
 OVERFULL = 4           # fair shares that a range may hold before it is subdivided
+SPREAD_SHARE = 0.25    # of a shard; rows equal in key are spread if they hold more
+SPREAD_ROWS = 1_000_000  # that one task may number; rows equal in key are spread if there are more
 OVERHEAD_BYTES = 16    # of a stored document, beside its text
 
 
@@ -27,8 +29,8 @@ def shard_by_size(rows: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -
     """Adds ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to ``rows(key double, size long)``.
 
     ``rows`` is read several times and should be slim and pinned. Shards are equal in size up to a few ranges, or up to
-    one row where a row is larger than that. Rows equal in ``key`` stay together unless they overfill a range. Keys are never
-    null; an empty table gives an empty result.
+    one row where a row is larger than that. Rows equal in ``key`` stay together unless they hold more than a quarter of a shard
+    or are more than a million. Keys are never null; an empty table gives an empty result.
     """
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
@@ -43,8 +45,12 @@ def shard_by_size(rows: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -
              .select("_range", F.expr(f"cast(greatest(1, if(b > {OVERFULL * fair}D, ceil(b / {fair}D), 1),"
                                       f" if(n > {OVERFULL * some}D, ceil(n / {some}D), 1)) as int)").alias("_parts")))
     # at most a few rows for each of the ranges, whatever the size of the table
-    placed = (ranged.join(F.broadcast(parts), "_range")
-              .withColumn("_part", F.expr("cast(pmod(xxhash64(_row), _parts) as int)")).drop("_parts"))
+    ranged = ranged.join(F.broadcast(parts), "_range")
+    spread = ranged.where("_parts > 1").groupBy("key").agg(F.sum("size").alias("b"), F.count("*").alias("n")).where(
+        f"b > {SPREAD_SHARE * total / shards}D or n > {SPREAD_ROWS}").select("key", F.lit(True).alias("_spread"))
+    placed = (ranged.join(F.broadcast(spread), "key", "left")
+              .withColumn("_part", F.expr("cast(if(_spread, _parts + pmod(xxhash64(_row), _parts), pmod(xxhash64(key), _parts)) as int)"))
+              .drop("_parts", "_spread"))
     held = placed.groupBy("_range", "_part").agg(F.sum("size").alias("b"), F.count("*").alias("n"))
     before = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = held.withColumn("_sum", F.sum("b").over(before)).withColumn(

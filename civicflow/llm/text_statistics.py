@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.sampling import drawn
+from civicflow.llm.texts import look_at_texts
 from civicflow.llm.words import chunks, windows, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -73,10 +72,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     with a word, ``n_dup_lines`` those equal to an earlier one, ``n_repeat_words`` the words within three-word
     windows that occur twice or more in the text, first occurrences included.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.concat([batch["id"], count_texts(batch["text"])], axis=1)
-    return docs.mapInPandas(run, "id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return look_at_texts(docs, count_texts, ", ".join(f"{c} long" for c in COUNTS))
 
 
 def with_features(stats: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ into a code, and one number keeps how well the code matches its vector. Codes gi
 product with a query, with a bound on the error. Only vectors whose upper bound reaches the best lower bounds of the query
 are compared exactly.
 
-Vectors and queries travel in blocks. The cells of a grid share out the pairs of a block of queries and a block of vectors,
-and a task works on one pair at a time, whatever the size of the table. The grid is shaped so that as little as possible
-is copied: its rows share the vectors, its columns the queries.
+Vectors and queries travel in blocks, and a task works on one pair of them at a time, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
+from civicflow.llm.blocks import block_pairs
 from civicflow.session import pinned
 
 NEIGHBOURS = 5
@@ -29,7 +28,7 @@ BLOCK_ROWS = 4_096
 QUERY_ROWS = 512
 SEED = 20_240_521
 
-BLOCK = "dims int, block long, ids binary, vectors binary, codes binary, fits binary"
+BLOCK = "dims int, rows binary, ids binary, vectors binary, codes binary, fits binary"
 
 
 def rotation(dims: int) -> np.ndarray:
@@ -60,7 +59,8 @@ def _usable(vectors: pd.Series) -> np.ndarray:
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Packs ``rows(id, vector)`` into blocks of vectors with as many dimensions, at most ``size`` in each."""
+    """Packs ``rows(id, vector)`` into blocks of vectors with as many dimensions, at most ``size`` in each. Vectors are brought
+    to a size near 1 by powers of two, which changes no cosine."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turns: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -70,12 +70,14 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
                 for start in range(0, len(same), size):
                     part = same.iloc[start:start + size]
                     vectors = np.stack(part["vector"].to_list()).astype(np.float64)
+                    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
                     codes, fits = encode(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turn)
                     ids = part["id"].to_numpy(np.int64)
-                    yield pd.DataFrame([(dims, ids[0], ids.tobytes(), vectors.tobytes(), codes.tobytes(),
-                                         fits.astype(np.float32).tobytes())],
-                                       columns=["dims", "block", "ids", "vectors", "codes", "fits"])
-    return rows.where("id is not null").mapInPandas(run, BLOCK)
+                    numbers = part["row"].to_numpy(np.int64)
+                    yield pd.DataFrame([(dims, *(x.tobytes() for x in (numbers, ids, vectors, codes, fits.astype(np.float32))))],
+                                       columns=["dims", "rows", "ids", "vectors", "codes", "fits"])
+    numbered = rows.where("id is not null").select("id", "vector", F.monotonically_increasing_id().alias("row"))
+    return pinned(numbered.mapInPandas(run, BLOCK))
 
 
 def _cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -87,19 +89,19 @@ def _nearest_in_block(row, k: int, turn: np.ndarray) -> pd.DataFrame:
     """The ``k`` nearest vectors of one block for each query of another."""
     def matrix(data: bytes, kind) -> np.ndarray:
         return np.frombuffer(data, kind)
-    ids, query_ids = matrix(row.ids, np.int64), matrix(row.query_ids, np.int64)
+    ids, query_ids, query_rows = (matrix(x, np.int64) for x in (row.ids, row.query_ids, row.query_rows))
     vectors, queries = (matrix(x, np.float64).reshape(-1, row.dims) for x in (row.vectors, row.queries))
     codes = matrix(row.codes, np.uint8).reshape(len(ids), -1)
     guess, error = estimate(codes, matrix(row.fits, np.float32), queries / np.linalg.norm(queries, axis=1, keepdims=True), turn)
     found = []
-    for query_id, query, near in zip(query_ids, queries, guess):
+    for query_row, query_id, query, near in zip(query_rows, query_ids, queries, guess):
         others = ids != query_id
         low = np.where(others, near - error, -np.inf)
         floor = np.partition(low, -k)[-k] if k < len(low) else -np.inf
         at = np.flatnonzero(others & (near + error >= floor))
         scores = _cosines(query, vectors[at])
         best = np.lexsort((ids[at], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
+        found.append(pd.DataFrame({"query_row": query_row, "query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
     return pd.concat(found)
 
 
@@ -108,19 +110,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     with the largest cosine, other than those with the query's own id; ties go to the smaller id.
 
     Null and zero vectors and those that hold a null or a non-finite number take no part, nor do rows without an id.
-    Vectors are compared with those of as many dimensions. Of rows that repeat an id, each counts.
+    Vectors are compared with those of as many dimensions. Of rows that repeat an id, each counts, and each repeated query gets
+    its own neighbours.
     """
-    data = pinned(_blocks(vectors, BLOCK_ROWS))
-    asked = _blocks(queries, QUERY_ROWS).select("dims", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
+    data = _blocks(vectors, BLOCK_ROWS).drop("rows")
+    asked = _blocks(queries, QUERY_ROWS).select("dims", F.col("rows").alias("query_rows"), F.col("ids").alias("query_ids"),
                                                 F.col("vectors").alias("queries"))
-    blocks, ask = data.count(), queries.count()
-    cells = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks) or 1
-    copies = max(1, round((cells * ask / (blocks * BLOCK_ROWS)) ** 0.5)) if blocks else 1
-    rows = -(-cells // copies)
-    data = data.withColumn("row", F.expr(f"pmod(xxhash64(block, dims), {rows})")).withColumn(
-        "column", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
-    asked = asked.withColumn("column", F.expr(f"pmod(xxhash64(query_block, dims), {copies})")).withColumn(
-        "row", F.explode(F.expr(f"sequence(0L, {rows - 1}L)")))
+    blocks, share = data.count(), queries.count() / max(1, vectors.count())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turns: dict[int, np.ndarray] = {}
@@ -130,8 +126,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
                     turns[row.dims] = rotation(row.dims)
                 yield _nearest_in_block(row, k, turns[row.dims])
 
-    near = data.join(asked, ["dims", "row", "column"]).mapInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = block_pairs(data, asked, blocks, share, ("dims",)).mapInPandas(
+        search, "query_row long, query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
