@@ -162,18 +162,32 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids)``: the token ids of whole sequences, from packed pieces that still have their ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    """``(sequence_id, doc_ids, lengths, ids)``: whole sequences, from packed pieces that still have their ``ids``. ``doc_ids``
+    and ``lengths`` name the document and the number of tokens of each piece, in order."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "id", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.expr("aggregate(parts, cast('' as binary), (all, p) -> concat(all, p.ids))").alias("ids"))
+        "sequence_id", F.col("parts.id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
+        F.expr("aggregate(parts, cast('' as binary), (all, p) -> concat(all, p.ids))").alias("ids"))
 
 
-def packing_plan(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of every document goes, for ``docs`` with ``doc_id`` and ``text``, with a checksum of its ids.
+def training_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """All rows of ``docs`` (with ``doc_id`` and ``text``) as token sequences, as ``packed_sequences`` describes them.
+
+    Places are found from lengths alone; the tokens move once they are known."""
+    pieces = pinned(tokenized_pieces(docs.select(F.col("doc_id").alias("id"), "text"), tokenizer or default_tokenizer())
+                    .withColumn("row", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("row", "length")).drop("length")
+    return packed_sequences(pieces.join(places, "row"))
+
 
-    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(docs.select(F.col("doc_id").alias("id"), "text"), tokenizer).select(
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packing_plan(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document goes, for ``docs`` with ``doc_id`` and ``text``, with a checksum of its ids."""
+    pieces = tokenized_pieces(docs.select(F.col("doc_id").alias("id"), "text"), tokenizer or default_tokenizer()).select(
         F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(pieces)
 
