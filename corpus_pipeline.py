@@ -32,8 +32,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of every document goes in training sequences of equal length."""
-    return bin_packing.packing_plan(docs)
+    """Training sequences: the token ids of whole documents and pieces of longer ones, packed with little padding."""
+    return bin_packing.training_sequences(docs)
 
 
 STAGES = [("quality", quality), ("deduplicate", deduplicate), ("secrets", secrets), ("mix", mix), ("pack", pack)]
