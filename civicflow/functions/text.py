@@ -55,6 +55,11 @@ def address_key(col: ColumnOrName) -> Column:
     return F.upper(collapse_ws(col))
 
 
+def plain_name(col: ColumnOrName) -> Column:
+    """Name for comparison: upper case, only letters, digits and single blanks between them."""
+    return F.upper(collapse_ws(F.regexp_replace(_c(col), r"[^\p{L}\p{Nd}\s]", "")))
+
+
 def standardize_org(col: ColumnOrName) -> Column:
     """Organization name for matching: trimmed, commas removed, trailing dots removed, upper case."""
     s = F.regexp_replace(strip_ws(col), ",", "")

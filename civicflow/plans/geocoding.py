@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
 from civicflow.functions import geo
-from civicflow.functions.text import address_key
+from civicflow.functions.text import address_key, plain_name, strip_ws
+from civicflow.operators.fuzzy import closest_names
+from civicflow.operators.tables import union_all
+from civicflow.plans.trades import TRADES
+from civicflow.sources.feeds import feed
 
 BATCH = 1000
 ANSWER_SCHEMA = "query string, house_number long, street string, matched boolean"
@@ -97,6 +101,51 @@ def locate_on_ranges(df: DataFrame, streets: DataFrame, number: str = "house_num
     return one.select(*cols, F.col("_p.gid").alias("gid"), F.col("_p._pt.x").alias("x"), F.col("_p._pt.y").alias("y"))
 
 
+MOST_EDITS = 2
+
+
+def street_forms(streets: DataFrame) -> DataFrame:
+    """``(match, form)``: every street name, and what people write for it: the whole name, or all but its last word."""
+    names = streets.select(F.col("street_name").alias("match")).where("match is not null").distinct()
+    whole = names.withColumn("form", plain_name("match"))
+    return whole.unionByName(whole.withColumn("form", F.regexp_replace("form", r" ?[^ ]*$", ""))).where("form != ''").distinct()
+
+
+def split_address(col: str) -> tuple[F.Column, F.Column]:
+    """What stands before and after the first white space of a trimmed address; both null without any."""
+    parts = F.split(strip_ws(col), r"\s+", 2)
+    return F.when(F.size(parts) == 2, parts[0]), F.when(F.size(parts) == 2, parts[1])
+
+
+def house_number(col: str) -> F.Column:
+    """The digits that a street number starts with."""
+    return F.regexp_extract(strip_ws(col), r"^[0-9]+", 0).try_cast("long")
+
+
+def street_locations(typed: DataFrame, streets: DataFrame) -> DataFrame:
+    """Adds ``street, edits, house_number, x, y`` to ``typed(street_number, street_name, ...)``: the street of the map that the typed
+    name means, up to two mistakes included, and the point of the number in its address range. Each different name and each
+    different address is looked up once."""
+    named = typed.withColumns({"name": plain_name("street_name"), "house_number": house_number("street_number")})
+    meant = named.join(closest_names(named, street_forms(streets), MOST_EDITS).withColumnRenamed("match", "street"), "name", "left").drop("name")
+    wanted = meant.select("street", "house_number").where("street is not null and house_number is not null").distinct()
+    return meant.join(locate_on_ranges(wanted, streets).drop("gid"), ["street", "house_number"], "left")
+
+
+def typed_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Every different street number and name as typed on tickets and trade permits."""
+    number, street = split_address("site_address")
+    permits = [feed(spark, root, "building_records", f"trade_{name}").select(number.alias("street_number"), street.alias("street_name"))
+               .where("street_name is not null") for name in TRADES]
+    return union_all([read_table(spark, root, "tickets", ["street_number", "street_name"]), *permits]).distinct()
+
+
+def typed_address_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The street that every typed address means, the mistakes in its name, and the location of its house number."""
+    return street_locations(typed_addresses(spark, root), read_table(spark, root, "street_segments")).select(
+        "street_number", "street_name", "street", "edits", "x", "y")
+
+
 def geocode_resolver_batches(spark: SparkSession, root: str) -> DataFrame:
     """Ticket violation addresses resolved in batches of 1,000 and located on street address ranges."""
     tickets = read_table(spark, root, "tickets", ["ticket_id", "street_number", "street_name"])

@@ -7,13 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.catalog import read_table
 from civicflow.functions import geo
+from civicflow.functions.text import clean_parcel_number
 from civicflow.functions.values import iso_text_seconds, nan_to_null
+from civicflow.operators.proximity import nearest_places
 from civicflow.operators.relational import union_tagged
 from civicflow.plans.dispatch import AS_OF
+from civicflow.plans.parcels import with_centroid
 from civicflow.sources.feeds import feed
 
 TABLE = "land_bank_records"
+NOTIFIED = 10
 SOLD_PROGRAMS = ["Auction", "Own It Now", "Own It Now - Bundled Property", "Side Lot", "Community Partner Sale"]
 LISTED_TYPES = ["Auction", "Demo Pull Sale", "Renovation Sale", "Own It Now", "Own It Now - Bundled Property"]
 COMPLETED_FROM = dt.datetime(2014, 1, 1)
@@ -62,3 +67,21 @@ def demolition_status(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
     return joined.select("stage", "demolition_id", "address", "parcel_no", "is_commercial", "contractor_name", "price",
                          *[iso_text_seconds(c).alias(c) for c in dates], "verifier_name",
                          F.coalesce("documents", F.lit(0)).cast("long").alias("documents"), "location")
+
+
+def notices(demolitions: DataFrame, parcels: DataFrame, neighbours: int = NOTIFIED) -> DataFrame:
+    """The nearest other parcels of each contracted demolition, by the distance of their centroids, with one of their owners."""
+    due = demolitions.where("status = 'Demo Contracted' and price > 0 and contractor_name != ''").select(
+        "demolition_id", clean_parcel_number("parcel_no").alias("parcel"),
+        iso_text_seconds(F.coalesce("planned_at", "projected_at")).alias("demolish_by")).distinct()
+    centres = with_centroid(parcels.where("parcel_no is not null and shape is not null")).select("parcel_no", "x", "y")
+    asked = centres.join(due.select(F.col("parcel").alias("parcel_no")).distinct(), "parcel_no", "left_semi")
+    near = nearest_places(asked.withColumnRenamed("parcel_no", "probe"), centres.withColumnRenamed("parcel_no", "place"), neighbours)
+    owners = parcels.groupBy(F.col("parcel_no").alias("place")).agg(F.min("owner_name").alias("owner_name"))
+    return due.join(near, F.col("parcel") == F.col("probe")).join(owners, "place", "left").select(
+        "demolition_id", F.col("place").alias("neighbour_parcel_no"), F.col("rank").alias("notice_rank"), "distance", "demolish_by", "owner_name")
+
+
+def demolition_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to warn before a demolition, and the date it must be done by."""
+    return notices(feed(spark, root, TABLE, "demolitions"), read_table(spark, root, "parcels", ["parcel_no", "owner_name", "shape"], heavy=True))

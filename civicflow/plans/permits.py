@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
-from civicflow.functions.text import clean_parcel_number, collapse_ws, join_text, rstrip_ws
+from civicflow.functions import geo
+from civicflow.functions.text import address_key, clean_parcel_number, collapse_ws, join_text, rstrip_ws
 from civicflow.functions.values import iso_text_seconds, nan_to_null
 from civicflow.operators.relational import union_tagged
-from civicflow.plans.directory import locate
+from civicflow.plans import geocoding
 from civicflow.plans.dispatch import AS_OF
+from civicflow.plans.parcels import geocode_addresses, with_centroid
+from civicflow.plans.trades import TRADES
 from civicflow.sources.feeds import code_labels, decoded, feed
 
-#: Own names of the issue date, kind of work, use code and zoning in each trade's feed.
-TRADES = {
-    "elevator": ("permit_issued", "elv_type_of_work", "elv_type_of_use", "elv_zoning_dist"),
-    "plumbing": ("permit_applied", "plm_work", "plm_use", "plm_zoning"),
-    "electrical": ("permit_issued", "ele_type_work", "ele_type_use", "ele_zoning_dist"),
-    "boiler": ("permit_issued", "bpv_type_work", "bpv_type_use", "bpv_zone"),
-    "mechanical": ("permit_issued", "mec_work", "mec_use", "mec_zoning_dist"),
-}
 REVIEW_CODES = ["020", "030", "385"]
 DISMANTLE_ACTIONS = ["Final Grade Inspection", "Open Hole Demo Inspection", "Winter Grade Inspection"]
 ACTIONS_AFTER = dt.datetime(2014, 1, 1)
@@ -35,6 +30,20 @@ def known_parcel(df: DataFrame, dirty: str, parcels: DataFrame, out: str = "parc
             .withColumn(out, F.col("_known")).drop("_clean", "_known"))
 
 
+def place_permits(permits: DataFrame, parcels: DataFrame, streets: DataFrame) -> DataFrame:
+    """Adds ``location`` from the first source that knows one: the permit's known parcel, a parcel with its address, or the house
+    number on the street that the address means."""
+    number, street = geocoding.split_address("site_address")
+    centres = with_centroid(parcels.where("parcel_no is not null and shape is not null")).groupBy(F.col("parcel_no").alias("permit_parcel")).agg(
+        F.min(F.struct("x", "y")).alias("_parcel"))
+    rows = geocode_addresses(permits.withColumn("address_key", address_key("site_address")), parcels).withColumn("_roll", F.struct("x", "y"))
+    rows = rows.drop("address_key", "parcel_no", "x", "y").join(centres, "permit_parcel", "left")
+    rows = geocoding.street_locations(rows.withColumns({"street_number": number, "street_name": street}), streets)
+    known = F.coalesce("_parcel", F.when(F.col("_roll.x").isNotNull(), F.col("_roll")), F.struct("x", "y"))
+    lon, lat = geo.wgs84_sql("_at.x", "_at.y")
+    return rows.withColumn("_at", known).withColumn("location", geo.location_text(F.expr(lat), F.expr(lon)))
+
+
 def permit_register(spark: SparkSession, root: str) -> DataFrame:
     """Every different trade permit of five feeds, with its trade, the meaning of its use code, known parcel and location."""
     def trade(name: str) -> DataFrame:
@@ -52,7 +61,7 @@ def permit_register(spark: SparkSession, root: str) -> DataFrame:
     parcels = read_table(spark, root, "parcels", ["parcel_no", "address", "shape"])
     permits = union_tagged({name: trade(name) for name in TRADES}, "trade")
     uses = code_labels(spark, root, "building_records", "permit_use")
-    placed = locate(known_parcel(permits, "parcel_dirty", parcels, "permit_parcel"), "site_address", parcels)
+    placed = place_permits(known_parcel(permits, "parcel_dirty", parcels, "permit_parcel"), parcels, read_table(spark, root, "street_segments"))
     return placed.select("trade", "permit_no", *[iso_text_seconds(c).alias(c) for c in ("issued_at", "expires_at", "completed_at")],
                          "permit_status", "site_address", F.col("permit_parcel").alias("parcel_no"), "work",
                          decoded(F.col("use_code"), uses).alias("use"), "zoning", "floor_area", "amount_due", "owner_name",
