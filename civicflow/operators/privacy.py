@@ -9,9 +9,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import ColumnOrName, collapse_ws, strip_ws
@@ -25,7 +27,7 @@ INTERSECTION_SEPARATORS = r"/|&|@| AND | AT "
 
 REDACTED_LABEL = "Location Redacted"
 
-# Place rules up to this number are resolved at once; keyword rules go into expressions of this many.
+# Place rules up to this number are resolved at once.
 MAX_INLINE_RULES = 5000
 
 
@@ -119,51 +121,60 @@ def apply_place_rules(df: DataFrame, value: str, resolved: DataFrame, out: str,
     return joined.withColumns(cols).drop("_pm", "_pr")
 
 
-@dataclass(frozen=True)
 class KeywordRules:
-    """Ordered contains-rules, inlined into the plan: ``patterns[k]`` is ``'%keyword%'`` and ``finals[k]`` the
-    value that results when rule k is the first to match (its replacement after the later rules ran on it)."""
-    patterns: list[str]
-    finals: list[str]
+    """Ordered contains-rules ``(keyword, replacement)`` behind one automaton, which reads a value once however many rules there are.
+
+    In a keyword ``%`` stands for any run of characters and ``_`` for any one; the automaton then holds its longest plain piece,
+    and the whole keyword is compared where that is found."""
+
+    def __init__(self, rules: list[tuple[str, str]]):
+        from ahocorasick import Automaton
+        self.wild = {i: re.compile(re.escape(k).replace("%", ".*").replace("_", "."), re.S) for i, (k, _) in enumerate(rules) if set(k) & set("%_")}
+        held: dict[str, list[int]] = {}
+        for i, (keyword, _) in enumerate(rules):
+            held.setdefault(max(re.split("[%_]", keyword), key=len), []).append(i)
+        self.everywhere = held.pop("", [])
+        self.automaton = Automaton()
+        for piece, places in held.items():
+            self.automaton.add_word(piece, places)
+        self.automaton.make_automaton()
+        # A rule that fires leaves a known text, so what the later rules make of it is settled here, from the last rule on.
+        self.finals = [replacement for _, replacement in rules]
+        for i in reversed(range(len(rules))):
+            later = self.first(self.finals[i], i)
+            if later is not None:
+                self.finals[i] = self.finals[later]
+
+    def first(self, value: str, after: int = -1) -> int | None:
+        """The first rule after number ``after`` whose keyword ``value`` contains."""
+        found = {id(places): places for _, places in self.automaton.iter(value)} if len(self.automaton) else {}
+        return min((i for places in [self.everywhere, *found.values()] for i in places
+                    if i > after and (i not in self.wild or self.wild[i].search(value))), default=None)
+
+    def final(self, value: str) -> str | None:
+        """What all rules make of ``value``; None if none applies."""
+        rule = self.first(value)
+        return None if rule is None else self.finals[rule]
 
 
 def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "match_value",
-                  replacement: str = "replacement") -> list[KeywordRules]:
-    """Read a rule table, which people write, and settle each rule's final value. The rules come in parts of at most
-    ``MAX_INLINE_RULES``, to be applied one after the other.
-
-    Once a rule fires the value is a literal, so what the later rules do to it is fixed; that is worked
-    out once here, with Spark's own LIKE, on the tiny table of replacements.
-    """
-    rows = (rules.where(F.col(replacement).isNotNull()).select(order, keyword, replacement)
-            .distinct().orderBy(order).collect())
-    return [_settled(rules.sparkSession, rows[i:i + MAX_INLINE_RULES], keyword, replacement)
-            for i in range(0, len(rows), MAX_INLINE_RULES)]
-
-
-def _settled(spark: SparkSession, rows: list[Row], keyword: str, replacement: str) -> KeywordRules:
-    patterns = [f"%{row[keyword]}%" for row in rows]
-    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.lit(row[replacement]).alias("r"))
-                    for i, (p, row) in enumerate(zip(patterns, rows))])
-    starts = spark.createDataFrame([(i, row[replacement]) for i, row in enumerate(rows)], "k int, v string")
-    fold = ("aggregate(filter(_rules, x -> x.i > k), v, "
-            "(acc, x) -> CASE WHEN acc LIKE x.p THEN x.r ELSE acc END)")
-    finals = dict(starts.withColumn("_rules", arr).select("k", F.expr(fold).alias("f")).collect())
-    return KeywordRules(patterns, [finals[i] for i in range(len(rows))])
-
-
-def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: list[KeywordRules]) -> DataFrame:
-    """Apply ordered contains-rules: a value matching ``'%keyword%'`` (LIKE wildcards active, case-sensitive)
-    becomes the rule's replacement and ``flag`` turns true; later rules see the new value. Nulls stay null.
-
-    Each part of the rules compiles to one ``CASE`` over literal patterns."""
-    for part in rules:
-        found = F
-        for pattern, final in zip(part.patterns, part.finals):
-            found = found.when(F.col(value).like(pattern), F.lit(final))
-        df = df.withColumn("_found", found).withColumns({
-            value: F.coalesce("_found", value), flag: F.col("_found").isNotNull() | F.col(flag)}).drop("_found")
-    return df
+                  replacement: str = "replacement") -> list[tuple[str, str]]:
+    """The ``(keyword, replacement)`` rules of a table that people write, in order; rules without a replacement don't apply."""
+    rows = rules.where(F.col(replacement).isNotNull() & F.col(keyword).isNotNull()).select(order, keyword, replacement).distinct()
+    return [(r[keyword], r[replacement]) for r in rows.orderBy(order, keyword, replacement).collect()]
+
+
+def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """Apply ordered contains-rules: a value that contains a keyword (case-sensitive) becomes the rule's replacement and
+    ``flag`` turns true; later rules see the new value. Nulls stay null."""
+    @F.pandas_udf("string")
+    def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        keywords = KeywordRules(rules)
+        for batch in batches:
+            yield batch.map(keywords.final, na_action="ignore").astype(object)
+
+    return df.withColumn("_found", replaced(value)).withColumns({
+        value: F.coalesce("_found", value), flag: F.col("_found").isNotNull() | F.col(flag)}).drop("_found")
 
 
 # Masking: a point within MASK_LINE_FT of its street's line and MASK_SPREAD_FT of the closest point on it.

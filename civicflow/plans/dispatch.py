@@ -74,7 +74,7 @@ class AddressRules:
     """The rule table prepared once: resolved street-address and public-name chains, and keyword rules."""
     street: DataFrame
     public: DataFrame
-    keywords: list[privacy.KeywordRules]
+    keywords: list[tuple[str, str]]
 
 
 def prepare_rules(rules: DataFrame) -> AddressRules:

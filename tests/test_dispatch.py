@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ def test_long_rule_tables(spark, monkeypatch):
 
     words = [(i, f"w{i:03}", f"blk {(i * 7) % 150:03} w{i + 30:03}") for i in range(120)]
     keywords = privacy.keyword_rules(spark.createDataFrame(words, "rule_order int, match_value string, replacement string"))
-    assert len(keywords) == 3
+    assert len(keywords) == 120
     values = [f"x w{i:03} y" for i in range(0, 130, 9)] + ["plain", None]
     rows = spark.createDataFrame([(v, v, False) for v in values], "was string, value string, hit boolean")
     for r in privacy.apply_keyword_rules(rows, "value", "hit", keywords).collect():
@@ -223,3 +224,22 @@ def test_withheld_calls_below_the_mark_are_published_later(spark, sf0001, tmp_pa
         return sorted(r["incident_id"] for r in out.select("incident_id").collect())
 
     assert [published(day) for day in (1, 2, 2, 4, 5)] == [[high], [low, high], [low, high], [low, mid, high], [low, mid, high]]
+
+
+def test_many_keyword_rules_equal_rule_by_rule_matching(spark):
+    pick = random.Random(4)
+    def word(letters: str, n: int) -> str:
+        return "".join(pick.choice(letters) for _ in range(n))
+    rules = [(word("ABC%_", pick.randint(1, 4)), word("ABCD", 5)) for _ in range(300)] + [("A.C", "dot"), ("\\", "slash"), ("D\nE", "line")]
+    values = [word("ABCDE", pick.randint(0, 6)) for _ in range(300)] + ["AxC", "A.C", "\\", "D\nE", "DD", None]
+    for some in (rules[:3], rules[290:], rules, []):
+        got = privacy.apply_keyword_rules(spark.createDataFrame([(v, False) for v in values], "value string, hit boolean")
+                                          .withColumn("raw", F.col("value")), "value", "hit", some).collect()
+        assert len(got) == len(values)
+        for r in got:
+            value, hit = r["raw"], False
+            for keyword, replacement in some:
+                pattern = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in keyword)
+                if value is not None and re.search(pattern, value, re.DOTALL):
+                    value, hit = replacement, True
+            assert (r["value"], r["hit"]) == (value, hit), r
