@@ -72,6 +72,15 @@ def polygon_contains_sql(geom: str, px: str, py: str) -> str:
     return f"(NOT {on_boundary} AND {in_part})"
 
 
+def edge_near_box_sql(geom: str, x0: str, y0: str, x1: str, y1: str) -> str:
+    """True when the bounding box of some edge of a polygon meets a box; if none does, the box lies wholly inside or outside."""
+    p, r, i = _v("p"), _v("r"), _v("i")
+    a, b = _edge(r, i, 0), _edge(r, i, 1)
+    return (f"exists({geom}, {p} -> exists({p}, {r} -> exists(sequence(1, size({r})), {i} -> "
+            f"least({a}.x, {b}.x) <= {x1} AND greatest({a}.x, {b}.x) >= {x0} AND "
+            f"least({a}.y, {b}.y) <= {y1} AND greatest({a}.y, {b}.y) >= {y0})))")
+
+
 def polygon_centroid_sql(geom: str) -> str:
     """Area-weighted centroid ``struct(x, y)`` over all parts; holes subtract. Null for a null or zero-area shape.
 

@@ -42,18 +42,24 @@ def _cells(minx: str, miny: str, maxx: str, maxy: str, cell: float) -> Column:
 
 
 def polygon_cell_index(polygons: DataFrame, geom: str, payload: list[str], cell: float) -> DataFrame:
-    """One row per grid cell with the array of polygons whose bounding box covers it.
+    """One row per grid cell with the array of polygons that may contain a point of it.
 
-    Columns: ``_cx, _cy, _cands`` (array of struct of ``payload`` columns, ``geom`` and ``bbox``), ``_vertices``.
+    A polygon that covers the whole cell is listed without its geometry: its points need no further test. One that only its
+    bounding box brings near is not listed. Columns: ``_cx, _cy, _cands`` (array of struct of ``payload`` columns, ``geom`` and
+    ``bbox``), ``_vertices``.
     """
     with_box = (polygons.where(F.col(geom).isNotNull())
                 .withColumn("_bbox", F.expr(G.bbox_sql(G.polygon_vertices_sql(f"`{geom}`"))))
                 .withColumn("_nv", F.size(F.expr(G.polygon_vertices_sql(f"`{geom}`")))))
     exploded = with_box.select(
         _cells("_bbox.minx", "_bbox.miny", "_bbox.maxx", "_bbox.maxy", cell).alias("_cell"),
-        F.struct(*[F.col(c) for c in payload], F.col(geom).alias("geom"), F.col("_bbox").alias("bbox")).alias("_cand"),
-        "_nv")
-    return (exploded.groupBy(F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
+        *payload, F.col(geom).alias("_geom"), "_bbox", "_nv")
+    cut = G.edge_near_box_sql("_geom", f"_cell.cx * {cell}D", f"_cell.cy * {cell}D", f"(_cell.cx + 1) * {cell}D", f"(_cell.cy + 1) * {cell}D")
+    middle = G.polygon_contains_sql("_geom", f"((_cell.cx + 0.5D) * {cell}D)", f"((_cell.cy + 0.5D) * {cell}D)")
+    near = exploded.withColumn("_cut", F.expr(cut)).where(F.expr(f"_cut OR {middle}")).select(
+        "_cell", F.struct(*payload, F.when(F.col("_cut"), F.col("_geom")).alias("geom"), F.col("_bbox").alias("bbox")).alias("_cand"),
+        F.when(F.col("_cut"), F.col("_nv")).otherwise(0).alias("_nv"))
+    return (near.groupBy(F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
             .agg(F.collect_list("_cand").alias("_cands"), F.sum("_nv").alias("_vertices")))
 
 
@@ -65,7 +71,7 @@ def _point_cell(df: DataFrame, x: str, y: str, cell: float) -> DataFrame:
 def _contains_filter(cands: str, x: str, y: str) -> str:
     c = G._v("c")
     px, py = f"`{x}`", f"`{y}`"
-    return (f"filter({cands}, {c} -> {px} > {c}.bbox.minx AND {px} < {c}.bbox.maxx AND "
+    return (f"filter({cands}, {c} -> {c}.geom IS NULL OR {px} > {c}.bbox.minx AND {px} < {c}.bbox.maxx AND "
             f"{py} > {c}.bbox.miny AND {py} < {c}.bbox.maxy AND {G.polygon_contains_sql(f'{c}.geom', px, py)})")
 
 
