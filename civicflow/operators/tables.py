@@ -66,6 +66,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def create_table(spark: SparkSession, path: str, columns: str, rows: DataFrame | None = None) -> DataFrame:
+    """Create a table from its declared ``columns``, empty or holding ``rows``, and return it as read back. Rows are matched by name and
+    cast to the declared types; columns that they lack are null. Fails if there is a table at ``path`` already."""
+    empty = spark.createDataFrame([], columns)
+    if rows is not None:
+        rows = rows.select(*[(F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in empty.schema])
+    (empty if rows is None else rows).write.parquet(path)
+    return spark.read.schema(empty.schema).parquet(path)
+
+
 # ---- generations ------------------------------------------------------------------------------------------
 
 def _fs(spark: SparkSession, path: str):

@@ -74,10 +74,10 @@ def notices(demolitions: DataFrame, parcels: DataFrame, neighbours: int = NOTIFI
     due = demolitions.where("status = 'Demo Contracted' and price > 0 and contractor_name != ''").select(
         "demolition_id", clean_parcel_number("parcel_no").alias("parcel"),
         iso_text_seconds(F.coalesce("planned_at", "projected_at")).alias("demolish_by")).distinct()
-    centres = with_centroid(parcels.where("parcel_no is not null and shape is not null")).select("parcel_no", "x", "y")
+    centres = with_centroid(parcels.where("parcel_no is not null and shape is not null")).select(clean_parcel_number("parcel_no").alias("parcel_no"), "x", "y")
     asked = centres.join(due.select(F.col("parcel").alias("parcel_no")).distinct(), "parcel_no", "left_semi")
     near = nearest_places(asked.withColumnRenamed("parcel_no", "probe"), centres.withColumnRenamed("parcel_no", "place"), neighbours)
-    owners = parcels.groupBy(F.col("parcel_no").alias("place")).agg(F.min("owner_name").alias("owner_name"))
+    owners = parcels.groupBy(clean_parcel_number("parcel_no").alias("place")).agg(F.min("owner_name").alias("owner_name"))
     return due.join(near, F.col("parcel") == F.col("probe")).join(owners, "place", "left").select(
         "demolition_id", F.col("place").alias("neighbour_parcel_no"), F.col("rank").alias("notice_rank"), "distance", "demolish_by", "owner_name")
 

@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["cad_calls", "vehicle_log", "crime_reports", "service_issues", "tickets", "ticket_payments",
-          "ticket_rulings", "case_actions", "parcels", "map_regions", "street_segments", "address_rules"]
+          "ticket_rulings", "case_actions", "parcels", "map_regions", "street_segments", "address_rules",
+          "building_records", "food_records", "land_bank_records", "finance_records"]
 
 
 def _norm(v, digits: int):
