@@ -12,6 +12,7 @@ from civicflow.functions import geo
 from civicflow.functions.text import address_key, clean_parcel_number, join_text, rstrip_ws, standardize_org
 from civicflow.functions.values import iso_text_seconds
 from civicflow.operators import quality, relational, spatial
+from civicflow.operators.tile_shapes import tile_shapes
 from civicflow.session import work_path
 from civicflow.sinks import files
 
@@ -251,6 +252,13 @@ def parcel_tiles(spark: SparkSession, root: str) -> DataFrame:
     return files.tile_features(files.write_tiles(assigned, work_path(spark, "parcel_tiles", uuid.uuid4().hex)))
 
 
+def parcel_tile_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """What every map tile shows of the parcels, from zoom 13 to 19: their shapes cut to the tile and simplified, written by tile."""
+    parcels = read_table(spark, root, "parcels", ["parcel_no", "shape"], heavy=True)
+    shapes = tile_shapes(parcels, "shape", range(TILE_ZOOMS[0], TILE_ZOOMS[1] + 1), "parcel_no")
+    return files.write_tiles(shapes, work_path(spark, "parcel_tile_shapes", uuid.uuid4().hex)).select(*shapes.columns)
+
+
 def portfolios(parcels: DataFrame, tickets: DataFrame, actions: DataFrame) -> DataFrame:
     """Per standardized owner name: different parcels, tickets on them that are not void with their fines, and open cases."""
     owners = parcels.select(standardize_org("owner_name").alias("owner"), clean_parcel_number("parcel_no").alias("parcel")).where(
