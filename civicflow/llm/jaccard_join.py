@@ -12,11 +12,13 @@ any two documents share. The product is computed in blocks, and only where it ca
    few of each. Rows that meet, directly or through others, form a block.
 5. In each block the overlaps are accumulated, pairs below the bound given by both sizes are discarded, and the
    rest is reported as links to one row of each group, so that a group of n copies yields n rows, not n squared.
-   Blocks too large for one task are cut into tiles, and every pair of tiles is multiplied.
+   Blocks too large for one task are cut into tiles of rows similar in size. A tile is multiplied with itself and with those
+   whose sizes are near enough for a link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -172,17 +174,45 @@ def _possible(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["fingerprint", "n_shingles", "shingles", "first"])
 
 
-def _block_links(nodes: np.ndarray, sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> np.ndarray:
-    """Multiplies one block with its transpose; returns for each row the smallest node of its group."""
+def in_tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """``(node, block, own, a, b)``: where each of ``rows(node, n_shingles, component)`` is multiplied. Tiles ``a`` and ``b`` of a block meet
+    in one task; ``own`` is the row's tile.
+
+    Components that fit into one task share blocks of one tile. Others are cut by set size: linked sets differ by less than one
+    class in size, so only tiles of the same or the next class meet."""
+    buckets = max(1, rows.count() // BLOCK_ROWS)
+    grade = F.floor(F.log("n_shingles") / math.log(1.005 * 100 / percent)).alias("grade")
+    rows = rows.select("node", "component", grade)
+    sizes = rows.groupBy("component").agg((F.count("*") > BLOCK_ROWS).alias("cut"))
+    rows = rows.join(sizes, "component")
+    whole = rows.where("not cut").select("node", F.expr(f"pmod(xxhash64(component), {buckets})").alias("block"),
+                                         *[F.expr("struct(-1L as grade, -1L as part)").alias(c) for c in ("own", "a", "b")])
+    parts = rows.where("cut").groupBy("component", "grade").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    meets = parts.select("component", F.col("grade").alias("other"), F.col("parts").alias("others"),
+                         F.explode(F.expr("array(grade - 1, grade, grade + 1)")).alias("grade"))
+    cut = (rows.where("cut").join(parts, ["component", "grade"]).withColumn("own", F.expr("struct(grade, pmod(xxhash64(node), parts) as part)"))
+           .join(meets, ["component", "grade"]).withColumn("part", F.explode(F.expr("sequence(0L, others - 1)")))
+           .withColumn("met", F.expr("struct(other as grade, part)")))
+    return whole.unionByName(cut.select("node", F.col("component").alias("block"), "own", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b")))
+
+
+def _block_links(nodes: np.ndarray, sizes: np.ndarray, rows: list[np.ndarray], percent: int, side: np.ndarray) -> np.ndarray:
+    """Multiplies one block with its transpose, or its rows on one ``side`` with those on the other if there are two; returns for
+    each row the smallest node of its group."""
     order = np.argsort(nodes)
-    nodes, sizes, rows = nodes[order], sizes[order], [rows[i] for i in order]
+    nodes, sizes, rows, side = nodes[order], sizes[order], [rows[i] for i in order], side[order]
+    across = side.any() and not side.all()
     lengths = np.array([len(r) for r in rows])
     _, column = np.unique(np.concatenate(rows), return_inverse=True)
-    holder = np.repeat(np.arange(len(rows)), lengths)[np.argsort(column, kind="stable")]
-    column_size = np.bincount(column)
+    holder = np.repeat(np.arange(len(rows)), lengths)
+    there = ~side[holder] if across else np.ones(len(holder), bool)
+    holder = holder[there][np.argsort(column[there], kind="stable")]
+    column_size = np.bincount(column[there], minlength=column.max() + 1)
     column_start = np.cumsum(column_size) - column_size
     group = np.arange(len(rows))
     for i, mine in enumerate(np.split(column, np.cumsum(lengths)[:-1])):
+        if across and not side[i]:
+            continue
         size = column_size[mine]
         at = np.repeat(column_start[mine] - (np.cumsum(size) - size), size) + np.arange(size.sum())
         overlap = np.bincount(holder[at], minlength=len(rows))
@@ -218,22 +248,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, width: int = 5) ->
     met = matrix.select("node", F.explode("first").alias("shingle"))
     lowest = met.groupBy("shingle").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     blocks = pinned(components(met.join(lowest, "shingle").where("node > low").select("node", "low").distinct()))
-    sizes = blocks.groupBy("component").agg(F.count("*").alias("n"))
-    buckets = max(1, blocks.count() // BLOCK_ROWS)
-    tiled = (blocks.join(sizes, "component")
-             .withColumn("tiles", F.ceil(F.col("n") / BLOCK_ROWS))
-             .withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-             .withColumn("block", F.expr(f"if(tiles = 1, pmod(xxhash64(component), {buckets}), component)"))
-             .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-             .select("node", "block", (F.col("tiles") > 1).alias("cut"),
-                     F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")))
+    tiled = in_tiles(pinned(blocks.join(matrix.select("node", "n_shingles"), "node")), percent)
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
         links = _block_links(group["node"].to_numpy(), group["n_shingles"].to_numpy(),
-                             [np.frombuffer(x, np.int64) for x in group["shingles"]], percent)
+                             [np.frombuffer(x, np.int64) for x in group["shingles"]], percent, group["first"].to_numpy(bool))
         return pd.DataFrame(links[links[:, 0] != links[:, 1]], columns=["node", "low"])
 
-    links = (tiled.join(matrix.select("node", "n_shingles", "shingles"), "node").groupBy("block", "cut", "a", "b")
+    links = (tiled.withColumn("first", F.expr("own = a and a != b")).drop("own").join(matrix.select("node", "n_shingles", "shingles"), "node")
+             .groupBy("block", "a", "b")
              .applyInPandas(multiply, "node long, low long"))
     grouped = components(links).withColumnRenamed("component", "low")
     found = (sets.join(grouped, "node", "left").where("copies > 1 or low is not null")
