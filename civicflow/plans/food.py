@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
-from civicflow.functions.text import decode_values, like_any, replace_first
+from civicflow.functions.text import decode_values, like_any, replace_first, standardize_org
 from civicflow.functions.values import closed_months, iso_text_seconds
+from civicflow.plans import geocoding
 from civicflow.plans.directory import locate
 from civicflow.plans.dispatch import AS_OF
 from civicflow.sources.feeds import code_key, code_labels, decoded, feed
@@ -28,7 +31,7 @@ def published_inspections(spark: SparkSession, root: str, as_of: dt.datetime = A
     types = code_labels(spark, root, TABLE, "inspection_type")
     establishments = feed(spark, root, TABLE, "establishments").select("establishment_id", "name").distinct()
     rows = feed(spark, root, TABLE, "inspections").where(closed_months("inspected_at", PUBLISHED_FROM, as_of))
-    rows = rows.withColumn("type", decoded(code_key("type_key"), types)).where(~F.col("type").isin(UNPUBLISHED_TYPES))
+    rows = decoded(rows, types, {"type": code_key("type_key")}).where(~F.col("type").isin(UNPUBLISHED_TYPES))
     return rows.join(establishments, "establishment_id", "left").select(
         "inspection_id", "establishment_id", "name", iso_text_seconds("inspected_at").alias("inspection_date"),
         F.when(like_any("type", COMPLAINTS), "Complaint").otherwise(F.col("type")).alias("inspection_type"), "inspector_code")
@@ -60,14 +63,14 @@ def food_establishments(spark: SparkSession, root: str) -> DataFrame:
     located = locate(rows.join(latest, "license_no", "left"), "address", read_table(spark, root, "parcels", ["parcel_no", "address", "shape"]))
     kind = (F.when(F.upper("license_type") == "SMF", "Mobile Food Establishment").when(F.col("license_type").isin("SRF", "Tes"), None)
             .otherwise(decode_values("license_type", LICENSE_TYPES, F.col("license_type"))))
-    def meaning(codes: str, key: Column) -> Column:
-        return decoded(key, code_labels(spark, root, TABLE, codes))
+    for codes, name, key in [("establishment_type", "establishment_type", code_key("type_key")),
+                             ("establishment_status", "establishment_status", code_key("status_key")),
+                             ("risk", "risk_category", F.substring("risk_factor", 1, 1))]:
+        located = decoded(located, code_labels(spark, root, TABLE, codes), {name: key})
     return located.select(
         "establishment_id", "name", "address", F.regexp_replace("zip_code", "-0000$", "").alias("zip_code"), "owner_name", "license_no",
         kind.alias("license_type"), iso_text_seconds("licensed_at").alias("latest_license_date"),
-        meaning("establishment_type", code_key("type_key")).alias("establishment_type"),
-        F.initcap(meaning("establishment_status", code_key("status_key"))).alias("establishment_status"),
-        meaning("risk", F.substring("risk_factor", 1, 1)).alias("risk_category"),
+        "establishment_type", F.initcap("establishment_status").alias("establishment_status"), "risk_category",
         F.coalesce(F.col("review_days") + 30, F.lit(90)).cast("int").alias("review_frequency_days"), "location")
 
 
@@ -78,18 +81,41 @@ def food_findings(spark: SparkSession, root: str) -> DataFrame:
     items = feed(spark, root, TABLE, "finding_items").withColumn("finding_id", code_key("finding_key").cast("long")).drop("finding_key")
     items = items.groupBy("finding_id").agg(*[F.first(c).alias(c) for c in items.columns if c != "finding_id"])
     words = code_labels(spark, root, TABLE, "food_item")
-    rules, days = (code_labels(spark, root, TABLE, "violation", v) for v in ("label", "days"))
+    rules = code_labels(spark, root, TABLE, "violation")
     rows = (feed(spark, root, TABLE, "findings").withColumn("inspection_id", code_key("inspection_key").cast("long"))
             .join(published_inspections(spark, root), "inspection_id").join(items, "finding_id", "left"))
-    def word(key: str, name: str) -> Column:
-        return decoded(code_key(key), words).alias(name)
+    rows = decoded(rows, words, {name: code_key(key) for name, key in {
+        "item": "item_key", "sub_item": "subitem_key", "problem": "problem_key", "location": "area_key", "sub_location": "location_key",
+        "correction": "correction_key"}.items()})
+    rows = decoded(rows, rules, {"violation_description": code_key("violation_key")})
+    rows = decoded(rows, rules, {"days_to_correct": code_key("violation_key")}, "days")
     corrected = F.when(F.col("corrected") == "true", "Yes").when((F.col("corrected") == "false") & F.col("priority").isin("P", "F"), "No").when(
         (F.col("corrected") == "false") & (F.col("priority") == "C"), "Not required")
     return rows.select(
         "finding_id", "inspection_id", "inspection_date", "inspection_type", "establishment_id", "name", "violation_code",
-        decoded(code_key("violation_key"), rules).alias("violation_description"),
+        "violation_description",
         decode_values("priority", VIOLATION_TYPES).alias("violation_type"), decode_values("critical", YES_NO).alias("critical"),
-        word("item_key", "item"), word("subitem_key", "sub_item"), word("problem_key", "problem"), word("area_key", "location"),
-        word("location_key", "sub_location"), corrected.alias("corrected"),
-        decoded(code_key("violation_key"), days, "int").alias("days_to_correct"),
-        iso_text_seconds("corrected_at").alias("corrected_date"), word("correction_key", "correction"))
+        "item", "sub_item", "problem", "location", "sub_location", corrected.alias("corrected"), "days_to_correct",
+        iso_text_seconds("corrected_at").alias("corrected_date"), "correction")
+
+
+def unlicensed(establishments: DataFrame, licenses: DataFrame, streets: DataFrame) -> DataFrame:
+    """The rows of ``establishments`` (``establishment_id, name, owner_name, address``) at whose street and house number no business
+    license names them or their owner, two mistakes in the name allowed, and how many licenses there are at that address."""
+    place = ["street", "house_number"]
+    number, street = geocoding.split_address("address")
+    found = geocoding.meant_streets(establishments.withColumns({"street_number": number, "street_name": street}), streets).dropna(subset=place)
+    held = geocoding.meant_streets(licenses.select("license_no", "business_name", "street_number", "street_name"), streets).dropna(subset=place)
+    holders = held.select(*place, standardize_org("business_name").alias("holder")).where("holder is not null").distinct()
+    covered = found.join(holders, place).where(reduce(or_, [F.coalesce(F.levenshtein(standardize_org(c), "holder", 2) >= 0, F.lit(False))
+                                                            for c in ("name", "owner_name")])).select("establishment_id").distinct()
+    here = held.groupBy(*place).agg(F.countDistinct("license_no").alias("licenses_here"))
+    return found.join(covered, "establishment_id", "left_anti").join(here, place, "left").select(
+        "establishment_id", "name", "street", "house_number", F.coalesce("licenses_here", F.lit(0)).alias("licenses_here"))
+
+
+def unlicensed_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Active food establishments without a business license at their address."""
+    status = code_labels(spark, root, TABLE, "establishment_status")
+    active = decoded(feed(spark, root, TABLE, "establishments"), status, {"status": code_key("status_key")}).where("status = 'ACTIVE'")
+    return unlicensed(active, feed(spark, root, "building_records", "business_licenses"), read_table(spark, root, "street_segments"))

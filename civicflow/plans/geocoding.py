@@ -24,6 +24,7 @@ from civicflow.functions.text import address_key, plain_name, strip_ws
 from civicflow.operators.fuzzy import closest_names
 from civicflow.operators.tables import union_all
 from civicflow.plans.trades import TRADES
+from civicflow.session import pinned
 from civicflow.sources.feeds import feed
 
 BATCH = 1000
@@ -122,12 +123,19 @@ def house_number(col: str) -> F.Column:
     return F.regexp_extract(strip_ws(col), r"^[0-9]+", 0).try_cast("long")
 
 
+def meant_streets(typed: DataFrame, streets: DataFrame) -> DataFrame:
+    """Adds ``street, edits, house_number`` to ``typed(street_number, street_name, ...)``: the street of the map that the typed name
+    means, up to two mistakes included. Each different name is looked up once."""
+    named = typed.withColumns({"_name": plain_name("street_name"), "house_number": house_number("street_number")})
+    names = pinned(named.select(F.col("_name").alias("name")).distinct())
+    found = pinned(closest_names(names, street_forms(streets), MOST_EDITS)).select(F.col("name").alias("_name"), F.col("match").alias("street"), "edits")
+    return named.join(found, "_name", "left").drop("_name")
+
+
 def street_locations(typed: DataFrame, streets: DataFrame) -> DataFrame:
-    """Adds ``street, edits, house_number, x, y`` to ``typed(street_number, street_name, ...)``: the street of the map that the typed
-    name means, up to two mistakes included, and the point of the number in its address range. Each different name and each
-    different address is looked up once."""
-    named = typed.withColumns({"name": plain_name("street_name"), "house_number": house_number("street_number")})
-    meant = named.join(closest_names(named, street_forms(streets), MOST_EDITS).withColumnRenamed("match", "street"), "name", "left").drop("name")
+    """Adds ``x, y`` to what ``meant_streets`` finds: the point of the number in the street's address range. Each different address is
+    located once."""
+    meant = meant_streets(typed, streets)
     wanted = meant.select("street", "house_number").where("street is not null and house_number is not null").distinct()
     return meant.join(locate_on_ranges(wanted, streets).drop("gid"), ["street", "house_number"], "left")
 

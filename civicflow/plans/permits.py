@@ -16,6 +16,7 @@ from civicflow.plans import geocoding
 from civicflow.plans.dispatch import AS_OF
 from civicflow.plans.parcels import geocode_addresses, with_centroid
 from civicflow.plans.trades import TRADES
+from civicflow.session import pinned
 from civicflow.sources.feeds import code_labels, decoded, feed
 
 REVIEW_CODES = ["020", "030", "385"]
@@ -59,12 +60,13 @@ def permit_register(spark: SparkSession, root: str) -> DataFrame:
             collapse_ws("owner_address").alias("owner_address"), "contractor_name").distinct()
 
     parcels = read_table(spark, root, "parcels", ["parcel_no", "address", "shape"])
-    permits = union_tagged({name: trade(name) for name in TRADES}, "trade")
+    permits = pinned(union_tagged({name: trade(name) for name in TRADES}, "trade"))
     uses = code_labels(spark, root, "building_records", "permit_use")
     placed = place_permits(known_parcel(permits, "parcel_dirty", parcels, "permit_parcel"), parcels, read_table(spark, root, "street_segments"))
+    placed = decoded(placed, uses, {"use": F.col("use_code")})
     return placed.select("trade", "permit_no", *[iso_text_seconds(c).alias(c) for c in ("issued_at", "expires_at", "completed_at")],
                          "permit_status", "site_address", F.col("permit_parcel").alias("parcel_no"), "work",
-                         decoded(F.col("use_code"), uses).alias("use"), "zoning", "floor_area", "amount_due", "owner_name",
+                         "use", "zoning", "floor_area", "amount_due", "owner_name",
                          "owner_address", "contractor_name", "location")
 
 
@@ -96,19 +98,19 @@ def license_register(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
     """Business licenses, and contractors whose registration has not expired at ``as_of`` with their latest company name."""
     table = "building_records"
     business = known_parcel(feed(spark, root, table, "business_licenses"), "parcel_dirty", read_table(spark, root, "parcels", ["parcel_no"]))
+    business = decoded(business, code_labels(spark, root, table, "business_license"), {"license_type": F.col("license_code")})
     names = (feed(spark, root, table, "contractor_names").where("role_type = 'CON' and is_primary = 'Y'")
              .withColumn("company", F.trim(join_text(", ", "first_name", "last_name")))
              .groupBy("person_id").agg(F.max_by("company", F.struct("updated_at", "company")).alias("name")))
     contractors = feed(spark, root, table, "contractors").where(
         (F.col("role_type") == "CON") & (F.col("expires_at") >= F.lit(as_of).cast("timestamp_ntz"))).join(names, "person_id", "left")
+    contractors = decoded(contractors, code_labels(spark, root, table, "contractor_license"), {"license_type": F.col("license_code")})
     return union_tagged({
         "business": business.select(
             "license_no", F.col("business_name").alias("name"), join_text(" ", "owner_first_name", "owner_last_name").alias("holder"),
-            decoded(F.col("license_code"), code_labels(spark, root, table, "business_license")).alias("license_type"),
-            join_text(" ", "street_number", "street_prefix", "street_name").alias("address"), "parcel_no",
+            "license_type", join_text(" ", "street_number", "street_prefix", "street_name").alias("address"), "parcel_no",
             iso_text_seconds("issued_at").alias("issued_at")),
         "contractor": contractors.select(
-            "license_no", "name", F.col("master_name").alias("holder"),
-            decoded(F.col("license_code"), code_labels(spark, root, table, "contractor_license")).alias("license_type"),
+            "license_no", "name", F.col("master_name").alias("holder"), "license_type",
             iso_text_seconds("expires_at").alias("expires_at")),
     }, "register")

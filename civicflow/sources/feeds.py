@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.catalog import read_table
-from civicflow.functions.text import decode_values
 
 
 def feed(spark: SparkSession, root: str, table: str, name: str) -> DataFrame:
@@ -19,12 +18,15 @@ def code_key(col: str) -> Column:
     return F.regexp_replace(col, r"\.0$", "")
 
 
-def code_labels(spark: SparkSession, root: str, table: str, kind: str, value: str = "label") -> dict:
-    """What the codes of one kind mean. The list of codes is a fixed reference feed, read into the plan."""
-    rows = feed(spark, root, table, "code_labels").where(F.col("kind") == kind).select("code", value).distinct()
-    return {r["code"]: r[value] for r in rows.collect()}
+def code_labels(spark: SparkSession, root: str, table: str, kind: str) -> DataFrame:
+    """``(code, label, days)``: what the codes of one kind mean, one row for each."""
+    return feed(spark, root, table, "code_labels").where(F.col("kind") == kind).groupBy("code").agg(
+        F.min("label").alias("label"), F.min("days").alias("days"))
 
 
-def decoded(col: Column, labels: dict, type_: str = "string") -> Column:
-    """The label of a code; null for unknown ones."""
-    return decode_values(col, labels).cast(type_) if labels else F.lit(None).cast(type_)
+def decoded(df: DataFrame, labels: DataFrame, keys: dict[str, Column], value: str = "label") -> DataFrame:
+    """Adds (or replaces) one column for each of ``keys``: the label of that code, null for unknown ones. The number of rows stays."""
+    for name, key in keys.items():
+        meaning = labels.select(F.col("code").alias("_key"), F.col(value).alias(name))
+        df = df.withColumn("_key", key).drop(name).join(meaning, "_key", "left").drop("_key")
+    return df
