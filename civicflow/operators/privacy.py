@@ -9,10 +9,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,40 +120,38 @@ def apply_place_rules(df: DataFrame, value: str, resolved: DataFrame, out: str,
     return joined.withColumns(cols).drop("_pm", "_pr")
 
 
-class KeywordRules:
-    """Ordered contains-rules ``(keyword, replacement)`` behind one automaton, which reads a value once however many rules there are.
-
-    In a keyword ``%`` stands for any run of characters and ``_`` for any one; the automaton then holds its longest plain piece,
-    and the whole keyword is compared where that is found."""
-
-    def __init__(self, rules: list[tuple[str, str]]):
-        from ahocorasick import Automaton
-        self.wild = {i: re.compile(re.escape(k).replace("%", ".*").replace("_", "."), re.S) for i, (k, _) in enumerate(rules) if set(k) & set("%_")}
-        held: dict[str, list[int]] = {}
-        for i, (keyword, _) in enumerate(rules):
-            held.setdefault(max(re.split("[%_]", keyword), key=len), []).append(i)
-        self.everywhere = held.pop("", [])
-        self.automaton = Automaton()
-        for piece, places in held.items():
-            self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
-        # A rule that fires leaves a known text, so what the later rules make of it is settled here, from the last rule on.
-        self.finals = [replacement for _, replacement in rules]
-        for i in reversed(range(len(rules))):
-            later = self.first(self.finals[i], i)
-            if later is not None:
-                self.finals[i] = self.finals[later]
-
-    def first(self, value: str, after: int = -1) -> int | None:
-        """The first rule after number ``after`` whose keyword ``value`` contains."""
-        found = {id(places): places for _, places in self.automaton.iter(value)} if len(self.automaton) else {}
-        return min((i for places in [self.everywhere, *found.values()] for i in places
-                    if i > after and (i not in self.wild or self.wild[i].search(value))), default=None)
-
-    def final(self, value: str) -> str | None:
-        """What all rules make of ``value``; None if none applies."""
-        rule = self.first(value)
-        return None if rule is None else self.finals[rule]
+def _keyword_pattern(keyword: str) -> str:
+    """Where a keyword occurs: ``%`` stands for any run of characters and ``_`` for any one."""
+    return "(?s)" + re.escape(keyword).replace("%", ".*").replace("_", ".")
+
+
+def _any_of(words: list[str]) -> str:
+    """One pattern for the longest of ``words`` at a position. Words share what they begin with, as in a tree of letters, so a text is
+    read the same way however many there are."""
+    tree: dict = {}
+    for word in words:
+        node = tree
+        for letter in word:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def pattern(node: dict) -> str:
+        ways = [re.escape(letter) + pattern(below) for letter, below in node.items() if letter]
+        return f"(?:{'|'.join(ways)}){'?' if '' in node else ''}" if ways else ""
+    return pattern(tree)
+
+
+def _settled(rules: list[tuple[str, str]]) -> list[str]:
+    """What a value becomes if each rule is the first to apply: its replacement, and what the later rules make of that."""
+    finals, applying = [replacement for _, replacement in rules], {}
+    patterns = [re.compile(_keyword_pattern(keyword)) for keyword, _ in rules]
+    for i in reversed(range(len(rules))):
+        text = finals[i]
+        if text not in applying:
+            applying[text] = [j for j, pattern in enumerate(patterns) if pattern.search(text)]
+        later = next((j for j in applying[text] if j > i), None)
+        finals[i] = text if later is None else finals[later]
+    return finals
 
 
 def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "match_value",
@@ -167,13 +164,20 @@ def keyword_rules(rules: DataFrame, order: str = "rule_order", keyword: str = "m
 def apply_keyword_rules(df: DataFrame, value: str, flag: str, rules: list[tuple[str, str]]) -> DataFrame:
     """Apply ordered contains-rules: a value that contains a keyword (case-sensitive) becomes the rule's replacement and
     ``flag`` turns true; later rules see the new value. Nulls stay null."""
-    @F.pandas_udf("string")
-    def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        keywords = KeywordRules(rules)
-        for batch in batches:
-            yield batch.map(keywords.final, na_action="ignore").astype(object)
-
-    return df.withColumn("_found", replaced(value)).withColumns({
+    if not rules:
+        return df
+    first: dict[str, int] = {}
+    for i, (keyword, _) in enumerate(rules):
+        first.setdefault(keyword, i)
+    plain = {k: i for k, i in first.items() if k and not set(k) & set("%_")}
+    # Where a keyword is found, so are the keywords it begins with.
+    rank = {k: min(plain[k[:n]] for n in range(1, len(k) + 1) if k[:n] in plain) for k in plain}
+    found = F.regexp_extract_all(value, F.lit(f"(?=({_any_of(list(plain))}))"), F.lit(1)) if plain else F.array().cast("array<string>")
+    ranks = F.from_json(F.lit(json.dumps(rank)), "map<string,int>")
+    hits = [F.array_min(F.transform(found, lambda k: F.try_element_at(ranks, k))), F.lit(None).cast("int")]
+    hits += [F.when(F.col(value).rlike(_keyword_pattern(k)), F.lit(i)) for k, i in first.items() if k not in plain]
+    final = F.get(F.from_json(F.lit(json.dumps(_settled(rules))), "array<string>"), F.least(*hits))
+    return df.withColumn("_found", final).withColumns({
         value: F.coalesce("_found", value), flag: F.col("_found").isNotNull() | F.col(flag)}).drop("_found")
 
 
