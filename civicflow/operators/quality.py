@@ -6,7 +6,9 @@ can be published or asserted on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -34,6 +36,15 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         "column", F.col("nulls").cast("bigint"))
 
 
+def observe_nulls(df: DataFrame, columns: list[str]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``df``, and a function that returns the number of nulls in each of ``columns``. They are counted while ``df`` is
+    written or otherwise read whole, without another pass; ask only afterwards, and only if there were rows."""
+    if not columns:
+        return df, dict
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), lambda: dict(seen.get)
+
+
 def assert_unique_names(names: list[str]) -> None:
     """Fail when normalized column names collide."""
     seen: dict[str, int] = {}

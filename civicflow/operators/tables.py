@@ -4,15 +4,22 @@ forward in numbered generations.
 A generation is a Parquet folder ``<table>/gen=NNNNNN`` written by one Spark job; Spark's committer writes
 ``_SUCCESS`` only after every task has committed, so readers take the newest generation that has it, a
 half-written generation is never read, and the previous generation stays readable as the old table.
+
+Large tables that change a little at a time are kept by key range instead: a change writes the ranges that it touches to
+a new folder, and a small list, itself kept in generations, says where each range is.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.operators.quality import observe_nulls
+
 
 # ---- row-level changes (each a single projection or join) ----------------------------------------------
 
@@ -53,12 +60,14 @@ def upsert_by_key(master: DataFrame, delta: DataFrame, key: list[str]) -> DataFr
     return master.join(delta.select(*key).distinct(), key, "left_anti").unionByName(delta)
 
 
+def new_rows(master: DataFrame, delta: DataFrame, key: list[str]) -> DataFrame:
+    """Delta rows whose (non-null) key the master lacks."""
+    return delta.dropna(subset=key).join(master.select(*key), key, "left_anti").select(*delta.columns)
+
+
 def insert_new_only(master: DataFrame, delta: DataFrame, key: list[str]) -> DataFrame:
     """Master plus delta rows whose (non-null) key the master lacks, so first-seen values are kept."""
-    fresh = delta
-    for k in key:
-        fresh = fresh.where(F.col(k).isNotNull())
-    return master.unionByName(fresh.join(master.select(*key).distinct(), key, "left_anti"))
+    return master.unionByName(new_rows(master, delta, key))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -138,3 +147,57 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
     """All complete batches of an append-only table, or None before the first."""
     paths = [generation_path(table, n) for n, done in generations(spark, table) if done]
     return spark.read.parquet(*paths) if paths else None
+
+
+# ---- tables kept by key range -----------------------------------------------------------------------------
+
+KEYS_A_RANGE = 100_000
+
+
+def _range_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """Where the rows of each key range are."""
+    current = read_current(spark, f"{table}/folders")
+    return {r["key_range"]: r["folder"] for r in current.collect()} if current is not None else {}
+
+
+def _write_ranges(spark: SparkSession, table: str, rows: DataFrame, key: str, width: int) -> dict[str, str]:
+    """Write ``rows`` to a new folder by key range; returns where each range is. Rows without a key have their own."""
+    folder = f"{table}/ranges/{uuid.uuid4().hex}"
+    ranged = rows.withColumn("key_range", F.floor(F.col(key) / F.lit(width)).cast("long"))
+    ranged.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(folder)
+    fs, path = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return {name: f"{folder}/{name}" for name in names if name.startswith("key_range=")}
+
+
+def read_ranges(spark: SparkSession, table: str) -> DataFrame | None:
+    """All rows of a table kept by key range, or None before the first."""
+    folders = _range_folders(spark, table)
+    return spark.read.parquet(*folders.values()) if folders else None
+
+
+def merge_ranges(spark: SparkSession, table: str, rows: DataFrame, key: str,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], width: int = KEYS_A_RANGE,
+                 required: list[str] | None = None) -> DataFrame:
+    """Merge ``rows`` into a table kept by ranges of the numeric ``key``, ``width`` keys each; returns the table.
+
+    ``rows`` is computed once, as it is written. ``merge(old, new)`` then sees only ranges that the table has and ``rows``
+    touches; other ranges are neither read nor written. The new ranges count from the moment that the list of folders is
+    replaced, so a stop leaves the old table whole. Nulls in the ``required`` columns are counted during the write, and
+    if there are any the table stays as it was and ``ValueError`` names them. The columns of ``rows`` must not include
+    ``key_range``.
+    """
+    counted, nulls = observe_nulls(rows, required or [])
+    new = _write_ranges(spark, table, counted, key, width)
+    missing = {c: n for c, n in nulls().items() if n} if new else {}
+    if missing:
+        raise ValueError(f"required values are missing: {missing}")
+    old = _range_folders(spark, table)
+    both = sorted(new.keys() & old.keys())
+    if both:
+        merged = merge(spark.read.parquet(*[old[r] for r in both]), spark.read.parquet(*[new[r] for r in both]))
+        new |= _write_ranges(spark, table, merged, key, width)
+    if new:
+        rotate_snapshot(spark, f"{table}/folders", spark.createDataFrame(sorted((old | new).items()), "key_range string, folder string"))
+    current = read_ranges(spark, table)
+    return spark.createDataFrame([], rows.schema) if current is None else current

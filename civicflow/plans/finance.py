@@ -107,9 +107,11 @@ def escrow_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_balances(spark: SparkSession, table: str, balances: DataFrame) -> DataFrame:
-    """Adds the items that the balance table lacks; loading a file again, also after a stop, adds no row twice."""
-    current = tables.read_current(spark, table)
-    return tables.rotate_snapshot(spark, table, balances if current is None else tables.insert_new_only(current, balances, ["item_num"]))
+    """Appends the items that the balance table lacks, leaving its other files as they are; loading a file again, also after
+    a stop, adds no row twice."""
+    loaded = tables.read_batches(spark, table)
+    tables.append_batch(spark, table, balances if loaded is None else tables.new_rows(loaded, balances, ["item_num"]))
+    return tables.read_batches(spark, table)
 
 
 def escrow_balance_load(spark: SparkSession, root: str) -> DataFrame:

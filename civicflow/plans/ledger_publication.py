@@ -54,13 +54,9 @@ def violation_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_portal_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Send the ledger by key in batches of 20,000 rows and upsert the target table; returns the batch report."""
-    ledger = tickets.ticket_violation_ledger(spark, root).cache()
-    report = publish.send_batches(ledger, "ticket_id", validating_sender).cache()
-    report.count()
-    publish.upsert_table(spark, work_path(spark, "ledger_portal", uuid.uuid4().hex), ledger, ["ticket_id"])
-    ledger.unpersist()
-    return report
+    """Send the ledger by key in batches of 20,000 rows, the target table holding what was taken; returns the batch report."""
+    return publish.send_and_upsert(spark, work_path(spark, "ledger_portal", uuid.uuid4().hex),
+                                   tickets.ticket_violation_ledger(spark, root), "ticket_id", validating_sender)
 
 
 def published_view_replace(spark: SparkSession, root: str) -> DataFrame:

@@ -72,44 +72,24 @@ def master_rows(issues: DataFrame, regions: DataFrame) -> DataFrame:
     return enrich(latest_per_issue(poll_rows(issues)).drop("fetched_at"), regions)
 
 
-# Ids per master partition. Issue ids are assigned in increasing order, so polls, which carry recently
-# changed issues, mostly fall in the newest ranges; each partition holds at most this many ids.
-MASTER_ID_RANGE = 100_000
-
-
 def upsert_polls(spark: SparkSession, issues: DataFrame, regions: DataFrame, master: str,
-                 id_range: int = MASTER_ID_RANGE) -> DataFrame:
+                 id_range: int = tables.KEYS_A_RANGE) -> DataFrame:
     """Merge polled rows into the persistent master; returns the master.
 
-    The master is kept by id range. A batch writes the ranges that its ids fall in to a new folder and then, in one
-    step, a new list of where each range is; so its cost follows the batch, and a stop leaves the old master whole.
+    Issue ids are assigned in increasing order, so polls, which carry recently changed issues, mostly fall in the newest id
+    ranges, and only those are rewritten. Only polled rows are placed in their neighborhoods; others keep theirs.
     Merging the same rows again changes nothing, so polls may be split over batches in any way and batches repeated.
     """
-    bucket = F.floor(F.col("id") / F.lit(id_range)).cast("long")
-    rows = poll_rows(issues).withColumn("bucket", bucket)
-    where = _range_folders(spark, master)
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    if touched:
-        known = [where[b] for b in touched if b in where]
-        if known:
-            rows = rows.unionByName(spark.read.parquet(*known).withColumn("bucket", bucket).select(*rows.columns))
-        folder = f"{master}/ranges/{uuid.uuid4().hex}"
-        enrich(latest_per_issue(rows), regions).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(folder)
-        where |= {b: f"{folder}/bucket={b}" for b in touched}
-        tables.rotate_snapshot(spark, f"{master}/folders", spark.createDataFrame(sorted(where.items()), "bucket long, folder string"))
-    return read_master(spark, master) if where else master_rows(issues, regions)  # nothing has landed yet
-
-
-def _range_folders(spark: SparkSession, master: str) -> dict[int, str]:
-    """Where the rows of each id range of the master are."""
-    current = tables.read_current(spark, f"{master}/folders")
-    return {r["bucket"]: r["folder"] for r in current.collect()} if current is not None else {}
-
-
-def read_master(spark: SparkSession, master: str) -> DataFrame:
-    """The current service-request master."""
-    return spark.read.parquet(*_range_folders(spark, master).values()).select(
-        *MASTER_COLUMNS, "days_to_close", "neighborhood", "council_district")
+    polled = enrich(latest_per_issue(poll_rows(issues)), regions)
+    tables.merge_ranges(spark, master, polled, "id", lambda old, new: latest_per_issue(old.unionByName(new)), id_range)
+    current = read_master(spark, master)
+    return polled.drop("fetched_at") if current is None else current  # nothing has landed yet
+
+
+def read_master(spark: SparkSession, master: str) -> DataFrame | None:
+    """The current service-request master, or None before the first poll."""
+    rows = tables.read_ranges(spark, master)
+    return None if rows is None else rows.drop("fetched_at")
 
 
 def public_view(master: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from civicflow.plans import crime, geocoding, ledger_publication, tickets
 from civicflow.sinks import publish
 
 
-def test_batched_send_retries_once_and_covers_every_row(spark, sf001):
+def test_batched_send_retries_once_and_covers_every_row(spark, sf001, tmp_path):
     ledger = tickets.ticket_violation_ledger(spark, sf001)
     failed_once = set()
 
@@ -23,7 +23,7 @@ def test_batched_send_retries_once_and_covers_every_row(spark, sf001):
             failed_once.add(key)  # failures are made up for the test
             raise ConnectionError("endpoint refused the batch")
 
-    report = publish.send_batches(ledger, "ticket_id", flaky, batch_size=100).collect()
+    report = publish.send_and_upsert(spark, str(tmp_path / "t"), ledger, "ticket_id", flaky, batch_size=100).collect()
     assert sum(r.rows for r in report) == ledger.count()
     assert all(r.rows <= 100 and r.attempts in (1, 2) for r in report)
     assert sorted(r.batch for r in report) == list(range(1, len(report) + 1))
@@ -106,7 +106,7 @@ def test_batch_failing_twice_fails_the_job(spark):
         raise ConnectionError("endpoint down")  # made up for the test
 
     with pytest.raises(Exception):
-        publish.send_batches(df, "ticket_id", broken, batch_size=5).collect()
+        publish.deliver(df, "ticket_id", broken, batch_size=5).collect()
 
 
 def test_conform_fails_on_uncastable_values(spark):
