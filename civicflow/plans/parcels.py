@@ -100,40 +100,48 @@ def timeline(parcels: DataFrame, tickets: DataFrame, actions: DataFrame) -> Data
             .orderBy("parcel_no", "event_date"))
 
 
-def mart(parcels: DataFrame, tickets: DataFrame, actions: DataFrame) -> dict[str, DataFrame]:
-    """The parcel mart: unique parcels with child counts, child tables restricted to known parcels, orphan
-    reports and the repeated parcel numbers."""
-    known = parcels.where(F.col("parcel_no").isNotNull())
-    unique = (known.groupBy("parcel_no").agg(F.min(F.struct("address", "owner_name")).alias("_r"))
-              .select("parcel_no", "_r.address", "_r.owner_name"))
-    unnumbered = parcels.where(F.col("parcel_no").isNull()).select("parcel_no", "address", "owner_name")
-    t = tickets.withColumn("parcel_clean", clean_parcel_number("parcel_no"))
-    a = actions.withColumn("parcel_clean", clean_parcel_number("parcel_dirty"))
-    t_counts = t.groupBy(F.col("parcel_clean").alias("_p")).agg(F.count(F.lit(1)).alias("ticket_count"))
-    a_counts = a.groupBy(F.col("parcel_clean").alias("_p")).agg(F.count(F.lit(1)).alias("action_count"))
-    summary = (unique.join(t_counts, F.col("parcel_no") == F.col("_p"), "left").drop("_p")
-               .join(a_counts, F.col("parcel_no") == F.col("_p"), "left").drop("_p")
-               .select("parcel_no", "address", "owner_name",
-                       F.coalesce("ticket_count", F.lit(0)).cast("bigint").alias("ticket_count"),
-                       F.coalesce("action_count", F.lit(0)).cast("bigint").alias("action_count")))
-    summary = summary.unionByName(unnumbered.select(
-        "parcel_no", "address", "owner_name", F.lit(0).cast("bigint").alias("ticket_count"),
-        F.lit(0).cast("bigint").alias("action_count")))
+def unique_parcels(parcels: DataFrame) -> DataFrame:
+    """One row for each parcel number, and how many ``rows`` it had."""
+    return (parcels.where("parcel_no is not null").groupBy("parcel_no")
+            .agg(F.min(F.struct("address", "owner_name")).alias("_r"), F.count("*").alias("rows"))
+            .select("parcel_no", "_r.address", "_r.owner_name", "rows"))
+
+
+def matched_children(children: DataFrame, number: str, unique: DataFrame) -> DataFrame:
+    """``children`` with their cleaned parcel number as ``parcel_clean`` and ``parcel_match``: ``known``, ``unknown``, or
+    ``none`` for rows without a number."""
     numbers = unique.select(F.col("parcel_no").alias("_known"))
-    return {
-        "parcels": summary,
-        "tickets": t.join(numbers, F.col("parcel_clean") == F.col("_known"), "left_semi"),
-        "case_actions": a.join(numbers, F.col("parcel_clean") == F.col("_known"), "left_semi"),
-        "ticket_orphans": quality.orphans(t, numbers, "parcel_clean", "_known"),
-        "case_action_orphans": quality.orphans(a, numbers, "parcel_clean", "_known"),
-        "duplicate_parcels": quality.duplicate_keys(parcels, ["parcel_no"], "rows"),
-    }
+    rows = children.withColumn("parcel_clean", clean_parcel_number(number))
+    return (rows.join(numbers, F.col("parcel_clean") == F.col("_known"), "left")
+            .withColumn("parcel_match", F.when(F.col("_known").isNotNull(), "known").when(F.col("parcel_clean").isNotNull(), "unknown").otherwise("none"))
+            .drop("_known"))
+
+
+def build_mart(spark: SparkSession, parcels: DataFrame, tickets: DataFrame, actions: DataFrame, target: str) -> DataFrame:
+    """Write the parcel mart to the new folder ``target`` and return its ``parcels``: unique parcels, and every row without a
+    number, with counts of their tickets and case actions.
+
+    ``tickets`` and ``case_actions`` are written once each, in parts by ``parcel_match``: ``known`` is the child table of the
+    mart, ``unknown`` the report of orphans. ``parcel_numbers`` has one row for each number with the ``rows`` that it had;
+    those above one are repeated. Every later table is made from what was written, so no input is read or matched twice.
+    """
+    unique_parcels(parcels).write.parquet(f"{target}/parcel_numbers")
+    unique = spark.read.parquet(f"{target}/parcel_numbers")
+    summary = unique.drop("rows")
+    for name, rows, number, count in (("tickets", tickets, "parcel_no", "ticket_count"),
+                                      ("case_actions", actions, "parcel_dirty", "action_count")):
+        matched_children(rows, number, unique).write.partitionBy("parcel_match").parquet(f"{target}/{name}")
+        counts = child_rows(spark, target, name).groupBy(F.col("parcel_clean").alias("parcel_no")).agg(F.count("*").alias(count))
+        summary = summary.join(counts, "parcel_no", "left").fillna(0, [count])
+    unnumbered = parcels.where("parcel_no is null").select(
+        "parcel_no", "address", "owner_name", F.lit(0).cast("long").alias("ticket_count"), F.lit(0).cast("long").alias("action_count"))
+    summary.unionByName(unnumbered).write.parquet(f"{target}/parcels")
+    return spark.read.parquet(f"{target}/parcels")
 
 
-def write_mart(tables: dict[str, DataFrame], target: str) -> None:
-    """Write every mart table under ``target`` (one Parquet dataset each, replaced whole)."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+def child_rows(spark: SparkSession, target: str, name: str, match: str = "known") -> DataFrame:
+    """Rows of a child table of the mart by how their parcel number matched."""
+    return spark.read.parquet(f"{target}/{name}").where(F.col("parcel_match") == match)
 
 
 def geocode_addresses(df: DataFrame, parcels: DataFrame, key_col: str = "address_key") -> DataFrame:
@@ -207,11 +215,8 @@ def parcel_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def parcel_mart(spark: SparkSession, root: str) -> DataFrame:
     """Builds and writes the whole mart under the shared working folder; returns the parcel table written."""
-    tables = mart(read_table(spark, root, "parcels"), read_table(spark, root, "tickets"),
-                  read_table(spark, root, "case_actions"))
-    target = work_path(spark, "parcel_mart", uuid.uuid4().hex)
-    write_mart(tables, target)
-    return spark.read.parquet(f"{target}/parcels")
+    return build_mart(spark, read_table(spark, root, "parcels", ["parcel_no", "address", "owner_name"]), read_table(spark, root, "tickets"),
+                      read_table(spark, root, "case_actions"), work_path(spark, "parcel_mart", uuid.uuid4().hex))
 
 
 def seeded_row_shuffle(spark: SparkSession, root: str) -> DataFrame:

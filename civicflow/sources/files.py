@@ -3,16 +3,22 @@ exports, and GeoJSON layers.
 
 Every reader is a distributed scan; only schema-level metadata (header names, a sheet's column titles,
 the presence of a dated file) is looked at on the driver.
+
+JSON of unknown shape is parsed once into variant values, which are kept under the shared checkpoint folder; both its
+columns and its rows come from those.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import (ArrayType, DataType, DecimalType, DoubleType, NullType, StringType, StructField, StructType,
+                               VariantType)
 
+from civicflow.session import pinned
 from civicflow.sources.schema import flatten_nested, normalize_columns, strict_name
 
 
@@ -58,42 +64,67 @@ def dated_csv_scan(spark: SparkSession, folder: str, prefix: str, as_of: dt.date
     return df.withColumn("drop_date", F.to_date(stamp_text, "MMddyyyy"))
 
 
+def _column_type(kind: DataType) -> DataType:
+    """The type in which values found in JSON are kept: text where documents disagree or hold only nulls, doubles for
+    fractions."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _column_type(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_column_type(kind.elementType))
+    if isinstance(kind, (VariantType, NullType)):
+        return StringType()
+    return DoubleType() if isinstance(kind, DecimalType) and kind.scale else kind
+
+
+def json_values(spark: SparkSession, path: str, multi_line: bool = False, field: str | None = None) -> DataFrame:
+    """The JSON documents under ``path``, or one ``field`` of each, as a column ``value`` of the type that fits them all."""
+    docs = spark.read.option("singleVariantColumn", "doc").option("multiLine", multi_line).json(path)
+    docs = pinned(docs.select(F.variant_get("doc", f"$['{field}']", "variant").alias("doc")) if field else docs)
+    found = docs.agg(F.schema_of_variant_agg("doc")).first()[0]
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], found)
+    kind = _column_type(StructType.fromDDL(f"value {ddl}")["value"].dataType)
+    return docs.select(F.col("doc").cast(kind).alias("value"))
+
+
 def paged_json_scan(spark: SparkSession, path: str, records: str, fields: list[str],
                     record_schema: StructType | None = None, sep: str = "_", multi_line: bool = False) -> DataFrame:
     """Concatenate the ``records`` arrays of landed JSON pages, flatten nested records to ``parent_child``
-    columns and keep an allow-list of fields; a listed field no page carries is a typed null column.
+    columns and keep an allow-list of fields; a listed field no page carries is a null text column.
 
-    Pages are one JSON document per line, or one per file with ``multi_line``."""
-    reader = spark.read.option("multiLine", multi_line)
+    Pages are one JSON document per line, or one per file with ``multi_line``. With a ``record_schema`` they are read
+    in one pass, and nothing is kept."""
     if record_schema is not None:
-        reader = reader.schema(StructType().add(records, ArrayType(record_schema)))
-    pages = reader.json(path)
-    rows = flatten_nested(pages.select(F.explode(records).alias("r")).select("r.*"), sep)
+        schema = StructType().add(records, ArrayType(record_schema))
+        pages = spark.read.option("multiLine", multi_line).schema(schema).json(path).select(F.col(records).alias("value"))
+    else:
+        pages = json_values(spark, path, multi_line, records)
+        if not isinstance(getattr(pages.schema["value"].dataType, "elementType", None), StructType):  # no page holds a record
+            pages = spark.createDataFrame([], "value array<struct<>>")
+    rows = flatten_nested(pages.select(F.explode("value").alias("r")).select("r.*"), sep)
     return rows.select(*[F.col(f"`{f}`") if f in rows.columns else F.lit(None).cast(StringType()).alias(f)
                          for f in fields])
 
 
+SHEET = ("columns struct<data: array<struct<title: string>>>, "
+         "rows array<struct<rowNumber: long, cells: array<struct<displayValue: string, value: string>>>>")
+
+
 def sheet_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Sheet exports (``columns: {data: [{id, title}]}``, ``rows: [{rowNumber, cells: [{displayValue, value}]}]``)
-    to a table: cell i belongs to column i; the value is displayValue, or value when that is null or empty.
-    All sheets of one path share their columns."""
-    sheet = spark.read.option("multiLine", multi_line).json(path)
-    titles = [r["title"] for r in sheet.select(F.posexplode("columns.data").alias("pos", "c"))
-              .select("pos", "c.title").distinct().orderBy("pos").collect()]
-    rows = sheet.select(F.explode("rows").alias("row"))
+    to a table of text: cell i belongs to column i; the value is displayValue, or value when that is null or empty.
+    All sheets of one path share their columns, so the titles are those of the first."""
+    sheet = spark.read.option("multiLine", multi_line).schema(SHEET).json(path)
+    first = sheet.select("columns.data.title").where("title is not null").first()
     cells = []
-    for i, title in enumerate(titles):
+    for i, title in enumerate(first["title"] if first else []):
         cell = F.get(F.col("row.cells"), i)
-        value = F.coalesce(F.nullif(cell["displayValue"].cast("string"), F.lit("")), cell["value"].cast("string"))
-        cells.append(value.alias(strict_name(title)))
-    return rows.select(F.col("row.rowNumber").alias("row_number"), *cells)
+        cells.append(F.coalesce(F.nullif(cell["displayValue"], F.lit("")), cell["value"]).alias(strict_name(title)))
+    return sheet.select(F.explode("rows").alias("row")).select(F.col("row.rowNumber").alias("row_number"), *cells)
 
 
 def record_scan(spark: SparkSession, path: str, style: str = "strict", multi_line: bool = False) -> DataFrame:
     """Sparse ``{id, fields: {label: value}}`` records to one wide table over the union of cleaned labels."""
-    recs = spark.read.option("multiLine", multi_line).json(path)
-    wide = recs.select("id", "fields.*")
-    return normalize_columns(wide, style)
+    return normalize_columns(json_values(spark, path, multi_line).select("value.id", "value.fields.*"), style)
 
 
 CRM_SKIP = {"attributes", "type", "url"}
@@ -134,14 +165,19 @@ GEOMETRY_SCHEMAS = {
 }
 
 
-def geojson_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """GeoJSON feature collections to property columns plus ``geometry_type`` and ``geom``: a point struct, a
-    line (parts, vertices) or a polygon (parts, rings, vertices), decoded by geometry type."""
+def geojson_scan(spark: SparkSession, path: str, multi_line: bool = False, properties: list[str] | None = None) -> DataFrame:
+    """GeoJSON feature collections to property columns plus ``geometry_type`` and ``point`` (a struct), ``line`` (parts,
+    vertices) or ``polygon`` (parts, rings, vertices), decoded by geometry type.
+
+    Without a list of ``properties`` there is a column for each that any feature has; features are then kept under the
+    shared checkpoint folder, so that files are parsed once."""
     schema = ("features array<struct<type:string, properties:map<string,string>, "
               "geometry:struct<type:string, coordinates:string>>>")
     fc = spark.read.option("multiLine", multi_line).schema(schema).json(path)
     feats = fc.select(F.explode("features").alias("f"))
-    keys = [r["k"] for r in feats.select(F.explode(F.map_keys("f.properties")).alias("k")).distinct().collect()]
+    if properties is None:
+        feats = pinned(feats)
+        properties = [r["k"] for r in feats.select(F.explode(F.map_keys("f.properties")).alias("k")).distinct().collect()]
     coords = F.col("f.geometry.coordinates")
     gtype = F.col("f.geometry.type")
     pt = F.from_json(coords, GEOMETRY_SCHEMAS["Point"])
@@ -154,6 +190,6 @@ def geojson_scan(spark: SparkSession, path: str, multi_line: bool = False) -> Da
              .when(gtype == "MultiLineString", F.transform(mline, lambda p: F.transform(p, lambda v: F.struct(v[0].alias("x"), v[1].alias("y"))))))
     polys = (F.when(gtype == "Polygon", F.transform(F.array(poly), lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(v[0].alias("x"), v[1].alias("y"))))))
              .when(gtype == "MultiPolygon", F.transform(mpoly, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))))
-    return feats.select(*[F.col("f.properties").getItem(k).alias(strict_name(k)) for k in sorted(keys)],
+    return feats.select(*[F.col("f.properties").getItem(k).alias(strict_name(k)) for k in sorted(properties)],
                         gtype.alias("geometry_type"), point.alias("point"), lines.alias("line"),
                         polys.alias("polygon"))

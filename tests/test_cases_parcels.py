@@ -114,3 +114,20 @@ def test_geocoded_addresses_match_brute_force(spark, odd):
         answers = roll.get(r["address_key"], [(None, None)])
         point = None if r["x"] is None else pytest.approx((r["x"], r["y"]), abs=1e-3)
         assert any(number == r["parcel_no"] and at == point for number, at in answers)
+
+
+def test_mart_tables(spark, tmp_path):
+    target = str(tmp_path / "mart")
+    roll = spark.createDataFrame([("01.", "1 OAK", "ANN"), ("01.", "1 OAK", "BO"), ("02.", "2 OAK", None), (None, "3 OAK", "CY"), (None, "3 OAK", "CY")],
+                                 "parcel_no string, address string, owner_name string")
+    fined = spark.createDataFrame([(1, "0-1"), (2, "01."), (3, "9"), (4, None), (5, "02")], "ticket_id long, parcel_no string")
+    steps = spark.createDataFrame([(1, "02.0"), (2, "77")], "action_id long, parcel_dirty string")
+    out = parcels.build_mart(spark, roll, fined, steps, target)
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        ("01.", "1 OAK", "ANN", 2, 0), ("02.", "2 OAK", None, 1, 1), (None, "3 OAK", "CY", 0, 0), (None, "3 OAK", "CY", 0, 0)]
+
+    def ids(name, match):
+        return sorted(r[0] for r in parcels.child_rows(spark, target, name, match).collect())
+    assert [ids("tickets", m) for m in ("known", "unknown", "none")] == [[1, 2, 5], [3], [4]]
+    assert [ids("case_actions", m) for m in ("known", "unknown", "none")] == [[1], [2], []]
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/parcel_numbers").where("rows > 1").select("parcel_no", "rows").collect()] == [("01.", 2)]
