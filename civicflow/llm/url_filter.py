@@ -64,7 +64,7 @@ def fit_url_classifier(labelled: DataFrame) -> PipelineModel:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled addresses that come with this module."""
+    """``(url, label, name)``: the labelled addresses that come with this module, two for each site name."""
     return spark.sql(Path(__file__).with_name("url_labels.sql").read_text())
 
 

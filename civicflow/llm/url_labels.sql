@@ -1,32 +1,51 @@
--- Web addresses labelled by hand: 1 for gambling, pill shops, advertising trackers and the like, 0 for ordinary pages.
--- All are invented, on names reserved for examples.
-SELECT * FROM VALUES
-  ('http://casino-royal.example.com/en/12', 1), ('https://www.online-casino.example.net/de/play', 1),
-  ('https://m.casino-bonus.example.org/fr/88.html', 1), ('http://casino-win-now.example.com/es/5', 1),
-  ('https://big-win.example.com/en/jackpot', 1), ('http://www.win-cash.example.org/en/4411', 1),
-  ('https://free-bets.example.org/en/today', 1), ('http://best-bets.example.net/fr/3', 1),
-  ('https://m.sport-bets.example.com/de/odds', 1), ('https://free-spins.example.com/en/7', 1),
-  ('http://free-money.example.net/es/now', 1), ('https://www.free-slots.example.com/en/900.html', 1),
-  ('http://poker-slots.example.org/en/lobby', 1), ('https://www.cheap-pills.example.net/en/buy', 1),
-  ('http://cheap-meds.example.com/de/77', 1), ('https://m.pills-online.example.org/fr/order', 1),
-  ('https://buy-pills.example.com/es/10', 1), ('http://www.cheap-viagra.example.com/en/1.html', 1),
-  ('https://ads-track.example.net/pixel/1', 1), ('http://www.ads-server.example.com/en/55', 1),
-  ('https://m.click-ads.example.org/de/9', 1), ('http://track-click.example.com/fr/2', 1),
-  ('https://ads.pop-under.example.net/en/3', 1), ('https://ad-track.example.com/es/collect', 1),
-  ('http://news.example.com/en/12', 0), ('https://www.library.example.net/de/catalogue', 0),
-  ('https://m.weather.example.org/fr/88.html', 0), ('http://recipes.example.com/es/5', 0),
-  ('https://blog.gardening.example.com/en/roses', 0), ('http://www.museum.example.org/en/4411', 0),
-  ('https://university.example.org/en/courses', 0), ('http://travel-notes.example.net/fr/3', 0),
-  ('https://m.football-club.example.com/de/team', 0), ('https://history.example.com/en/7', 0),
-  ('http://wiki.example.net/es/portada', 0), ('https://www.theatre.example.com/en/900.html', 0),
-  ('http://chess-school.example.org/en/lessons', 0), ('https://www.hospital.example.net/en/visit', 0),
-  ('http://thehandbook.example.com/de/77', 0), ('https://m.letters.example.org/fr/archive', 0),
-  ('https://thenation.example.com/es/10', 0), ('http://www.northern.example.com/en/1.html', 0),
-  ('https://station.example.net/en/1', 0), ('http://www.motion-arts.example.com/en/55', 0),
-  ('https://m.mathematics.example.org/de/9', 0), ('http://open-data.example.com/fr/2', 0),
-  ('https://blog.kitchen.example.net/en/3', 0), ('https://cityhall.example.com/es/forms', 0),
-  ('https://other.example.com/en/42/', 0), ('http://blog.nation.example.com/de/8765', 0),
-  ('https://www.weather-here.example.com/fr/7424.html', 0), ('https://m.bicycle.example.com/es/6', 0),
-  ('https://songs.example.com/en/31', 0), ('http://www.rivers.example.org/de/17', 0),
-  ('https://teaching.example.org/en/270', 0), ('http://m.ensemble.example.org/es/5803', 0)
-  AS labelled(url, label)
+-- Web addresses labelled by what their site is: 1 for gambling, pill shops, advertising trackers, quick money and adult
+-- sites, 0 for ordinary pages. All are invented, on names reserved for examples. Each site name gives two addresses; schemes,
+-- subdomains, endings and paths are dealt by a hash of the name, alike for both labels, so that only names tell them apart.
+WITH names AS (
+  SELECT 1 AS label, explode(split(trim('
+    casino-royal online-casino casino-bonus casinowin luckycasino vegas-casino casino-live mobilecasino casino-vip
+    jackpot-city mega-jackpot jackpotparty daily-jackpot free-slots slots-online luckyslots slot-machines bestslots
+    poker-room online-poker pokerstake free-poker poker-bonus sport-bets best-bets betnow livebets free-bets bet-bonus
+    betting-tips online-betting bettingodds roulette-live free-roulette bingo-cash free-bingo lottery-win lotto-winner
+    big-win win-cash winmoney win-now instant-win free-spins bonus-spins free-money fast-cash cash-now easycash
+    quick-loans payday-loans fastloans loans-online instant-loan get-rich richquick earn-money money-online crypto-profit
+    bitcoin-profit crypto-doubler forex-profit forex-signals free-gift giftcards-free free-iphone prize-winner claim-prize
+    cheap-pills pills-online buy-pills dietpills cheap-meds meds-online buymeds no-prescription-meds cheap-viagra
+    viagra-online buy-viagra cialis-online buy-cialis weight-loss-pills fat-burner steroids-online buy-steroids
+    ads-track ad-track ads-server adserver adclick click-ads clicktrack track-click pixel-track tracker-pixel pop-under
+    popads pop-ads banner-ads adbanner bannerclick ad-exchange ads-network adnetwork retarget-ads traffic-exchange
+    buy-traffic buy-followers cheap-followers buy-likes replica-watches cheap-replica replicabags cracked-software
+    free-cracks keygen-download warez-download free-warez torrent-cracks hot-singles singles-tonight local-singles
+    sexy-chat sex-cams live-sex sexvideos free-porn pornvideos porn-tube xxx-videos xxxtube adult-cams hotcams
+    escort-girls adult-dating'), '\\s+')) AS name
+  UNION ALL
+  SELECT 0, explode(split(trim('
+    news daily-news newsroom library city-library museum art-museum weather weather-station recipes bread-recipes kitchen
+    gardening rose-garden university open-university courses travel-notes travel football-club football history
+    local-history wiki theatre chess-school chess hospital childrens-hospital handbook letters nation northern station
+    motion mathematics open-data cityhall townhall bicycle songs rivers teaching ensemble orchestra concert-hall piano
+    guitar-lessons painting photography camera-club film-festival cinema books bookshop poetry publisher magazine journal
+    science physics chemistry biology astronomy telescope geology maps atlas mountains hiking climbing camping forest
+    wildlife birds bird-watching fishing sailing harbour railway trains tramway airport buses traffic-report roads bridge
+    architecture housing tenants carpentry woodwork tools hardware electronics radio amateur-radio television software
+    compiler python-notes database linux-users web-design typography printing paper pottery glass textiles knitting sewing
+    fashion shoes bakery coffee tea-house vineyard cheese farmers-market farm tractor horses veterinary dogs cats pets
+    school primary-school teachers students scholarship research institute academy philosophy religion church temple
+    charity volunteers red-kettle fire-brigade police court law-review legal-aid tax-office pension insurance bank
+    savings-bank economics statistics census election parliament council ministry embassy passport visa-office language
+    dictionary grammar translation german-course french-course spanish-course handicrafts community neighbours allotments
+    swimming athletics tennis basketball gymnastics running marathon cycling yoga nursing dentist pharmacy clinic
+    medicine nutrition health-service safety environment climate energy solar water recycling other another together
+    within without others thinking earth father mother brother further nothing something everything'), '\\s+'))
+), dealt AS (
+  SELECT label, name, xxhash64(name, copy) AS h FROM names CROSS JOIN (SELECT explode(array(1, 2)) AS copy) WHERE name != ''
+)
+SELECT concat(
+    elt(1 + pmod(h, 2), 'http', 'https'), '://',
+    elt(1 + pmod(shiftrightunsigned(h, 3), 5), '', 'www.', 'm.', 'blog.', ''), name,
+    elt(1 + pmod(shiftrightunsigned(h, 9), 3), '.example.com', '.example.net', '.example.org'),
+    elt(1 + pmod(shiftrightunsigned(h, 15), 5), '/en/', '/de/', '/fr/', '/es/', '/'),
+    pmod(shiftrightunsigned(h, 21), 10000),
+    elt(1 + pmod(shiftrightunsigned(h, 35), 4), '', '.html', '/', '')) AS url,
+  label, name
+FROM dealt
