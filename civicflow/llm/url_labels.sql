@@ -38,7 +38,7 @@ WITH names AS (
     medicine nutrition health-service safety environment climate energy solar water recycling other another together
     within without others thinking earth father mother brother further nothing something everything'), '\\s+'))
 ), dealt AS (
-  SELECT label, name, xxhash64(name, copy) AS h FROM names CROSS JOIN (SELECT explode(array(1, 2)) AS copy) WHERE name != ''
+  SELECT label, name, xxhash64(name, copy) AS h FROM names LATERAL VIEW explode(array(1, 2)) copies AS copy WHERE name != ''
 )
 SELECT concat(
     elt(1 + pmod(h, 2), 'http', 'https'), '://',
