@@ -32,12 +32,13 @@ MAX_INLINE_RULES = 5000
 
 def clean_call_address(col: ColumnOrName, codes: list[str] | None = None) -> Column:
     """Strip, drop each trailing municipality code in order (whole word, case-sensitive), drop a trailing
-    ``APT`` tail, and collapse white space runs to one blank."""
-    v = strip_ws(col)
-    for code in codes or MUNICIPALITY_CODES:
-        v = strip_ws(F.regexp_replace(v, r"\s" + code + "$", ""))
-    v = strip_ws(F.regexp_replace(v, r"(?<![A-Za-z0-9])APT[\s#][\s#A-Za-z0-9]*$", ""))
-    return collapse_ws(v)
+    ``APT`` tail, and collapse white space runs to one blank.
+
+    One pattern takes all codes: the first in order stands last, after those that are dropped later. What stands before
+    them is never empty, so an address that is only a code stays."""
+    last = "".join(rf"(?:\s+{code})?" for code in reversed(codes or MUNICIPALITY_CODES))
+    v = F.regexp_replace(strip_ws(col), rf"(?<=\S)(?=\s){last}\s*$", "")
+    return collapse_ws(F.regexp_replace(v, r"(?<![A-Za-z0-9])APT[\s#][\s#A-Za-z0-9]*$", ""))
 
 
 def generalize_address(col: ColumnOrName) -> Column:

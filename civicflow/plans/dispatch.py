@@ -25,7 +25,7 @@ from civicflow.sources import incremental, schema
 
 AS_OF = dt.datetime(2026, 7, 1)
 REGION_CELL_FT = 2000.0
-STREET_CELL_FT = 1000.0
+STREET_CELL_FT = 500.0
 SALT_SETTING = "civicflow.mask.salt"
 
 # Duration texts and their published names.
@@ -142,11 +142,10 @@ def masked_points(df: DataFrame, streets: DataFrame | Layers, key: str, salt: st
 def first_row_per_id(calls: DataFrame, latest: bool) -> DataFrame:
     """One whole row per incident_id: the one with the latest (or earliest) extracted_at; exact repeats are
     one row, other ties go to the greatest row."""
-    cols = [c for c in calls.columns if c != "extracted_at"]
-    ordered = F.struct(F.col("extracted_at"), *[F.col(c) for c in cols])
-    pick = F.max_by if latest else F.min_by
-    picked = calls.groupBy("incident_id").agg(pick(F.struct(*calls.columns), ordered).alias("_r"))
-    return picked.select("_r.*")
+    ordered = F.struct("extracted_at", *[c for c in calls.columns if c != "extracted_at"])
+    pick = F.max if latest else F.min
+    picked = calls.groupBy("incident_id").agg(pick(ordered).alias("_r"))
+    return picked.select(*[f"_r.{c}" for c in calls.columns])
 
 
 # ---- publication ----------------------------------------------------------------------------------------
@@ -202,7 +201,7 @@ def publication(calls: DataFrame, rules: AddressRules, layers: Layers, salt: str
         F.concat(F.col("call_date"), F.lit("T"), F.col("call_time")).alias("call_timestamp"),
         F.col("call_time").alias("time_of_call"), "precinct_sca",
         F.col("responding_unit").alias("respondingunit"), F.col("officer_initiated").alias("officerinitiated"),
-        *[F.regexp_replace(c, ",", "").alias(out) for c, out in DURATION_COLUMNS.items()],
+        *[F.replace(c, F.lit(","), F.lit("")).alias(out) for c, out in DURATION_COLUMNS.items()],
         "neighborhood", "block_id", "council_district", "longitude", "latitude",
         geo.location_text(F.col("latitude"), F.col("longitude")).alias("location"))
 

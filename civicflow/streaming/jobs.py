@@ -54,12 +54,13 @@ def append_stream(spark: SparkSession, landing: str, schema: StructType, target:
     return spark.read.parquet(target)
 
 
-def unseen(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
+def unseen(batch: DataFrame, target: DataFrame | None, key: str, rows: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose key the target lacks. Only target keys within the batch's key range can match,
-    so the target is filtered to that range first (exact, and Parquet statistics then skip older files)."""
+    so the target is filtered to that range first (exact, and Parquet statistics then skip older files). The range is
+    read from ``rows``, the landed rows that ``batch`` is made of, so ``batch`` itself is computed only once."""
     if target is None:
         return batch
-    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    lo, hi = rows.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return batch
     known = target.select(key).where(F.col(key).between(lo, hi))
@@ -81,8 +82,9 @@ def publish_calls_stream(spark: SparkSession, landing: str, schema: StructType,
         waiting = tables.read_current(spark, f"{master}/withheld")
         landed_calls = df.drop("notes")
         landed_calls = landed_calls if waiting is None else landed_calls.unionByName(waiting)
-        calls = dispatch.first_row_per_id(landed_calls.where(~recent), latest=False)
-        calls = unseen(calls, tables.read_batches(spark, f"{master}/published"), "incident_id")
+        due = landed_calls.where(~recent)
+        calls = dispatch.first_row_per_id(due, latest=False)
+        calls = unseen(calls, tables.read_batches(spark, f"{master}/published"), "incident_id", due)
         tables.append_batch(spark, f"{master}/published", dispatch.publication(calls, prepared, layers, salt))
         tables.rotate_snapshot(spark, f"{master}/withheld", landed_calls.where(recent).distinct())
 
@@ -110,7 +112,7 @@ def first_seen_stream(spark: SparkSession, landing: str, schema: StructType, tar
     def batch(df: DataFrame, batch_id: int) -> None:
         first = df.groupBy(key).agg(F.min_by(F.struct(ts, value), F.struct(ts, value)).alias("_f")).select(
             key, F.col(f"_f.{ts}").alias("first_seen_at"), F.col(f"_f.{value}").alias(f"first_{value}"))
-        first = unseen(first, tables.read_batches(spark, target), key)
+        first = unseen(first, tables.read_batches(spark, target), key, df)
         tables.append_batch(spark, target, first)
 
     _run(landed(spark, landing, schema, max_files).writeStream.foreachBatch(batch)

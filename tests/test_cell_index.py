@@ -27,3 +27,11 @@ def test_cells_inside_a_region_need_no_geometry(spark, sf0001, cell):
     for i, (x, y) in enumerate(rows):
         inside = {k for k, s in shapes.items() if x is not None and y is not None and contains(s, x, y)}
         assert got[i] == inside, (x, y)
+
+
+def test_a_cell_lists_only_edges_that_its_points_need(spark):
+    corners = [(100.0, 100.0), (5_900.0, 100.0), (5_900.0, 5_900.0), (100.0, 5_900.0)]
+    shape = spark.createDataFrame([(1, [[[{"x": x, "y": y} for x, y in corners]]])], "region_id int, geom array<array<array<struct<x:double,y:double>>>>")
+    cells = spatial.polygon_cell_index(shape, "geom", ["region_id"], 2_000.0)
+    kept = {(r["_cx"], r["_cy"]): r["n"] for r in cells.selectExpr("_cx", "_cy", "size(_cands[0].geom[0][0]) n").collect()}
+    assert (kept[0, 1], kept[2, 1], kept[0, 0]) == (2, 1, 3)
