@@ -123,45 +123,56 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     """How many pairs of ``incidents(crime_id, category, day, x, y)`` lie in each band of distance and time, and how many chance would
     put there, by category.
 
-    Incidents of one place and day are one weighted row. Only rows within the widest distance are paired; pairs by time alone
-    come from the number of incidents a day, and all pairs from their total. What rows of one incident add is taken off."""
-    widest, longest = DISTANCE_STEP_FT * DISTANCE_BANDS, DAYS_STEP * DAYS_BANDS
+    Incidents of one place and day are one weighted row. Only rows within the widest distance are paired, once for each two cells of the
+    map; pairs by time alone come from the number of incidents a day, and all pairs from their total. What rows of one incident add is
+    taken off."""
+    widest = DISTANCE_STEP_FT * DISTANCE_BANDS
     rows = incidents.distinct()
-    apart = F.abs(F.datediff("day", "_day"))
-    distance = F.hypot(F.col("x") - F.col("_x"), F.col("y") - F.col("_y"))
-    d_band = F.greatest(F.ceil(distance / DISTANCE_STEP_FT), F.lit(1)).cast("int")
-    t_band = F.greatest(F.ceil(apart / DAYS_STEP), F.lit(1)).cast("int")
-    bands = [F.when(distance <= widest, d_band).alias("d"), F.when(apart <= longest, t_band).alias("t")]
-
-    own = rows.join(rows.select("category", "crime_id", F.col("day").alias("_day"), F.col("x").alias("_x"), F.col("y").alias("_y")),
-                    ["category", "crime_id"]).select("category", *bands, F.lit(-1).alias("n"))  # both ways, and each with itself
-
-    points = rows.groupBy("category", "day", "x", "y").agg(F.count("*").alias("w")).withColumns(
-        {"cx": F.floor(F.col("x") / widest), "cy": F.floor(F.col("y") / widest)})
-    step = F.explode(F.expr("flatten(transform(array(-1, 0, 1), i -> transform(array(-1, 0, 1), j -> struct(i, j))))"))
-    around = points.withColumn("s", step).select("category", F.col("day").alias("_day"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("w").alias("_w"),
-                                                 (F.col("cx") + F.col("s.i")).alias("cx"), (F.col("cy") + F.col("s.j")).alias("cy"))
-    close = points.join(around, ["category", "cx", "cy"]).where(distance <= widest).select("category", *bands, (F.col("w") * F.col("_w")).alias("n"))
-    close = close.groupBy("category", "d", "t").agg(F.sum("n").alias("n"))
-
-    daily = rows.groupBy("category", "day").agg(F.count("*").alias("w"))
-    later = daily.select("category", F.col("day").alias("_day"), F.col("w").alias("_w"), F.explode(F.sequence(F.lit(-longest), F.lit(longest))).alias("s"))
-    soon = daily.join(later.withColumn("day", F.date_add("_day", F.col("s"))), ["category", "day"]).select("category", t_band.alias("t"), (F.col("w") * F.col("_w")).alias("n"))
-    total = rows.groupBy("category").agg(F.count("*").alias("w")).select("category", (F.col("w") * F.col("w")).alias("n"))
-
-    def pairs(found: DataFrame, *by: str) -> DataFrame:
-        known = " and ".join(f"{b} is not null" for b in by) or "true"
-        both = found.where(known).select("category", *by, "n").unionByName(own.where(known).select("category", *by, F.col("n").cast("long")))
-        return both.groupBy("category", *by).agg((F.sum("n") / 2).cast("long").alias("pairs"))
-
-    def numbered(name: str, n: int) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.lit(n))).alias(name)
-    grid = pairs(total).where("pairs > 0").select("category", F.col("pairs").alias("everything"), numbered("d", DISTANCE_BANDS)).select("*", numbered("t", DAYS_BANDS))
-    both = (grid.join(pairs(close, "d", "t"), ["category", "d", "t"], "left").withColumnRenamed("pairs", "observed")
-            .join(pairs(close, "d"), ["category", "d"], "left").withColumnRenamed("pairs", "near")
-            .join(pairs(soon, "t"), ["category", "t"], "left").withColumnRenamed("pairs", "soon")).fillna(0, ["observed", "near", "soon"])
+
+    def band(apart: str, step: int, bands: int) -> Column:  # the one after the last holds all that is farther apart
+        return F.when(F.col(apart) <= step * bands, F.greatest(F.ceil(F.col(apart) / step), F.lit(1))).otherwise(bands + 1).cast("int")
+
+    def by_band(pairs: DataFrame, weight: Column, name: str) -> DataFrame:
+        apart = pairs.select("a.category", F.hypot(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y")).alias("feet"),
+                             F.abs(F.datediff("a.day", "b.day")).alias("days"), weight.alias("n"))
+        return apart.groupBy("category", band("feet", DISTANCE_STEP_FT, DISTANCE_BANDS).alias("d"),
+                             band("days", DAYS_STEP, DAYS_BANDS).alias("t")).agg(F.sum("n").alias(name))
+
+    own = by_band(rows.alias("a").join(rows.alias("b"), F.expr("a.category = b.category and a.crime_id = b.crime_id")),
+                  F.lit(1), "own")  # both ways, and each with itself
+
+    points = rows.groupBy("category", "day", "x", "y").agg(F.count("*").alias("w"))
+    # Without nulls in the cells, the join needs no filter of its own, and everything below reads the same shuffled points.
+    cells = points.withColumns({"cx": F.coalesce(F.floor(F.col("x") / widest), F.lit(0)), "cy": F.coalesce(F.floor(F.col("y") / widest), F.lit(0))})
+    # A cell meets itself, which finds its pairs both ways, and four of its eight neighbors, whose pairs then count twice.
+    steps = F.stack(F.lit(5), *map(F.lit, [0, 0, 1, 0, 1, 2, 1, -1, 2, 1, 0, 2, 1, 1, 2])).alias("i", "j", "ways")
+    around = cells.select("*", steps).select("category", "day", "x", "y", (F.col("w") * F.col("ways")).alias("w"),
+                                             (F.col("cx") + F.col("i")).alias("cx"), (F.col("cy") + F.col("j")).alias("cy"))
+    # Squares, with a foot to spare, rule out most pairs before any distance is taken.
+    close = by_band(around.alias("a").join(cells.alias("b"), F.expr(
+        f"""a.category = b.category and a.cx = b.cx and a.cy = b.cy
+        and (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= {(widest + 1) ** 2}""")), F.col("a.w") * F.col("b.w"), "close")
+
+    dates, bands = Window.partitionBy("category").orderBy(F.unix_date("day")), range(1, DAYS_BANDS + 1)
+    within = {0: F.lit(0)} | {t: F.sum("w").over(dates.rangeBetween(-DAYS_STEP * t, DAYS_STEP * t)) for t in bands}
+    daily = points.groupBy("category", "day").agg(F.sum("w").alias("w")).select(
+        "category", "w", *[(F.col("w") * (within[t] - within[t - 1])).alias(str(t)) for t in bands])
+    totals = daily.groupBy("category").agg((F.sum("w") * F.sum("w")).alias("all"), *[F.sum(str(t)).alias(str(t)) for t in bands])
+    grid = totals.unpivot(["category", "all"], [str(t) for t in bands], "t", "soon").select(
+        "category", F.explode(F.sequence(F.lit(1), F.lit(DISTANCE_BANDS))).alias("d"), F.col("t").cast("int").alias("t"), "all", "soon")
+
+    counts = grid.unionByName(close, allowMissingColumns=True).unionByName(own, allowMissingColumns=True).groupBy("category", "d", "t").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("all", "soon", "close", "own")])
+
+    def over(n: str, *by: str) -> Column:
+        return F.sum(n).over(Window.partitionBy("category", *by))
+
+    def pairs(both_ways: Column, own_pairs: Column) -> Column:
+        return ((both_ways - own_pairs) / 2).cast("long")
+    both = counts.select("category", "d", "t", pairs(F.col("all"), over("own")).alias("everything"), pairs(F.col("soon"), over("own", "t")).alias("soon"),
+                         pairs(over("close", "d"), over("own", "d")).alias("near"), pairs(F.col("close"), F.col("own")).alias("observed"))
     expected = F.col("near").cast("double") * F.col("soon") / F.col("everything")
-    return both.withColumn("expected", expected).select(
+    return both.where((F.col("d") <= DISTANCE_BANDS) & (F.col("t") <= DAYS_BANDS) & (F.col("everything") > 0)).withColumn("expected", expected).select(
         F.col("category").alias("offense_category"), (DISTANCE_STEP_FT * F.col("d")).alias("distance_to"), (DAYS_STEP * F.col("t")).alias("days_to"),
         "observed", "expected", F.expr("try_divide(observed, expected)").alias("ratio"))
 

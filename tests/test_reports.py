@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -21,6 +24,35 @@ def test_report_equals_its_statement(spark, request, job, root):
     assert_same(job(spark, folder), folder, reference_sql(job.__name__), digits=5)
 
 
+def test_near_repeats_count_every_pair_once(spark):
+    """Repeated and missing ids, one incident at several places, crowded places, cell borders and distances on a band's edge."""
+    day, kinds = dt.date(2025, 1, 1), ["A", "B"]
+    rows = [(i % 50, kinds[i % 2], day + dt.timedelta(i * 5 % 41), 1600.0 + 400 * (i % 9), 3200.0 + 300 * (i % 7)) for i in range(160)]
+    rows += [(100 + i, "A", day + dt.timedelta(i % 3), 1600.0, 3200.0) for i in range(30)] + rows[:20]
+    rows += [(None, "B", day, 1600.0, 3200.0), (None, "B", day, 1601.0, 3200.0), (8, "B", day, 5.0, math.nan), (1, "alone", day, 1.0, 1.0)]
+    both, near, soon, everything = Counter(), Counter(), Counter(), Counter()
+    for i, kind, at, x, y in set(rows):
+        for j, other, then, u, v in set(rows):
+            if kind == other and (i != j or i is None):
+                d, t = math.hypot(x - u, y - v), abs((at - then).days)
+                d, t = (max(1, math.ceil(d / 400)) if d <= 1600 else None), (max(1, math.ceil(t / 7)) if t <= 28 else None)
+                both[kind, d, t] += 1
+                near[kind, d] += 1
+                soon[kind, t] += 1
+                everything[kind] += 1
+    expected = {(k, 400 * d, 7 * t): (both[k, d, t] // 2, (near[k, d] // 2) * (soon[k, t] // 2) / (everything[k] // 2))
+                for k in kinds for d in range(1, 5) for t in range(1, 5)}
+    table = spark.createDataFrame(rows, "crime_id long, category string, day date, x double, y double")
+    got = {tuple(r)[:3]: (r["observed"], r["expected"]) for r in reports.near_repeats(table).collect()}
+    assert got == expected and reports.near_repeats(table.where("false")).count() == 0
+
+
+def test_near_repeats_pair_incidents_in_one_join(spark, sf0001):
+    """One join finds the pairs nearby and one the rows of the same incident, whatever number of counts is taken from them."""
+    plan = reports.near_repeat_pattern(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin \w+", plan)) == 2
+
+
 def test_scorecard_counts_ids_once_a_neighborhood_and_month(spark, sf0001):
     regions = read_table(spark, sf0001, "map_regions")
     shapes = {r["name"]: r["geom"] for r in regions.where("layer = 'neighborhood'").collect()}
