near_repeat_pattern: find pairs within one map cell one way only

Symptom: the join of nearby incidents took most of the CPU time on large tables, and one crowded cell kept a single task busy.
Evidence: at 100 times sf0.1 the join took 94 of 153 CPU seconds; pairs within one cell were measured and summed twice, once from either side.
Fix: within a cell only the later day is paired with the earlier one, and the pair counts twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 221 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 170 -> 120 MB; at 6 GB of input CPU 6120 -> 1514 s, shuffle 3.14 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 188 -> 90 s, peak JVM execution memory of a task 344 -> 319 MB; with hot keys, at 1 GB of input CPU 486 -> 227 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 170 -> 120 MB.

@@ -144,14 +144,14 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     points = rows.groupBy("category", "day", "x", "y").agg(F.count("*").alias("w"))
     # Without nulls in the cells, the join needs no filter of its own, and everything below reads the same shuffled points.
     cells = points.withColumns({"cx": F.coalesce(F.floor(F.col("x") / widest), F.lit(0)), "cy": F.coalesce(F.floor(F.col("y") / widest), F.lit(0))})
-    # A cell meets itself, which finds its pairs both ways, and four of its eight neighbors, whose pairs then count twice.
-    steps = F.stack(F.lit(5), *map(F.lit, [0, 0, 1, 0, 1, 2, 1, -1, 2, 1, 0, 2, 1, 1, 2])).alias("i", "j", "ways")
-    around = cells.select("*", steps).select("category", "day", "x", "y", (F.col("w") * F.col("ways")).alias("w"),
+    # A cell meets four of its eight neighbors, and itself with the later day first. Only pairs of one cell and day are found both ways.
+    steps = F.stack(F.lit(5), *map(F.lit, [0, 0, 0, 1, 1, -1, 1, 0, 1, 1])).alias("i", "j")
+    around = cells.select("*", steps).select("category", "day", "x", "y", "w", F.expr("i <> 0 or j <> 0").alias("beside"),
                                              (F.col("cx") + F.col("i")).alias("cx"), (F.col("cy") + F.col("j")).alias("cy"))
     # Squares, with a foot to spare, rule out most pairs before any distance is taken.
     close = by_band(around.alias("a").join(cells.alias("b"), F.expr(
-        f"""a.category = b.category and a.cx = b.cx and a.cy = b.cy
-        and (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= {(widest + 1) ** 2}""")), F.col("a.w") * F.col("b.w"), "close")
+        f"""a.category = b.category and a.cx = b.cx and a.cy = b.cy and (a.beside or a.day >= b.day)
+        and (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= {(widest + 1) ** 2}""")), F.expr("a.w * b.w * if(a.beside or a.day > b.day, 2, 1)"), "close")
 
     dates, bands = Window.partitionBy("category").orderBy(F.unix_date("day")), range(1, DAYS_BANDS + 1)
     within = {0: F.lit(0)} | {t: F.sum("w").over(dates.rangeBetween(-DAYS_STEP * t, DAYS_STEP * t)) for t in bands}
